@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.joins import latest_per_key
 from ..functions.timefn import as_timestamp
 from ..sources.news import PROVIDER_ORDER, READERS
+from .sentiment import label_sentiment, score_sentiment
 
 # Headlines kept per provider and query.
 HEADLINES_PER_PROVIDER = 10
@@ -57,3 +58,11 @@ def provider_failover(headlines: DataFrame) -> DataFrame:
     best = df.withColumn("_best", F.min("_p").over(Window.partitionBy("query")))
     return (best.where(F.col("_p") == F.col("_best"))
             .select("query", "rank", "provider", "title", "publisher", "link"))
+
+
+def scored_feed(payloads: DataFrame, lexicon: DataFrame, as_of) -> DataFrame:
+    """The scored feed of every query from raw replies: failover, then sentiment."""
+    chosen = provider_failover(select_headlines(payloads, as_of))
+    scored = label_sentiment(score_sentiment(chosen, lexicon, ["query", "rank"]))
+    return scored.select("query", "rank", "provider", "title", "publisher", "link",
+                         F.col("label").alias("sentiment"), F.col("score_r2").alias("score"))

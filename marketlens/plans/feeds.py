@@ -53,18 +53,10 @@ def news_provider_failover(spark: SparkSession, root: str, as_of=FEED_AS_OF) ->
     return hl.provider_failover(select_headlines(spark, root, as_of))
 
 
-def news_feed_of(payloads: DataFrame, lexicon: DataFrame, as_of) -> DataFrame:
-    """The scored feed of every query from raw replies (used by batch and stream)."""
-    chosen = hl.provider_failover(hl.select_headlines(payloads, as_of))
-    scored = st.label_sentiment(st.score_sentiment(chosen, lexicon, ["query", "rank"]))
-    return scored.select("query", "rank", "provider", "title", "publisher", "link",
-                         F.col("label").alias("sentiment"), F.col("score_r2").alias("score"))
-
-
 def news_feed(spark: SparkSession, root: str, as_of=FEED_AS_OF) -> DataFrame:
     """Scored news per query; query 'SPY' is the general market (top news) feed."""
     t = Tables(spark, root)
-    return news_feed_of(t.news_payloads, t.lexicon, as_of)
+    return hl.scored_feed(t.news_payloads, t.lexicon, as_of)
 
 
 def overall_news_sentiment(spark: SparkSession, root: str, as_of=FEED_AS_OF) -> DataFrame:

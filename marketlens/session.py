@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +56,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     path = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
+        # Local mode runs on one machine, so its own temp folder is the shared one.
+        path = tempfile.mkdtemp(prefix="marketlens-checkpoints-")
     if not path:
         raise RuntimeError(
             "No checkpoint folder: set spark.checkpoint.dir (or call "
@@ -66,3 +71,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "marketlens", *parts)
+
+
+def run_path(spark: SparkSession, *parts: str) -> str:
+    """A fresh folder below the shared checkpoint folder for one run of a job."""
+    return work_path(spark, *parts, uuid.uuid4().hex)
