@@ -214,3 +214,43 @@ def commodity_fx_board(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame
         F.when(fx, rd("last", 4)).otherwise(r2("last")).alias("price"),
         F.when(fx, rd(change, 4)).otherwise(r2(change)).alias("change"),
         r2(pct_change(F.col("last"), prev)).alias("change_pct"))
+
+
+def ingest_intraday_bars(spark: SparkSession, root: str) -> DataFrame:
+    """One clean minute bar per symbol, bar length and bar start."""
+    return _clean_intraday(spark, root).select(*src.INTRADAY_COLUMNS)
+
+
+def symbol_lookup(spark: SparkSession, root: str, symbols=None, as_of=AS_OF) -> DataFrame:
+    """Quote, key fundamentals and news mood for the requested symbols at once.
+
+    ``symbols`` defaults to the members of the 'active' watch list. A literal
+    list becomes an IN filter that Catalyst pushes below the joins and
+    aggregations to the scans.
+    """
+    from ..operators.headlines import scored_feed
+    from ..operators.sentiment import overall_sentiment
+    from .feeds import FEED_AS_OF
+    t = Tables(spark, root)
+    if symbols is None:
+        wanted = boards.universe_members(t.universes, "active").select("symbol")
+    else:
+        names = sorted({s.strip().upper() for s in symbols})
+        wanted = spark.createDataFrame([(s,) for s in names], "symbol string")
+    quote = quote_snapshot(spark, root, as_of).select("symbol", "price", "change_pct",
+                                                      "market_cap")
+    funda = fundamentals_snapshot(spark, root, as_of).select("symbol", "fpe", "div_yld",
+                                                             "book_value")
+    feed = scored_feed(t.news_payloads, t.lexicon, FEED_AS_OF).withColumnRenamed(
+        "query", "symbol")
+    mood = overall_sentiment(feed, "symbol").select(
+        "symbol", F.col("label").alias("news_label"), F.col("avg_score").alias("news_score"),
+        "n_headlines")
+    if symbols is not None:
+        keep = F.col("symbol").isin(names)
+        quote, funda, mood = quote.where(keep), funda.where(keep), mood.where(keep)
+    df = (wanted.join(quote, "symbol", "left").join(funda, "symbol", "left")
+          .join(mood, "symbol", "left"))
+    return df.select("symbol", "price", "change_pct", "market_cap", "fpe", "div_yld",
+                     "book_value", "news_label", "news_score",
+                     F.coalesce("n_headlines", F.lit(0)).cast("bigint").alias("n_headlines"))
