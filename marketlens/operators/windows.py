@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Decimal type for exact running sums of prices and volumes.
-SUM_TYPE = "decimal(24,6)"
+SUM_TYPE = "decimal(38,12)"
 
 
 def by_symbol(key: str = "symbol", order: str = "date"):
