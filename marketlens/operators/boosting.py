@@ -3,11 +3,11 @@
 Friedman's gradient boosting ("Greedy Function Approximation", 2001) with
 row subsampling ("Stochastic Gradient Boosting", 2002): squared loss for
 returns, log loss with Newton leaf values for up/down labels. Trees are
-grown depth-first to a fixed depth with exact splits chosen by Friedman's
-MSE improvement, thresholds at the midpoint between neighbouring values.
-
-Features are sorted once per fit; each node only masks the presorted order,
-so a tree costs O(rows x features x depth) without re-sorting.
+grown level by level to a fixed depth with splits chosen by Friedman's MSE
+improvement. Each feature is binned once per fit at the midpoints between
+its distinct values (at most 128 bins; beyond that, between quantiles), so a
+level's split search is one weighted histogram over its rows, and the split
+is exact whenever a feature has no more than 128 distinct values.
 
 A fitted model is stored as flat arrays: tree t's node i sits at
 t * nodes_per_tree + i; node 0 is the root, children of node i are
@@ -32,71 +32,94 @@ class TreeArrays:
         self.value = np.zeros(size, dtype=np.float64)
 
 
-def _best_split(order, xs, r, w_mask, min_leaf=1):
-    """Best (feature, threshold, gain) for the rows in ``w_mask`` (bool over all rows).
+MAX_BINS = 128
+
+
+def _bin_edges(x: np.ndarray, max_bins: int = MAX_BINS) -> np.ndarray:
+    """Candidate thresholds of one feature: midpoints between neighbouring distinct
+    values, or between neighbouring quantiles when there are more than ``max_bins``."""
+    u = np.unique(x[~np.isnan(x)])
+    if len(u) > max_bins:
+        u = np.unique(np.quantile(u, np.linspace(0, 1, max_bins)))
+    return 0.5 * (u[1:] + u[:-1])
+
+
+class Binned:
+    """Features mapped once to bin numbers; bin b holds values between edges b-1 and b."""
+
+    def __init__(self, X: np.ndarray):
+        self.n, self.f = X.shape
+        self.edges = [_bin_edges(X[:, j]) for j in range(self.f)]
+        self.width = max(1, max(len(e) for e in self.edges) + 1)
+        bins = np.empty(X.shape, dtype=np.int64)
+        for j in range(self.f):
+            bins[:, j] = np.searchsorted(self.edges[j], X[:, j], side="left")
+        self.bins = bins
+        self.flat = bins + np.arange(self.f, dtype=np.int64) * self.width
+        self.n_edges = np.array([len(e) for e in self.edges])
 
-    ``order`` is (features, rows) presorted indices and ``xs`` the matching
-    sorted values.
+
+def _fit_tree(data: Binned, r, hess, bag, depth, arrays, t, newton):
+    """Grow one tree on residuals ``r`` of the in-bag rows, one level at a time.
+
+    All nodes of a level share one histogram pass: bins are offset by node,
+    so a level costs one weighted bincount over its rows. Split gain is
+    Friedman's MSE improvement nL nR / n (meanL - meanR)^2. Returns every
+    row's leaf value.
     """
-    m = int(w_mask.sum())
-    if m < 2 * min_leaf:
-        return None
-    sel = w_mask[order]                                   # (f, n)
-    f = order.shape[0]
-    idx = order[sel].reshape(f, m)                        # node rows in sorted order
-    xv = xs[sel].reshape(f, m)
-    rv = r[idx]
-    cs = np.cumsum(rv, axis=1)[:, :-1]
-    total = cs[:, -1:] + rv[:, -1:] if m > 1 else rv[:, -1:]
-    n_left = np.arange(1, m, dtype=np.float64)
-    n_right = m - n_left
-    diff = cs / n_left - (total - cs) / n_right
-    gain = (n_left * n_right / m) * diff * diff
-    valid = xv[:, 1:] > xv[:, :-1]
-    if min_leaf > 1:
-        valid &= (n_left >= min_leaf) & (n_right >= min_leaf)
-    gain = np.where(valid, gain, -np.inf)
-    flat = int(np.argmax(gain))
-    j, i = divmod(flat, m - 1)
-    if not np.isfinite(gain[j, i]) or gain[j, i] <= 0:
-        return None
-    return j, 0.5 * (xv[j, i] + xv[j, i + 1])
-
-
-def _fit_tree(X, order, xs, r, hess, in_bag, depth, arrays, t, newton):
-    """Grow one tree on residuals ``r`` of in-bag rows; returns each row's leaf value."""
     base = t * arrays.nodes
-    node_of = np.zeros(X.shape[0], dtype=np.int64)
-    pred = np.zeros(X.shape[0], dtype=np.float64)
-
-    def leaf_value(mask):
-        if newton:
-            den = hess[mask].sum()
-            return 0.0 if den <= 0 else r[mask].sum() / den
-        cnt = mask.sum()
-        return 0.0 if cnt == 0 else r[mask].mean()
-
-    frontier = [0]
-    for level in range(depth + 1):
-        nxt = []
-        for node in frontier:
-            rows = node_of == node
-            bag = rows & in_bag
-            split = _best_split(order, xs, r, bag) if level < depth else None
-            if split is None:
-                v = leaf_value(bag)
-                arrays.value[base + node] = v
-                pred[rows] = v
-                continue
-            j, thr = split
-            arrays.feature[base + node] = j
-            arrays.threshold[base + node] = thr
-            go_left = X[:, j] <= thr
-            node_of[rows & go_left] = 2 * node + 1
-            node_of[rows & ~go_left] = 2 * node + 2
-            nxt += [2 * node + 1, 2 * node + 2]
-        frontier = nxt
-    return pred
+    n, f, w = data.n, data.f, data.width
+    node = np.zeros(n, dtype=np.int64)        # node index within the current level
+    leaf = np.full(n, -1, dtype=np.int64)     # heap index of the row's leaf, once known
+    edge_ok = np.arange(w - 1)[None, :] < data.n_edges[:, None]
+    for level in range(depth):
+        k_nodes = 2 ** level
+        first = k_nodes - 1
+        open_rows = leaf < 0
+        rows = np.nonzero(bag & open_rows)[0]
+        if len(rows) == 0:
+            break
+        flat = (node[rows][:, None] * (f * w) + data.flat[rows]).ravel()
+        size = k_nodes * f * w
+        sums = np.bincount(flat, weights=np.repeat(r[rows], f), minlength=size).reshape(
+            k_nodes, f, w)
+        cnts = np.bincount(flat, minlength=size).reshape(k_nodes, f, w).astype(np.float64)
+        cs, cc = np.cumsum(sums, axis=2)[:, :, :-1], np.cumsum(cnts, axis=2)[:, :, :-1]
+        total = sums[:, 0, :].sum(axis=1)[:, None, None]
+        m = cnts[:, 0, :].sum(axis=1)[:, None, None]
+        n_right = m - cc
+        with np.errstate(divide="ignore", invalid="ignore"):
+            diff = cs / cc - (total - cs) / n_right
+            gain = cc * n_right / m * diff * diff
+        gain = np.where((cc > 0) & (n_right > 0) & edge_ok[None, :, :], gain, -np.inf)
+        flat_gain = gain.reshape(k_nodes, -1)
+        best = np.argmax(flat_gain, axis=1)
+        best_gain = flat_gain[np.arange(k_nodes), best]
+        split = np.isfinite(best_gain) & (best_gain > 0)
+        j_of, b_of = np.divmod(best, w - 1)
+        for k in np.nonzero(split)[0]:
+            arrays.feature[base + first + k] = j_of[k]
+            arrays.threshold[base + first + k] = data.edges[j_of[k]][b_of[k]]
+        open_idx = np.nonzero(open_rows)[0]
+        k_row = node[open_idx]
+        is_split = split[k_row]
+        done = open_idx[~is_split]
+        leaf[done] = first + node[done]
+        go = open_idx[is_split]
+        kg = node[go]
+        left = data.bins[go, j_of[kg]] <= b_of[kg]
+        node[go] = 2 * kg + np.where(left, 0, 1)
+    last = leaf < 0
+    leaf[last] = 2 ** depth - 1 + node[last]
+    in_bag = np.nonzero(bag)[0]
+    lb = leaf[in_bag]
+    num = np.bincount(lb, weights=r[in_bag], minlength=arrays.nodes)
+    den = (np.bincount(lb, weights=hess[in_bag], minlength=arrays.nodes) if newton
+           else np.bincount(lb, minlength=arrays.nodes).astype(np.float64))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        values = np.where(den > 0, num / den, 0.0)
+    arrays.value[base:base + arrays.nodes] = values
+    return values[leaf]
 
 
 def fit(X, y, loss="squared", n_trees=200, depth=3, learning_rate=0.05, subsample=0.8,
@@ -105,8 +128,7 @@ def fit(X, y, loss="squared", n_trees=200, depth=3, learning_rate=0.05, subsampl
     X = np.asarray(X, dtype=np.float64)
     y = np.asarray(y, dtype=np.float64)
     n = X.shape[0]
-    order = np.argsort(X, axis=0, kind="mergesort").T.copy()       # (f, n)
-    xs = np.take_along_axis(X, order.T, axis=0).T.copy()
+    data = Binned(X)
     rng = np.random.RandomState(seed)
     newton = loss == "log"
     if newton:
@@ -118,17 +140,16 @@ def fit(X, y, loss="squared", n_trees=200, depth=3, learning_rate=0.05, subsampl
     raw = np.full(n, init)
     n_bag = max(1, int(round(subsample * n))) if subsample < 1 else n
     for t in range(n_trees):
+        bag = np.ones(n, dtype=bool)
         if n_bag < n:
-            in_bag = np.zeros(n, dtype=bool)
-            in_bag[rng.choice(n, n_bag, replace=False)] = True
-        else:
-            in_bag = np.ones(n, dtype=bool)
+            bag[:] = False
+            bag[rng.choice(n, n_bag, replace=False)] = True
         if newton:
             prob = _sigmoid(raw)
             r, hess = y - prob, prob * (1 - prob)
         else:
             r, hess = y - raw, None
-        step = _fit_tree(X, order, xs, r, hess, in_bag, depth, arrays, t, newton)
+        step = _fit_tree(data, r, hess, bag, depth, arrays, t, newton)
         raw += learning_rate * step
     return {"base": init, "learning_rate": float(learning_rate), "nodes": arrays.nodes,
             "n_trees": n_trees, "feature": arrays.feature, "threshold": arrays.threshold,

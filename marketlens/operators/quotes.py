@@ -14,7 +14,9 @@ from ..functions.numeric import r2, truthy, whole
 from ..functions.timefn import local_wall_time
 from ..sources.profiles import first_num, num, text
 from ..sources.bars import bars_window
-from .windows import SUM_TYPE
+
+# Exact decimal type for means that feed rounded outputs or truncation.
+EXACT_TYPE = "decimal(38,12)"
 
 CANDLE_FIELDS = ["dates", "open", "high", "low", "close", "volume"]
 
@@ -33,7 +35,7 @@ def recent_bar_stats(clean: DataFrame, as_of, n: int = 5) -> DataFrame:
         F.max(F.when(last, F.col("high"))).alias("last_high"),
         F.max(F.when(last, F.col("low"))).alias("last_low"),
         F.max(F.when(last, F.col("volume"))).alias("last_volume"),
-        F.avg(F.col("volume").cast(SUM_TYPE)).alias("mean_volume"),
+        F.avg(F.col("volume").cast(EXACT_TYPE)).alias("mean_volume"),
         F.count(F.lit(1)).alias("n_recent"))
 
 
@@ -98,8 +100,8 @@ def trailing_averages(bags: DataFrame, clean: DataFrame, as_of) -> DataFrame:
     top = year.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= 200)
     closes = top.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg(F.when(F.col("_rn") <= 50, F.col("close").cast(SUM_TYPE))).alias("m50"),
-        F.avg(F.col("close").cast(SUM_TYPE)).alias("m200"))
+        F.avg(F.when(F.col("_rn") <= 50, F.col("close").cast(EXACT_TYPE))).alias("m50"),
+        F.avg(F.col("close").cast(EXACT_TYPE)).alias("m200"))
     prof = bags.where(F.col("full").isNotNull()).select(
         "symbol", r2(num("fiftyDayAverage", "full")).alias("p50"),
         r2(num("twoHundredDayAverage", "full")).alias("p200"))

@@ -1,10 +1,11 @@
 """Trailing row-window helpers over each symbol's bars in date order.
 
 Frames count rows, not calendar days. A value over n rows is null until n
-values exist. Means use exact running decimal sums differenced at a lag of
+values exist. Means use running sums differenced at a lag of
 n rows, which costs O(1) per row whatever n is (a sliding frame re-aggregates
-its whole buffer for every row). Minimum, maximum and deviations use short
-sliding frames.
+its whole buffer for every row). Running sums stay within a symbol's history,
+so the difference of two running sums keeps about 14 significant digits.
+Minimum, maximum and deviations use short sliding frames.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Decimal type for exact running sums of prices and volumes.
-SUM_TYPE = "decimal(38,12)"
+# Type of the running sums.
+SUM_TYPE = "double"
 
 
 def by_symbol(key: str = "symbol", order: str = "date"):
@@ -37,7 +38,7 @@ def full(agg, x: str | Column, n: int, key: str = "symbol", order: str = "date")
 
 def with_mean(df: DataFrame, x: str | Column, n: int, out: str, key: str = "symbol",
               order: str = "date") -> DataFrame:
-    """Add ``out``: exact mean of x over the current and n - 1 previous rows.
+    """Add ``out``: mean of x over the current and n - 1 previous rows.
 
     Null until n rows exist or when any of the n values is null.
     """
