@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A decimal number held in a string: optional sign, digits with an optional
 # fraction, optional exponent, optional surrounding white space.
-NUMBER_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+NUMBER_PATTERN = r"^\s*[+-]?\d+(\.\d*)?([eE][+-]?\d+)?\s*$"
 # A whole number held in a string (no fraction, no exponent).
 INTEGER_PATTERN = r"^\s*[+-]?\d+\s*$"
 

@@ -64,3 +64,29 @@ def test_tick_ingest_stream_equals_batch(spark, sf001, tmp_dir):
     want = tick_src.clean_ticks(read_table(spark, sf001, "ticks"))
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_top_news_stream_equals_batch_feed(spark, sf001):
+    import datetime as dt
+    from marketlens.operators.headlines import scored_feed
+    from marketlens.plans import live
+    got = live.stream_top_news(spark, sf001)
+    t = read_table(spark, sf001, "news_payloads")
+    newest = t.agg(F.max("fetched_at")).first()[0]
+    want = scored_feed(t, read_table(spark, sf001, "lexicon"),
+                       newest + dt.timedelta(microseconds=1)).where(F.col("query") == "SPY")
+    cols = ["rank", "provider", "title", "publisher", "link", "sentiment", "score"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == \
+        sorted(map(tuple, want.select(*cols).collect()))
+
+
+def test_flight_stream_keeps_newest_usable_snapshot(spark, sf001):
+    from marketlens.operators.flights import flight_positions
+    from marketlens.plans import live
+    from marketlens.sources.feeds import read_flight_states
+    got = live.stream_flights(spark, sf001)
+    states = read_flight_states(read_table(spark, sf001, "flight_payloads"))
+    newest = states.agg(F.max("fetched_at")).first()[0]
+    want = flight_positions(states.where(F.col("fetched_at") == newest))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns)
+                                                           .collect()))
