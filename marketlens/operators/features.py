@@ -103,8 +103,11 @@ def training_rows(labelled: DataFrame, features) -> DataFrame:
             .withColumn("n_features", F.lit(len(features)).cast("int")).drop("_n"))
 
 
-def walk_forward_splits(training: DataFrame) -> DataFrame:
-    """Expanding-window folds per (symbol, horizon) from its row count."""
+def walk_forward_splits(training: DataFrame, embargo: int = 0) -> DataFrame:
+    """Expanding-window folds per (symbol, horizon) from its row count.
+
+    ``embargo`` ends each training range that many rows before its test range.
+    """
     counts = training.groupBy("symbol", "horizon").agg(F.count(F.lit(1)).cast("int").alias("n"))
     k = F.when(F.col("horizon") == "30D", F.lit(HORIZONS["30D"]["folds"])).otherwise(
         F.lit(HORIZONS["1Y"]["folds"]))
@@ -113,13 +116,15 @@ def walk_forward_splits(training: DataFrame) -> DataFrame:
     many = multi.where(F.col("_f") >= MIN_FOLD).select(
         "symbol", "horizon", "n", "_f", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("fold"))
     many = many.select("symbol", "horizon", F.col("fold").cast("int"), F.col("n").alias("n_rows"),
-                       (F.col("fold") * F.col("_f")).cast("int").alias("train_end"),
+                       F.greatest(F.col("fold") * F.col("_f") - F.lit(embargo), F.lit(0))
+                       .cast("int").alias("train_end"),
                        (F.col("fold") * F.col("_f")).cast("int").alias("test_start"),
                        ((F.col("fold") + 1) * F.col("_f")).cast("int").alias("test_end"))
     cut = F.floor(F.col("n") * F.lit(SINGLE_SPLIT)).cast("int")
     one = multi.where(F.col("_f") < MIN_FOLD).select(
         "symbol", "horizon", F.lit(0).alias("fold"), F.col("n").alias("n_rows"),
-        cut.alias("train_end"), cut.alias("test_start"), F.col("n").alias("test_end"))
+        F.greatest(cut - F.lit(embargo), F.lit(0)).cast("int").alias("train_end"),
+        cut.alias("test_start"), F.col("n").alias("test_end"))
     return many.unionByName(one)
 
 

@@ -43,13 +43,17 @@ STORE_SCHEMA = T.StructType(
     + [T.StructField(n, t) for n, t in MODEL_FIELDS[3:]])
 
 
-def _folds(n: int, k: int):
-    """(train_end, test_end) pairs: k expanding folds of size n div (k+1), or one 75% split."""
+def _folds(n: int, k: int, embargo: int = 0):
+    """(train_end, test_start, test_end): k expanding folds of size n div (k+1), or one 75% split.
+
+    Folds have no gap by default, so the last training labels look into the
+    test period; ``embargo`` drops that many training rows before each test.
+    """
     f = n // (k + 1)
     if f >= MIN_FOLD:
-        return [(i * f, (i + 1) * f) for i in range(1, k + 1)], True
+        return [(max(0, i * f - embargo), i * f, (i + 1) * f) for i in range(1, k + 1)], True
     cut = int(np.floor(n * SINGLE_SPLIT))
-    return [(cut, n)], False
+    return [(max(0, cut - embargo), cut, n)], False
 
 
 def _direction_model(X, y, params):
@@ -58,18 +62,18 @@ def _direction_model(X, y, params):
     return boosting.fit(X, y, loss="log", **params), False
 
 
-def walk_forward_accuracy_np(X, y, k: int, params=None):
+def walk_forward_accuracy_np(X, y, k: int, params=None, embargo: int = 0):
     """Mean out-of-sample direction accuracy over scored folds (0.5 when none)."""
-    folds, multi = _folds(len(y), k)
+    folds, multi = _folds(len(y), k, embargo)
     scores = []
-    for train_end, test_end in folds:
-        if multi and (train_end < MIN_FOLD_TRAIN or test_end - train_end < MIN_FOLD_TEST):
+    for train_end, test_start, test_end in folds:
+        if multi and (train_end < MIN_FOLD_TRAIN or test_end - test_start < MIN_FOLD_TEST):
             continue
-        if train_end < 1 or test_end <= train_end:
+        if train_end < 1 or test_end <= test_start:
             continue
         model, _ = _direction_model(X[:train_end], y[:train_end], params or FOLD)
-        pred = boosting.predict(model, X[train_end:test_end]) > 0.5
-        scores.append(float(np.mean(pred == (y[train_end:test_end] > 0.5))))
+        pred = boosting.predict(model, X[test_start:test_end]) > 0.5
+        scores.append(float(np.mean(pred == (y[test_start:test_end] > 0.5))))
     return (float(np.mean(scores)) if scores else 0.5), len(scores)
 
 
@@ -83,7 +87,8 @@ def _row(key, kind, n, feats, model, **extra):
             "node_value": model["value"].astype(np.float64).tolist(), **extra}
 
 
-def training_kernel(features, parts=("return", "direction", "accuracy"), final=None, fold=None):
+def training_kernel(features, parts=("return", "direction", "accuracy"), final=None, fold=None,
+                    embargo: int = 0):
     """Grouped pandas kernel over one (symbol, horizon)'s training rows."""
     final = dict(FINAL if final is None else final)
     fold_params = dict(FOLD if fold is None else fold)
@@ -99,7 +104,7 @@ def training_kernel(features, parts=("return", "direction", "accuracy"), final=N
         acc, n_folds = (None, None)
         if "accuracy" in parts:
             acc, n_folds = walk_forward_accuracy_np(X, y_up, HORIZONS[key[1]]["folds"],
-                                                    fold_params)
+                                                    fold_params, embargo)
         if "return" in parts:
             model = boosting.fit(X, y_ret, loss="squared", **final)
             mse = float(np.mean((boosting.predict(model, X) - y_ret) ** 2))
@@ -122,10 +127,10 @@ def training_kernel(features, parts=("return", "direction", "accuracy"), final=N
 
 
 def fit_models(training: DataFrame, features, parts=("return", "direction", "accuracy"),
-               final=None, fold=None) -> DataFrame:
+               final=None, fold=None, embargo: int = 0) -> DataFrame:
     """One model row per (symbol, horizon, kind) from the training rows."""
     cols = ["symbol", "horizon", "row_index", *features, "target_return", "target_up"]
-    kernel = training_kernel(list(features), parts, final, fold)
+    kernel = training_kernel(list(features), parts, final, fold, embargo)
     spark = training.sparkSession
     # Fitting is CPU-bound per group: spread the groups over an explicit number of
     # partitions, which adaptive execution keeps instead of coalescing small ones.

@@ -29,16 +29,26 @@ FREE_CASH_FLOW_LABELS = ["Free Cash Flow"]
 OPERATING_CASH_FLOW_LABELS = ["Operating Cash Flow"]
 
 
-def pct_ratio(x: Column) -> Column:
-    """Round to 2 places, then x100 when the magnitude is at most 2."""
-    n = r2(x)
-    return F.when(F.abs(n) <= 2, r2(n * 100)).otherwise(n)
+def pct_ratio(x: Column, precise: bool = False) -> Column:
+    """Round to 2 places, then x100 when the magnitude is at most 2.
+
+    As displayed, the fraction is rounded before scaling (0.1234 shows as
+    12.0); ``precise`` scales first (12.34).
+    """
+    n = x if precise else r2(x)
+    return F.when(F.abs(n) <= 2, r2(n * 100)).otherwise(r2(n) if precise else n)
+
 
+def pct_dividend(x: Column, precise: bool = False) -> Column:
+    """Round to 2 places, then x100 when below 2 (``precise`` scales before rounding)."""
+    n = x if precise else r2(x)
+    return F.when(n < 2, r2(n * 100)).otherwise(r2(n) if precise else n)
 
-def pct_dividend(x: Column) -> Column:
-    """Round to 2 places, then x100 when below 2."""
+
+def pct_wide(x: Column) -> Column:
+    """Round to 2 places, then x100 when the magnitude is below 10."""
     n = r2(x)
-    return F.when(n < 2, r2(n * 100)).otherwise(n)
+    return F.when(F.abs(n) < 10, r2(n * 100)).otherwise(n)
 
 
 def pct_yield(x: Column) -> Column:
@@ -115,16 +125,19 @@ RATIO_COLUMNS = [
 ]
 
 
-def fundamental_ratios(bags: DataFrame) -> DataFrame:
-    """Valuation, profitability, growth and analyst fields from the full bag."""
+def fundamental_ratios(bags: DataFrame, precise: bool = False) -> DataFrame:
+    """Valuation, profitability, growth and analyst fields from the full bag.
+
+    ``precise`` scales fractions to percent before rounding.
+    """
     full = bags.where(F.col("full").isNotNull())
     fwd = r2(num("forwardPE", "full"))
     cols = {"fpe": F.when(truthy(fwd), fwd).otherwise(r2(num("trailingPE", "full")))}
     for out, key in RATIO_FIELDS:
         cols[out] = r2(num(key, "full"))
     for out, key in PCT_FIELDS:
-        cols[out] = pct_ratio(num(key, "full"))
-    cols["div_yld"] = pct_dividend(num("dividendYield", "full"))
+        cols[out] = pct_ratio(num(key, "full"), precise)
+    cols["div_yld"] = pct_dividend(num("dividendYield", "full"), precise)
     for out, key in WHOLE_FIELDS:
         cols[out] = whole(num(key, "full"))
     rec_key = text("recommendationKey", "full")
@@ -134,16 +147,23 @@ def fundamental_ratios(bags: DataFrame) -> DataFrame:
     return full.select("symbol", *[cols[c].alias(c) for c in RATIO_COLUMNS])
 
 
-def fund_metrics(bags: DataFrame) -> DataFrame:
+def fund_metrics(bags: DataFrame, precise: bool = False) -> DataFrame:
     """Total assets, yield in percent and expense ratio in percent.
 
     The expense ratio keeps the dashboard's double scaling: an annual-report
-    ratio of 0.0095 becomes 1.0 by the ratio rule and then 100.0.
+    ratio of 0.0095 becomes 1.0 by the ratio rule and then 100.0. With
+    ``precise`` each fraction is scaled once (0.0095 gives 0.95).
     """
     full = bags.where(F.col("full").isNotNull())
-    annual = pct_ratio(num("annualReportExpenseRatio", "full"))
-    e = F.when(truthy(annual), annual).otherwise(r2(num("expenseRatio", "full")))
-    expense = F.when(e.isNotNull() & (e < 2), r2(e * 100)).otherwise(e)
+    annual = pct_ratio(num("annualReportExpenseRatio", "full"), precise)
+    other = num("expenseRatio", "full")
+    if precise:
+        e = F.when(truthy(annual), annual).otherwise(
+            F.when(F.abs(other) < 2, r2(other * 100)).otherwise(r2(other)))
+        expense = e
+    else:
+        e = F.when(truthy(annual), annual).otherwise(r2(other))
+        expense = F.when(e.isNotNull() & (e < 2), r2(e * 100)).otherwise(e)
     return full.select("symbol", whole(num("totalAssets", "full")).alias("total_assets"),
                        pct_yield(num("yield", "full")).alias("yield_pct"),
                        expense.alias("expense_ratio"))

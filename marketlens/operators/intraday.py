@@ -39,14 +39,23 @@ def resample_ticks(clean: DataFrame, freq: str = "1m") -> DataFrame:
                        "close", "volume", "trades")
 
 
-def session_status(ts: str | Column) -> Column:
-    """'MKT OPEN' or 'MKT CLOSED' by the fixed-offset session clock."""
+def session_status(ts: str | Column, tz: str | None = None) -> Column:
+    """'MKT OPEN' or 'MKT CLOSED' by the fixed-offset session clock.
+
+    The fixed UTC-4 clock (UTC weekday) is an hour off in winter; pass a zone
+    such as 'America/New_York' to use exchange wall time instead.
+    """
     t = F.col(ts) if isinstance(ts, str) else ts
-    weekday = F.weekday(t)  # Monday = 0, UTC
-    minute = F.pmod(F.hour(t) - F.lit(SESSION_OFFSET_HOURS), F.lit(24)) * 60 + F.minute(t)
+    if tz is not None:
+        wall = F.from_utc_timestamp(t, tz)
+        weekday = F.weekday(wall)
+        minute = F.hour(wall) * 60 + F.minute(wall)
+    else:
+        weekday = F.weekday(t)  # Monday = 0, UTC
+        minute = F.pmod(F.hour(t) - F.lit(SESSION_OFFSET_HOURS), F.lit(24)) * 60 + F.minute(t)
     is_open = (weekday < 5) & (minute >= OPEN_MINUTE) & (minute < CLOSE_MINUTE)
     return F.when(is_open, F.lit("MKT OPEN")).otherwise(F.lit("MKT CLOSED"))
 
 
-def market_session_status(clean: DataFrame) -> DataFrame:
-    return clean.select("seq", "symbol", "ts", session_status("ts").alias("status"))
+def market_session_status(clean: DataFrame, tz: str | None = None) -> DataFrame:
+    return clean.select("seq", "symbol", "ts", session_status("ts", tz).alias("status"))

@@ -297,3 +297,35 @@ def forecast_screener(spark: SparkSession, root: str, as_of=AS_OF, n: int = 10,
                  F.struct(F.col("ret"), -F.col("board_rank"))).alias("b"))
     return best.select("horizon", F.col("b.symbol").alias("ticker"), F.col("b.ret").alias("ret"),
                        F.col("b.prob").alias("prob"))
+
+
+def fit_pooled_models(spark: SparkSession, root: str, horizon: str = "30D", as_of=AS_OF,
+                      max_iter: int = 200, max_depth: int = 3, step_size: float = 0.05,
+                      subsampling_rate: float = 0.8, seed: int = 42):
+    """One pooled model per kind over every eligible symbol's rows, with Spark MLlib.
+
+    The per-symbol models treat each symbol alone; this option trains a single
+    return regressor and a single direction classifier on the pooled training
+    rows of one horizon (distributed tree learning). Returns
+    ``(regressor, classifier, metrics)`` where metrics has the training MSE and
+    accuracy.
+    """
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+
+    rows, feats = Inputs(spark, root, as_of).training()
+    data = VectorAssembler(inputCols=feats, outputCol="x").transform(
+        rows.where(F.col("horizon") == horizon).select(
+            *[F.col(c).cast("double") for c in feats], "target_return",
+            F.col("target_up").cast("double").alias("target_up")))
+    common = {"featuresCol": "x", "maxIter": max_iter, "maxDepth": max_depth,
+              "stepSize": step_size, "subsamplingRate": subsampling_rate, "seed": seed}
+    reg = GBTRegressor(labelCol="target_return", **common).fit(data)
+    clf = GBTClassifier(labelCol="target_up", **common).fit(data)
+    scored = clf.transform(reg.transform(data).withColumnRenamed("prediction", "pred_return"))
+    metrics = scored.agg(
+        F.lit(horizon).alias("horizon"), F.count(F.lit(1)).alias("n_rows"),
+        F.avg((F.col("pred_return") - F.col("target_return")) ** 2).alias("train_mse"),
+        F.avg((F.col("prediction") == F.col("target_up")).cast("double")).alias("train_accuracy"))
+    return reg, clf, metrics

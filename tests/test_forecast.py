@@ -87,3 +87,19 @@ def test_models_score_the_same_after_a_round_trip(spark, tmp_dir):
     assert scored["trained_at"] == dt.datetime(2027, 1, 8)
     versions = fc.next_versions(models, back, dt.datetime(2027, 1, 9)).select("version").collect()
     assert {r["version"] for r in versions} == {2}
+
+
+def test_embargo_shortens_training_ranges(spark):
+    rows = [("A", "30D", i) for i in range(1000)]
+    df = spark.createDataFrame(rows, "symbol string, horizon string, row_index int")
+    got = {r["fold"]: r for r in ft.walk_forward_splits(df, embargo=30).collect()}
+    assert (got[1]["train_end"], got[1]["test_start"]) == (136, 166)
+    folds, multi = fc._folds(1000, 5, embargo=30)
+    assert multi and folds[0] == (136, 166, 332)
+
+
+def test_pooled_mllib_option(spark, sf0001):
+    from marketlens.plans import forecast as plans
+    reg, clf, metrics = plans.fit_pooled_models(spark, sf0001, max_iter=3)
+    row = metrics.collect()[0]
+    assert row["n_rows"] > 0 and 0 <= row["train_accuracy"] <= 1

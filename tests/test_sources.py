@@ -192,3 +192,16 @@ def test_sentiment_modifiers_and_labels(spark):
                                  "query string, score double")
     mood = {r["query"]: r["label"] for r in sentiment.overall_sentiment(feed).collect()}
     assert mood == {"a": "POS", "b": "NEU", "c": "NEU"}
+
+
+def test_options_precise_and_exchange_clock(spark):
+    df = spark.createDataFrame([(0.1234,), (0.0044,)], "x double")
+    got = df.select(fnd.pct_ratio(F.col("x"), precise=True).alias("r"),
+                    fnd.pct_dividend(F.col("x"), precise=True).alias("d")).collect()
+    assert got[0]["r"] == 12.34 and got[1]["d"] == 0.44
+    winter = spark.createDataFrame([(ts(2027, 1, 4, 14, 29),), (ts(2027, 1, 4, 14, 30),)],
+                                   "ts timestamp")
+    fixed = [r[0] for r in winter.select(intraday.session_status("ts")).collect()]
+    zoned = [r[0] for r in winter.select(
+        intraday.session_status("ts", "America/New_York")).collect()]
+    assert fixed == ["MKT OPEN", "MKT OPEN"] and zoned == ["MKT CLOSED", "MKT OPEN"]
