@@ -9,6 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.joins import broadcast_if_small
 from ..functions.timefn import as_date, as_timestamp
 from ..operators import features as ft
 from ..operators import forecast as fc
@@ -39,6 +40,7 @@ class Inputs:
         self.benchmark, self.volatility, self.min_rows = benchmark, volatility, min_rows
         self.clean = clean_bars(spark, root)
         self.history = bars_window(self.clean, as_of, HISTORY_YEARS)
+        self._features = None
 
     def bench_feats(self):
         return ft.benchmark_features(self.history.where(F.col("symbol") == self.benchmark))
@@ -50,11 +52,16 @@ class Inputs:
         return ft.market_context(self.bench_feats(), self.vol_feats())
 
     def features(self) -> list[str]:
-        """Model features; context features only when their instruments have bars."""
-        syms = [r["symbol"] for r in self.history.where(
-            F.col("symbol").isin(self.benchmark, self.volatility)).select("symbol").distinct()
-            .collect()]
-        return ft.feature_list(self.benchmark in syms, self.volatility in syms)
+        """Model features; context features only when their instruments have bars.
+
+        Decided once per run from at most two rows (the instruments present).
+        """
+        if self._features is None:
+            syms = [r["symbol"] for r in self.history.where(
+                F.col("symbol").isin(self.benchmark, self.volatility)).select("symbol")
+                .distinct().collect()]
+            self._features = ft.feature_list(self.benchmark in syms, self.volatility in syms)
+        return self._features
 
     def eligible(self):
         counts = self.history.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_bars"))
@@ -241,18 +248,19 @@ def forecast_symbols(spark: SparkSession, root: str, as_of=AS_OF, store: str | N
     inp = Inputs(spark, root, as_of)
     universe = inp.clean.select("symbol").distinct()
     if symbols is not None:
-        universe = universe.join(F.broadcast(symbols.select("symbol")), "symbol", "left_semi")
+        universe = universe.join(broadcast_if_small(symbols.select("symbol").distinct()),
+                                 "symbol", "left_semi")
     stale = fc.stale_symbols(inp.eligible(), read_store(spark, store), now).where("stale")
     stale = stale.join(universe, "symbol", "left_semi").select("symbol")
     if stale.limit(1).count() > 0:
         train_models(spark, root, store, as_of, trained_at=now, symbols=stale)
     stored = read_store(spark, store)
-    scored = (fc.score(inp.latest(universe), fc.newest_models(stored))
-              if stored is not None else None)
+    latest = inp.latest(universe)
+    scored = fc.score(latest, fc.newest_models(stored)) if stored is not None else None
     grid = universe.select("symbol", F.explode(F.array(*[F.lit(h) for h in ft.HORIZONS]))
                            .alias("horizon"))
     eligible = inp.eligible().select("symbol", F.lit(True).alias("_eligible"))
-    has_latest = inp.latest(universe).select("symbol", F.lit(True).alias("_latest"))
+    has_latest = latest.select("symbol", F.lit(True).alias("_latest"))
     df = grid.join(eligible, "symbol", "left").join(has_latest, "symbol", "left")
     if scored is not None:
         df = df.join(scored, ["symbol", "horizon"], "left")
