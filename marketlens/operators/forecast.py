@@ -133,8 +133,9 @@ def fit_models(training: DataFrame, features, parts=("return", "direction", "acc
     kernel = training_kernel(list(features), parts, final, fold, embargo)
     spark = training.sparkSession
     # Fitting is CPU-bound per group: spread the groups over an explicit number of
-    # partitions, which adaptive execution keeps instead of coalescing small ones.
-    n = max(spark.sparkContext.defaultParallelism,
+    # partitions (several per core, so uneven groups balance out), which adaptive
+    # execution keeps instead of coalescing small ones.
+    n = max(4 * spark.sparkContext.defaultParallelism,
             int(spark.conf.get("spark.sql.shuffle.partitions")))
     spread = training.select(*cols).repartition(n, "symbol", "horizon")
     return spread.groupBy("symbol", "horizon").applyInPandas(kernel, MODEL_SCHEMA)

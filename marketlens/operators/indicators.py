@@ -143,7 +143,13 @@ def add_ema(df: DataFrame, spans=(12, 26), macd=(12, 26, 9), value_col: str = "c
         extra += [T.StructField(c, T.DoubleType()) for c in ("macd", "signal", "macd_hist")]
     schema = T.StructType(fields + extra)
     kernel = _ema_frame_kernel(spans, macd, value_col)
-    return df.groupBy(key).applyInPandas(kernel, schema)
+    # An explicit partition count keeps the Python work spread over the cluster
+    # (adaptive execution would otherwise merge small shuffle partitions), and
+    # the windows that follow reuse this partitioning by symbol.
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism,
+            int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, key).groupBy(key).applyInPandas(kernel, schema)
 
 
 # ------------------------------------------------------ whole table ----
