@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import r2, truthy, whole
 from ..sources.profiles import first_num, num, text
-from ..sources.statements import first_label_amount
 
 # Percent-scaling rules and the profile keys each applies to.
 RATIO_KEYS = ["returnOnEquity", "returnOnAssets", "profitMargins", "operatingMargins",
@@ -147,61 +146,118 @@ def fundamental_ratios(bags: DataFrame, precise: bool = False) -> DataFrame:
     return full.select("symbol", *[cols[c].alias(c) for c in RATIO_COLUMNS])
 
 
-def fund_metrics(bags: DataFrame, precise: bool = False) -> DataFrame:
-    """Total assets, yield in percent and expense ratio in percent.
+def fund_metric_columns(precise: bool = False) -> list:
+    """total_assets, yield_pct and expense_ratio as column expressions over the full bag.
 
     The expense ratio keeps the dashboard's double scaling: an annual-report
     ratio of 0.0095 becomes 1.0 by the ratio rule and then 100.0. With
     ``precise`` each fraction is scaled once (0.0095 gives 0.95).
     """
-    full = bags.where(F.col("full").isNotNull())
     annual = pct_ratio(num("annualReportExpenseRatio", "full"), precise)
     other = num("expenseRatio", "full")
     if precise:
-        e = F.when(truthy(annual), annual).otherwise(
+        expense = F.when(truthy(annual), annual).otherwise(
             F.when(F.abs(other) < 2, r2(other * 100)).otherwise(r2(other)))
-        expense = e
     else:
         e = F.when(truthy(annual), annual).otherwise(r2(other))
         expense = F.when(e.isNotNull() & (e < 2), r2(e * 100)).otherwise(e)
-    return full.select("symbol", whole(num("totalAssets", "full")).alias("total_assets"),
-                       pct_yield(num("yield", "full")).alias("yield_pct"),
-                       expense.alias("expense_ratio"))
+    return [whole(num("totalAssets", "full")).alias("total_assets"),
+            pct_yield(num("yield", "full")).alias("yield_pct"), expense.alias("expense_ratio")]
+
+
+def fund_metrics(bags: DataFrame, precise: bool = False) -> DataFrame:
+    """Total assets, yield in percent and expense ratio in percent per full bag."""
+    full = bags.where(F.col("full").isNotNull())
+    return full.select("symbol", *fund_metric_columns(precise))
+
+
+# Statement fallbacks: metric -> (statement, labels tried in order).
+STATEMENT_FALLBACKS = {
+    "s_rev": ("income", REVENUE_LABELS),
+    "s_fcf": ("cashflow", FREE_CASH_FLOW_LABELS),
+    "s_ocf": ("cashflow", OPERATING_CASH_FLOW_LABELS),
+    "s_equity": ("balance", EQUITY_LABELS),
+}
+
+
+def statement_fallbacks(long_statements: DataFrame) -> DataFrame:
+    """symbol, s_rev, s_fcf, s_ocf, s_equity in one pass over the long statements.
+
+    For each metric, the first label (in its order) that the symbol has wins,
+    and its latest-period amount is taken; that amount is null when the
+    latest cell is missing, without falling through to later labels.
+    """
+    metric = F.lit(None).cast("string")
+    rank = F.lit(None).cast("int")
+    for name, (statement, labels) in STATEMENT_FALLBACKS.items():
+        for i, label in enumerate(labels):
+            hit = (F.col("statement") == statement) & (F.col("line_item") == label)
+            metric = F.when(hit, F.lit(name)).otherwise(metric)
+            rank = F.when(hit, F.lit(i)).otherwise(rank)
+    tagged = long_statements.select(
+        "symbol", metric.alias("metric"), rank.alias("label_rank"),
+        F.when(F.col("period_rank") == 1, F.col("amount")).alias("amount")).where(
+        F.col("metric").isNotNull())
+    per_label = tagged.groupBy("symbol", "metric", "label_rank").agg(
+        F.max("amount").alias("amount"))
+    picks = [F.min_by(F.when(F.col("metric") == m, F.col("amount")),
+                      F.when(F.col("metric") == m, F.col("label_rank"))).alias(m)
+             for m in STATEMENT_FALLBACKS]
+    return per_label.groupBy("symbol").agg(*picks)
+
+
+def _fills() -> dict:
+    """Column expressions of the statement-filled fields over bag + fallback columns."""
+    shares_out = num("sharesOutstanding", "full")
+    shares = F.when(truthy(shares_out), shares_out).otherwise(num("floatShares", "full"))
+    equity = whole("s_equity")
+    computed = F.when(truthy(equity) & truthy(shares), r2(equity / shares))
+    return {
+        "total_revenue": whole(F.coalesce(num("totalRevenue", "full"), F.col("s_rev"))),
+        "free_cashflow": whole(F.coalesce(num("freeCashflow", "full"), F.col("s_fcf"))),
+        "operating_cashflow": whole(F.coalesce(num("operatingCashflow", "full"),
+                                               F.col("s_ocf"))),
+        "book_value": F.coalesce(r2(num("bookValue", "full")), computed),
+    }
+
+
+def with_fallbacks(bags: DataFrame, long_statements: DataFrame) -> DataFrame:
+    """Full bags with the statement fallback columns attached (one join on symbol)."""
+    full = bags.where(F.col("full").isNotNull())
+    return full.join(statement_fallbacks(long_statements), "symbol", "left")
 
 
 def fill_from_statements(bags: DataFrame, long_statements: DataFrame) -> DataFrame:
     """Revenue and cash flows from the profile, else from the latest statement period."""
-    full = bags.where(F.col("full").isNotNull()).select(
-        "symbol", num("totalRevenue", "full").alias("p_rev"),
-        num("freeCashflow", "full").alias("p_fcf"),
-        num("operatingCashflow", "full").alias("p_ocf"))
-    rev = first_label_amount(long_statements, "income", REVENUE_LABELS).withColumnRenamed(
-        "amount", "s_rev")
-    fcf = first_label_amount(long_statements, "cashflow", FREE_CASH_FLOW_LABELS) \
-        .withColumnRenamed("amount", "s_fcf")
-    ocf = first_label_amount(long_statements, "cashflow", OPERATING_CASH_FLOW_LABELS) \
-        .withColumnRenamed("amount", "s_ocf")
-    df = full.join(rev, "symbol", "left").join(fcf, "symbol", "left").join(ocf, "symbol", "left")
-    return df.select(
-        "symbol",
-        whole(F.coalesce("p_rev", "s_rev")).alias("total_revenue"),
-        whole(F.coalesce("p_fcf", "s_fcf")).alias("free_cashflow"),
-        whole(F.coalesce("p_ocf", "s_ocf")).alias("operating_cashflow"))
+    fills = _fills()
+    return with_fallbacks(bags, long_statements).select(
+        "symbol", *[fills[c].alias(c) for c in ("total_revenue", "free_cashflow",
+                                                "operating_cashflow")])
 
 
 def book_value_per_share(bags: DataFrame, long_statements: DataFrame) -> DataFrame:
     """Book value from the profile, else latest equity / shares when both are truthy."""
-    shares_out = num("sharesOutstanding", "full")
-    full = bags.where(F.col("full").isNotNull()).select(
-        "symbol", r2(num("bookValue", "full")).alias("p_bv"),
-        F.when(truthy(shares_out), shares_out).otherwise(
-            num("floatShares", "full")).alias("shares"))
-    equity = first_label_amount(long_statements, "balance", EQUITY_LABELS).select(
-        "symbol", whole("amount").alias("equity"))
-    df = full.join(equity, "symbol", "left")
-    computed = F.when(truthy("equity") & truthy("shares"),
-                      r2(F.col("equity") / F.col("shares")))
-    return df.select("symbol", F.coalesce("p_bv", computed).alias("book_value"))
+    return with_fallbacks(bags, long_statements).select(
+        "symbol", _fills()["book_value"].alias("book_value"))
+
+
+def fundamentals_columns(precise: bool = False) -> list:
+    """Every fundamentals field as one projection over bags with fallbacks attached."""
+    fwd = r2(num("forwardPE", "full"))
+    cols = {"fpe": F.when(truthy(fwd), fwd).otherwise(r2(num("trailingPE", "full")))}
+    for out, key in RATIO_FIELDS:
+        cols[out] = r2(num(key, "full"))
+    for out, key in PCT_FIELDS:
+        cols[out] = pct_ratio(num(key, "full"), precise)
+    cols["div_yld"] = pct_dividend(num("dividendYield", "full"), precise)
+    for out, key in WHOLE_FIELDS:
+        cols[out] = whole(num(key, "full"))
+    rec_key = text("recommendationKey", "full")
+    rec_key = F.when(F.length(rec_key) > 0, rec_key)
+    cols["recommendation_key"] = rec_key
+    cols["recommendation_mean"] = F.when(rec_key.isNull(), num("recommendationMean", "full"))
+    cols.update(_fills())
+    return [cols[c].alias(c) for c in RATIO_COLUMNS]
 
 
 def enterprise_value(bags: DataFrame) -> DataFrame:

@@ -140,19 +140,19 @@ def quote_snapshot(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return df.select(*[cols[c].alias(c) if c in cols else F.col(c) for c in q.QUOTE_COLUMNS])
 
 
-def fundamentals_snapshot(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    """Ratios, fund metrics, statement fills and the last 30 candles per full-bag symbol."""
+def fundamentals_snapshot(spark: SparkSession, root: str, as_of=AS_OF,
+                          precise: bool = False) -> DataFrame:
+    """Ratios, fund metrics, statement fills and the last 30 candles per full-bag symbol.
+
+    All profile-derived fields are one projection over the full bags joined
+    once to the statement fallbacks; the candles join once on symbol.
+    """
     bags = _bags(spark, root)
-    long = _long_statements(spark, root)
-    ratios = fnd.fundamental_ratios(bags).drop(
-        "total_revenue", "free_cashflow", "operating_cashflow", "book_value")
-    fills = fnd.fill_from_statements(bags, long)
-    bv = fnd.book_value_per_share(bags, long)
-    funds = fnd.fund_metrics(bags)
-    full_symbols = bags.where(F.col("full").isNotNull()).select("symbol")
-    candles = q.recent_candles(clean_bars(spark, root), full_symbols, as_of)
-    df = (ratios.join(fills, "symbol", "left").join(bv, "symbol", "left")
-          .join(funds, "symbol", "left").join(candles, "symbol", "left"))
+    base = fnd.with_fallbacks(bags, _long_statements(spark, root))
+    fields = base.select("symbol", *fnd.fundamentals_columns(precise),
+                         *fnd.fund_metric_columns(precise))
+    candles = q.recent_candles(clean_bars(spark, root), base.select("symbol"), as_of)
+    df = fields.join(candles, "symbol", "left")
     return df.select("symbol", *fnd.RATIO_COLUMNS, "total_assets", "yield_pct", "expense_ratio",
                      F.struct(*q.CANDLE_FIELDS).alias("candles"))
 
