@@ -94,7 +94,7 @@ def training_kernel(features, parts=("return", "direction", "accuracy"), final=N
     fold_params = dict(FOLD if fold is None else fold)
     names = [f.name for f in MODEL_SCHEMA.fields]
 
-    def kernel(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def kernel(key, pdf):
         pdf = pdf.sort_values("row_index", kind="mergesort")
         X = pdf[list(features)].to_numpy(dtype=np.float64)
         y_ret = pdf["target_return"].to_numpy(dtype=np.float64)
