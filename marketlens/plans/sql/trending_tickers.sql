@@ -3,7 +3,7 @@ WITH r AS (
   WHERE source = 'forum' AND status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
     AND json_type(body, '$.data.children') = 'ARRAY'),
 posts AS (
-  SELECT channel, fetched_at, i AS pos,
+  SELECT channel, fetched_at, i AS pos, row_number() OVER () AS post_id,
          coalesce(CASE WHEN json_extract(body, '$.data.children[' || i || '].data.title') IS NULL
                        THEN '' ELSE json_extract_string(body, '$.data.children[' || i || '].data.title') END, '')
          || ' ' ||
@@ -11,11 +11,11 @@ posts AS (
            AS text
   FROM r, range(CAST(least(json_array_length(body, '$.data.children'), 25) AS BIGINT)) AS t(i)),
 words AS (
-  SELECT channel, fetched_at, pos, w.word, w.k
+  SELECT channel, fetched_at, pos, post_id, w.word, w.k
   FROM posts, unnest(regexp_extract_all(text, '[\pL\pN_]+')) WITH ORDINALITY AS w(word, k)),
 cands AS (
   SELECT channel, fetched_at, pos, word,
-         row_number() OVER (PARTITION BY channel, fetched_at, pos ORDER BY k) - 1 AS word_pos
+         row_number() OVER (PARTITION BY post_id ORDER BY k) - 1 AS word_pos
   FROM words WHERE regexp_full_match(word, '[A-Z]{1,5}')),
 m AS (
   SELECT * FROM cands
