@@ -39,7 +39,8 @@ class Inputs:
         self.spark, self.root, self.as_of = prepare(spark), root, as_of
         self.benchmark, self.volatility, self.min_rows = benchmark, volatility, min_rows
         self.clean = clean_bars(spark, root)
-        self.history = bars_window(self.clean, as_of, HISTORY_YEARS)
+        self.history = bars_window(clean_bars(spark, root, as_of, HISTORY_YEARS), as_of,
+                                   HISTORY_YEARS)
         self._features = None
 
     def bench_feats(self):
@@ -82,7 +83,7 @@ class Inputs:
 
     def latest(self, symbols: DataFrame | None = None):
         feats = self.features()
-        recent = bars_window(self.clean, self.as_of, RECENT_YEARS)
+        recent = bars_window(self.history, self.as_of, RECENT_YEARS)
         if symbols is not None:
             recent = recent.join(symbols.select("symbol"), "symbol", "left_semi")
         rows = self.with_context(recent)

@@ -15,8 +15,14 @@ from ..tables import Tables
 AS_OF = "2027-01-08"
 
 
-def clean_bars(spark: SparkSession, root: str) -> DataFrame:
-    return src.clean_daily_bars(Tables(spark, root).bars)
+def clean_bars(spark: SparkSession, root: str, as_of=None, years: int | None = None
+               ) -> DataFrame:
+    """Clean daily bars; with ``as_of`` (and ``years``) the raw scan is bounded first.
+
+    The bounds only drop raw rows that cannot fall in the window, so the clean
+    bars inside it are exactly those of the whole table.
+    """
+    return src.clean_daily_bars(src.raw_window(Tables(spark, root).bars, as_of, years))
 
 
 def ingest_daily_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -30,11 +36,12 @@ def exchange_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_bars(spark: SparkSession, root: str, symbols=None, period: str = "1y",
               as_of=AS_OF) -> DataFrame:
-    return src.scan_bars(clean_bars(spark, root), symbols, period, as_of)
+    years = int(period[:-1]) if period.endswith("y") else None
+    return src.scan_bars(clean_bars(spark, root, as_of, years), symbols, period, as_of)
 
 
 def latest_two_bars(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    return _ltb(clean_bars(spark, root), as_of)
+    return _ltb(clean_bars(spark, root, as_of), as_of)
 
 
 def price_change(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -67,7 +74,7 @@ def active_technical_snapshot(spark: SparkSession, root: str, as_of=AS_OF) -> Da
     the bars, so the indicator windows only run over the listed symbols.
     """
     board = most_active_from_bars(spark, root, as_of=as_of)
-    clean = clean_bars(spark, root).where(F.col("date") <= F.lit(as_date(as_of)))
+    clean = clean_bars(spark, root, as_of).where(F.col("date") <= F.lit(as_date(as_of)))
     listed = F.broadcast(board.select(F.col("ticker").alias("symbol")))
     bars = clean.join(listed, "symbol", "left_semi").select("symbol", "date", "close")
     df = ind.add_trend_ratios(ind.add_sma(ind.add_rsi(bars), ns=(50, 200)))
@@ -144,5 +151,5 @@ def calendar_features(spark: SparkSession, root: str) -> DataFrame:
 
 def indicator_table(spark: SparkSession, root: str, as_of=AS_OF, years: int = 5) -> DataFrame:
     """All indicators on the last ``years`` of bars, complete rows only."""
-    window = src.bars_window(clean_bars(spark, root), as_of, years)
+    window = src.bars_window(clean_bars(spark, root, as_of, years), as_of, years)
     return ind.indicator_table(window)

@@ -68,23 +68,23 @@ def enterprise_value(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_price(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    stats = q.recent_bar_stats(clean_bars(spark, root), as_of)
+    stats = q.recent_bar_stats(clean_bars(spark, root, as_of), as_of)
     return q.resolve_price(fnd.coalesce_price_fields(_bags(spark, root)), stats)
 
 
 def session_range(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    stats = q.recent_bar_stats(clean_bars(spark, root), as_of)
+    stats = q.recent_bar_stats(clean_bars(spark, root, as_of), as_of)
     session = src.last_session(_clean_intraday(spark, root), "5m")
     return q.session_range(_bags(spark, root), session, stats)
 
 
 def volume_stats(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    stats = q.recent_bar_stats(clean_bars(spark, root), as_of)
+    stats = q.recent_bar_stats(clean_bars(spark, root, as_of), as_of)
     return q.volume_stats(_bags(spark, root), stats)
 
 
 def trailing_averages(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    return q.trailing_averages(_bags(spark, root), clean_bars(spark, root), as_of)
+    return q.trailing_averages(_bags(spark, root), clean_bars(spark, root, as_of, 1), as_of)
 
 
 def _symbols_with_bars_or_profile(spark, root, clean):
@@ -100,7 +100,7 @@ def recent_candles(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 def chart_series(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     session = src.last_session(_clean_intraday(spark, root), "5m")
-    year = src.bars_window(clean_bars(spark, root), as_of, years=1)
+    year = src.bars_window(clean_bars(spark, root, as_of, 1), as_of, years=1)
     return q.chart_series(session, year)
 
 
@@ -201,7 +201,7 @@ def commodity_fx_board(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame
     """Commodities and currency pairs: last daily close against the fast previous close."""
     t = Tables(spark, root)
     members = boards.universe_members(t.universes, "commodities_fx")
-    last = src.bars_window(clean_bars(spark, root), as_of).groupBy("symbol").agg(
+    last = src.bars_window(clean_bars(spark, root, as_of), as_of).groupBy("symbol").agg(
         F.max_by("close", "date").alias("last"))
     fast = _bags(spark, root).select(
         "symbol", prof.first_num(["previousClose", "previous_close"], "fast").alias("fprev"))

@@ -9,6 +9,8 @@ the shuffle, however many fetches a hot symbol gets.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +41,33 @@ def exchange_dates(raw: DataFrame) -> DataFrame:
             .withColumn("shifted", F.col("local_date") != F.col("utc_date")))
 
 
+# Largest distance between an instant and its exchange-local calendar date
+# (zones run from UTC-12 to UTC+14), plus a day of margin.
+ZONE_MARGIN_DAYS = 2
+
+
+def raw_window(raw: DataFrame, as_of=None, years: int | None = None) -> DataFrame:
+    """Raw bars that can belong to local dates on or before ``as_of`` (and after
+    as_of minus ``years``).
+
+    The bounds are on the stored instant ``ts`` with a two-day margin for time
+    zones, so they reach the Parquet scan as pushed filters and skip row groups,
+    while every row of an in-window (symbol, date) is kept; the exact date
+    filter is applied after cleaning.
+    """
+    if as_of is None:
+        return raw
+    day = as_date(as_of)
+    upper = F.lit(str(day + _dt.timedelta(days=ZONE_MARGIN_DAYS))).cast("timestamp")
+    df = raw.where(F.col("ts") < upper)
+    if years is not None:
+        start = day.replace(year=day.year - years) if not (day.month == 2 and day.day == 29) \
+            else day.replace(year=day.year - years, day=28)
+        lower = F.lit(str(start - _dt.timedelta(days=ZONE_MARGIN_DAYS))).cast("timestamp")
+        df = df.where(F.col("ts") >= lower)
+    return df
+
+
 def clean_daily_bars(raw: DataFrame) -> DataFrame:
     """One clean bar per (symbol, exchange-local date).
 
