@@ -90,3 +90,22 @@ def test_flight_stream_keeps_newest_usable_snapshot(spark, sf001):
     want = flight_positions(states.where(F.col("fetched_at") == newest))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns)
                                                            .collect()))
+
+
+def test_price_board_stream_equals_batch_board(spark, sf001):
+    from marketlens.plans import live
+    from marketlens.sources import profiles as prof
+    from marketlens.streaming import boards as live_boards
+    got = live.stream_price_board(spark, sf001)
+    bars = _batch_bars(spark, sf001, 600)
+    fast = prof.wide_bags(read_table(spark, sf001, "profiles")).select(
+        "symbol", prof.first_num(["previousClose", "previous_close"], "fast").alias("fprev"))
+    want = live_boards.price_board(bars, fast, read_table(spark, sf001, "universes"))
+
+    def rows(df):
+        return sorted((r["board"], r["symbol"], r["price"], r["change"], r["change_pct"],
+                       tuple(r["sparkline"] or ()), r["status"], r["error"])
+                      for r in df.collect())
+
+    assert rows(got) == rows(want)
+    assert {r["board"] for r in got.collect()} == {"indices", "commodities_fx"}
