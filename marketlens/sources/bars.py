@@ -136,6 +136,5 @@ def clean_intraday_bars(raw: DataFrame) -> DataFrame:
 def last_session(clean_intraday: DataFrame, freq: str) -> DataFrame:
     """Clean minute bars of each symbol's last session (greatest local date) at ``freq``."""
     df = clean_intraday.where(F.col("freq") == freq)
-    last = df.groupBy("symbol").agg(F.max("local_date").alias("_last"))
-    return (df.join(last, "symbol")
-            .where(F.col("local_date") == F.col("_last")).drop("_last"))
+    last = F.max("local_date").over(Window.partitionBy("symbol"))
+    return df.withColumn("_last", last).where(F.col("local_date") == F.col("_last")).drop("_last")
