@@ -149,7 +149,7 @@ def fundamental_ratios(bags: DataFrame, precise: bool = False) -> DataFrame:
 def fund_metric_columns(precise: bool = False) -> list:
     """total_assets, yield_pct and expense_ratio as column expressions over the full bag.
 
-    The expense ratio keeps the dashboard's double scaling: an annual-report
+    The expense ratio keeps the displayed double scaling: an annual-report
     ratio of 0.0095 becomes 1.0 by the ratio rule and then 100.0. With
     ``precise`` each fraction is scaled once (0.0095 gives 0.95).
     """

@@ -16,7 +16,7 @@ from ..sources import feeds, news, social
 from ..tables import Tables
 from . import prices
 
-# Replies are judged at this instant unless told otherwise.
+# Replies are taken as of this instant unless told otherwise.
 FEED_AS_OF = "2027-01-09T00:00:00"
 HEADLINE_KEYS = ["provider", "query", "fetched_at", "pos"]
 

@@ -41,6 +41,7 @@ def test_clean_daily_bars_rules(spark):
 
 
 def test_read_profiles_value_types(spark):
+    # Made-up profile bags for the test, including a truncated body and a non-object body.
     body = ('{"a": 1.5, "b": "2.5", "c": "N/A", "d": NaN, "e": "Infinity", "f": null, '
             '"g": true, "h": "Tech", "i": 0}')
     rows = [("XYZ", "full", ts(2027, 1, 1), 200, body),
@@ -100,6 +101,7 @@ def test_unpivot_statements_pairs_and_ranks(spark):
 
 
 def test_read_movers_cases(spark):
+    # Made-up vendor reply for the test, with malformed numbers on purpose.
     items = [{"ticker": "A", "price": "10", "change_amount": "1", "change_percentage": "1.5%",
               "volume": "100"},
              {"ticker": "B", "price": "10", "change_amount": "1", "change_percentage": "1%",
@@ -118,6 +120,7 @@ def test_read_movers_cases(spark):
 
 
 def test_flight_positions_units(spark):
+    # Made-up aircraft states for the test.
     states = [["x", "ABC123  ", "Land", 0, 0, -100.0, 40.0, 10000.0, False, 250.0, 90.0],
               ["y", "", "Land", 0, 0, -100.0, 40.0, None, False, None, None],
               ["z", None, "Land", 0, 0, 10.0, 40.0, 1.0, False, 1.0, 1.0]]
