@@ -28,12 +28,26 @@ def _body(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
+def _uses(text: str) -> list[str]:
+    """Other reports a query builds on, named in a ``-- uses: a, b`` line."""
+    found = re.search(r"(?m)^--\s*uses:\s*(.+)$", text)
+    return [u.strip() for u in found.group(1).split(",")] if found else []
+
+
 def reference_sql(name: str) -> str:
-    """The full query for report ``name``, with the clean-bars relation attached when used."""
-    body = _body(_read(name))
-    if not re.search(r"\bclean\b", body):
+    """The full query for report ``name``.
+
+    Reports named in a ``-- uses:`` line are attached as relations of the same
+    name, and the clean-bars relation is attached when referred to.
+    """
+    text = _read(name)
+    body = _body(text)
+    ctes = [f"{u} AS (\n{reference_sql(u)}\n)" for u in _uses(text)]
+    if re.search(r"\bclean\b", body):
+        ctes.append(f"clean AS (\n{_body(_read(CLEAN))}\n)")
+    if not ctes:
         return body
-    clean = f"clean AS (\n{_body(_read(CLEAN))}\n)"
+    head = ",\n".join(ctes)
     if re.match(r"(?is)^\s*WITH\s", body):
-        return re.sub(r"(?is)^\s*WITH\s", f"WITH {clean},\n", body, count=1)
-    return f"WITH {clean}\n{body}"
+        return re.sub(r"(?is)^\s*WITH\s", lambda _m: f"WITH {head},\n", body, count=1)
+    return f"WITH {head}\n{body}"
