@@ -11,7 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import decontamination, packing, toxicity
+from marketlens.llm import (
+    alignment,
+    decontamination,
+    packing,
+    passages,
+    similar,
+    toxicity,
+)
 from marketlens.llm.common import read
 
 WINDOW = 4096
@@ -23,16 +30,21 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into training sequences: where each piece of a document went.
+def packed(docs: DataFrame) -> DataFrame:
+    """Documents packed into training sequences: where each piece of a document went.
 
     ``ids_crc32`` is the checksum of the piece's token ids, for checks against the sequences.
     """
-    pieces = packing.tokenize(read(spark, root, "documents"), word_tokenizer(), WINDOW)
+    pieces = packing.tokenize(docs, word_tokenizer(), WINDOW)
     return packing.pack(pieces.select("doc_id", "start", "length",
                                       F.crc32("ids").alias("ids_crc32"), "doc_tokens"), WINDOW)
 
 
+def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """All documents of the corpus packed into training sequences."""
+    return packed(read(spark, root, "documents"))
+
+
 def held_out(doc_id: Column) -> Column:
     """A fixed third of all documents, never learned from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
@@ -65,3 +77,23 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
                         F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                         (F.size("hits") > 0).alias("contaminated"))
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the blocks of lines that an earlier document already has."""
+    return alignment.delete_shared_blocks(read(spark, root, "documents").select("doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of each document that repeat an earlier one, with what is left of its text.
+
+    One row per document that loses text; ``removed`` has the original offsets of each passage
+    and the document that keeps it.
+    """
+    cut = passages.remove_repeated_passages(read(spark, root, "documents").select("doc_id", "text"))
+    return cut.where(F.size("removed") > 0)
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-copies that every document belongs to, and its number of links."""
+    return similar.similar_documents(read(spark, root, "documents"))
