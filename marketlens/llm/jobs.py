@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import (
     alignment,
+    chat,
     decontamination,
+    neighbours,
     packing,
+    pages,
     passages,
+    personal,
     similar,
     toxicity,
 )
@@ -97,3 +101,37 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The class of near-copies that every document belongs to, and its number of links."""
     return similar.similar_documents(read(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, among all others."""
+    vectors = read(spark, root, "embeddings")
+    return neighbours.search(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """E-mail and network addresses, card and phone numbers in every document, with offsets."""
+    found = personal.find_personal_data(read(spark, root, "documents").select("doc_id", "text"))
+
+    def count(kind: str) -> Column:
+        number = personal.KINDS.index(kind)
+        return F.size(F.filter("strict", lambda s: s["kind"] == number)).cast("long")
+
+    def listed(spans: str) -> Column:
+        names = F.array(*map(F.lit, personal.KINDS))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", names[s["kind"]], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in personal.KINDS),
+                        F.sha2(listed("strict").cast("binary"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The visible text of every landed web page."""
+    return pages.extract_text(read(spark, root, "pages"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """What every formatted conversation says when its training text is read back."""
+    return chat.read_back(chat.format_conversations(turns))
