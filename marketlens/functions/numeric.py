@@ -19,11 +19,12 @@ def col(c: str | Column) -> Column:
 def rd(c: str | Column, d: int) -> Column:
     """Round half up at ``d`` places: floor(x * 10^d + 0.5) / 10^d, as a double.
 
-    Spark's ``round`` and DuckDB's disagree on binary ties, so every rounded
+    NaN gives null. Spark's ``round`` and DuckDB's disagree on binary ties, so every rounded
     output uses this one definition.
     """
     scale = float(10 ** d)
-    return (F.floor(col(c) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)).cast("double")
+    scaled = F.nanvl(col(c).cast("double") * F.lit(scale), F.lit(None).cast("double"))
+    return (F.floor(scaled + F.lit(0.5)) / F.lit(scale)).cast("double")
 
 
 def r2(c: str | Column) -> Column:

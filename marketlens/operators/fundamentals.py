@@ -181,7 +181,9 @@ STATEMENT_FALLBACKS = {
 
 
 def statement_fallbacks(long_statements: DataFrame) -> DataFrame:
-    """symbol, s_rev, s_fcf, s_ocf, s_equity in one pass over the long statements.
+    """Latest amounts; ``long_statements`` has its empty cells, which tell a label is there.
+
+    Returns symbol, s_rev, s_fcf, s_ocf, s_equity in one pass over the long statements.
 
     For each metric, the first label (in its order) that the symbol has wins,
     and its latest-period amount is taken; that amount is null when the

@@ -40,9 +40,10 @@ def with_mean(df: DataFrame, x: str | Column, n: int, out: str, key: str = "symb
               order: str = "date") -> DataFrame:
     """Add ``out``: mean of x over the current and n - 1 previous rows.
 
-    Null until n rows exist or when any of the n values is null.
+    Null until n rows exist or when any of the n values is null or NaN.
     """
     x = F.col(x) if isinstance(x, str) else x
+    x = F.when(~F.isnan(x), x)  # NaN would stay in every later running sum
     run = running(key, order)
     plain = by_symbol(key, order)
     s, c = f"_sum_{out}", f"_cnt_{out}"

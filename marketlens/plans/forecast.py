@@ -4,18 +4,18 @@ scoring and the forecast screener, for every symbol at once."""
 from __future__ import annotations
 
 import datetime as _dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.joins import broadcast_if_small
-from ..functions.timefn import as_date, as_timestamp
+from ..functions.timefn import as_timestamp
 from ..operators import features as ft
 from ..operators import forecast as fc
 from ..operators.indicators import complete_rows, indicator_table as _indicator_table
-from ..session import prepare, run_path
+from ..session import exists, prepare, run_path
 from ..sources.bars import bars_window
+from ..sources.sinks import write_documents
 from .prices import AS_OF, clean_bars
 
 BENCHMARK, VOLATILITY = "SPY", "^VIX"
@@ -176,10 +176,8 @@ def walk_forward_accuracy(spark: SparkSession, root: str, as_of=AS_OF) -> DataFr
 # ------------------------------------------------------------ model table ----
 
 def read_store(spark: SparkSession, store: str) -> DataFrame | None:
-    local = store[len("file:"):] if store.startswith("file:") else store
-    if "://" not in store and not os.path.isdir(local):
-        return None
-    return spark.read.schema(fc.STORE_SCHEMA).parquet(store)
+    """The model table, or None before the first models are stored."""
+    return spark.read.schema(fc.STORE_SCHEMA).parquet(store) if exists(spark, store) else None
 
 
 def train_models(spark: SparkSession, root: str, store: str, as_of=AS_OF, trained_at=None,
@@ -213,7 +211,7 @@ def model_store_versions(spark: SparkSession, root: str, as_of=AS_OF,
     """Newest stored version per (symbol, horizon, kind); trains into a fresh table if none."""
     if store is None:
         store = run_path(spark, "models")
-        train_models(spark, root, store, as_of, trained_at=as_date(as_of))
+        train_models(spark, root, store, as_of)
     return fc.newest_models(read_store(spark, store)).select(*MODEL_COLUMNS, "n_trees")
 
 
@@ -231,7 +229,7 @@ def score_forecasts(spark: SparkSession, root: str, as_of=AS_OF, store: str | No
     """Score each symbol's newest feature row with its newest stored models."""
     if store is None:
         store = run_path(spark, "models")
-        train_models(spark, root, store, as_of, trained_at=as_date(as_of))
+        train_models(spark, root, store, as_of)
     models = fc.newest_models(read_store(spark, store))
     return fc.score(Inputs(spark, root, as_of).latest(), models)
 
@@ -278,7 +276,7 @@ def forecast_symbols(spark: SparkSession, root: str, as_of=AS_OF, store: str | N
         F.when(F.col("error").isNull(), F.col(c)).alias(c)
         for c in ["current_price", "price", "prob", "trend", "accuracy"]], "error")
     out = out or run_path(spark, "forecasts")
-    result.write.mode("overwrite").json(out)
+    write_documents(result, out)
     return spark.read.schema(result.schema).json(out)
 
 
@@ -300,7 +298,8 @@ def forecast_screener(spark: SparkSession, root: str, as_of=AS_OF, n: int = 10,
         F.col("_h") == len(ft.HORIZONS)).select("symbol")
     cands = ok.join(both, "symbol", "left_semi").join(F.broadcast(board), "symbol")
     cands = cands.withColumn(
-        "ret", (F.col("price") - F.col("board_price")) / F.col("board_price") * F.lit(100.0))
+        "ret", F.try_divide(F.col("price") - F.col("board_price"), "board_price") * F.lit(100.0)
+    ).where("ret is not null")
     best = cands.groupBy("horizon").agg(
         F.max_by(F.struct("symbol", "ret", "prob"),
                  F.struct(F.col("ret"), -F.col("board_rank"))).alias("b"))

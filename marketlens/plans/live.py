@@ -16,6 +16,7 @@ from ..session import prepare, run_path
 from ..sources import profiles as prof
 from ..sources.ticks import clean_ticks
 from ..streaming import boards as live_boards
+from ..streaming import logs
 from ..streaming import news as live_news
 from ..streaming import ticks as live_ticks
 from ..tables import SCHEMAS, Tables
@@ -82,8 +83,7 @@ def stream_top_news(spark: SparkSession, root: str) -> DataFrame:
     """The scored top-news feed kept current by the reply stream."""
     prepare(spark)
     base = run_path(spark, "top_news")
-    stream = (spark.readStream.schema(SCHEMAS["news_payloads"])
-              .option("pathGlobFilter", "news_payloads*").parquet(root))
+    stream = logs.landed(spark, root, "news_payloads", SCHEMAS["news_payloads"])
     q = live_news.start_top_news(stream, Tables(spark, root).lexicon, os.path.join(base, "out"),
                                  os.path.join(base, "checkpoint"))
     q.awaitTermination()
@@ -94,8 +94,7 @@ def stream_flights(spark: SparkSession, root: str) -> DataFrame:
     """Aircraft positions of the newest usable snapshot seen by the stream."""
     prepare(spark)
     base = run_path(spark, "flights")
-    stream = (spark.readStream.schema(SCHEMAS["flight_payloads"])
-              .option("pathGlobFilter", "flight_payloads*").parquet(root))
+    stream = logs.landed(spark, root, "flight_payloads", SCHEMAS["flight_payloads"])
     q = live_boards.start_flights(stream, os.path.join(base, "out"),
                                   os.path.join(base, "checkpoint"))
     q.awaitTermination()

@@ -23,6 +23,10 @@ def _long_statements(spark, root):
     return _unpivot(Tables(spark, root).statements)
 
 
+def _reported_lines(spark, root):
+    return _unpivot(Tables(spark, root).statements, empty_cells=True)
+
+
 def _clean_intraday(spark, root):
     return src.clean_intraday_bars(Tables(spark, root).intraday_bars)
 
@@ -56,11 +60,11 @@ def fund_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fill_from_statements(spark: SparkSession, root: str) -> DataFrame:
-    return fnd.fill_from_statements(_bags(spark, root), _long_statements(spark, root))
+    return fnd.fill_from_statements(_bags(spark, root), _reported_lines(spark, root))
 
 
 def book_value_per_share(spark: SparkSession, root: str) -> DataFrame:
-    return fnd.book_value_per_share(_bags(spark, root), _long_statements(spark, root))
+    return fnd.book_value_per_share(_bags(spark, root), _reported_lines(spark, root))
 
 
 def enterprise_value(spark: SparkSession, root: str) -> DataFrame:
@@ -148,7 +152,7 @@ def fundamentals_snapshot(spark: SparkSession, root: str, as_of=AS_OF,
     once to the statement fallbacks; the candles join once on symbol.
     """
     bags = _bags(spark, root)
-    base = fnd.with_fallbacks(bags, _long_statements(spark, root))
+    base = fnd.with_fallbacks(bags, _reported_lines(spark, root))
     fields = base.select("symbol", *fnd.fundamentals_columns(precise),
                          *fnd.fund_metric_columns(precise))
     candles = q.recent_candles(clean_bars(spark, root), base.select("symbol"), as_of)

@@ -1,9 +1,12 @@
 -- uses: read_profiles, unpivot_statements
-WITH lab AS (
+WITH lines AS (  -- every line that a symbol reports, its empty cells included
+  SELECT * FROM (SELECT DISTINCT symbol, statement, line_item FROM statements)
+  LEFT JOIN unpivot_statements USING (symbol, statement, line_item)),
+lab AS (
   SELECT symbol, period_rank, amount,
     CASE line_item WHEN 'Total Stockholder Equity' THEN 0 WHEN 'Stockholders Equity' THEN 1
                    WHEN 'Total Equity Gross Minority Interest' THEN 2 END AS label_rank
-  FROM unpivot_statements WHERE statement = 'balance'),
+  FROM lines WHERE statement = 'balance'),
 first_label AS (
   SELECT symbol, min(label_rank) AS best FROM lab WHERE label_rank IS NOT NULL GROUP BY 1),
 equity AS (

@@ -1,5 +1,8 @@
 -- uses: read_profiles, unpivot_statements
-WITH lab AS (
+WITH lines AS (  -- every line that a symbol reports, its empty cells included
+  SELECT * FROM (SELECT DISTINCT symbol, statement, line_item FROM statements)
+  LEFT JOIN unpivot_statements USING (symbol, statement, line_item)),
+lab AS (
   SELECT symbol, statement, line_item, period_rank, amount,
     CASE WHEN statement = 'income' AND line_item = 'Total Revenue' THEN 'rev'
          WHEN statement = 'income' AND line_item = 'Revenue' THEN 'rev'
@@ -8,7 +11,7 @@ WITH lab AS (
          WHEN statement = 'cashflow' AND line_item = 'Operating Cash Flow' THEN 'ocf' END AS metric,
     CASE line_item WHEN 'Total Revenue' THEN 0 WHEN 'Revenue' THEN 1
                    WHEN 'Operating Revenue' THEN 2 ELSE 0 END AS label_rank
-  FROM unpivot_statements),
+  FROM lines),
 first_label AS (
   SELECT symbol, metric, min(label_rank) AS best FROM lab WHERE metric IS NOT NULL
   GROUP BY 1, 2),

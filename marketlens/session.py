@@ -74,6 +74,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), "marketlens", *parts)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in whatever file system it names (the default one without a name)."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+
+
 def run_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run of a job."""
     return work_path(spark, *parts, uuid.uuid4().hex)

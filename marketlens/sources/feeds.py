@@ -56,10 +56,15 @@ FLIGHT_SLOTS = {"callsign": 1, "origin": 2, "lon": 5, "lat": 6, "altitude_m": 7,
                 "speed_ms": 9, "heading": 10}
 
 
+def flight_snapshots(payloads: DataFrame) -> DataFrame:
+    """Usable snapshots with their states as ``items``, those without aircraft included."""
+    snaps = _items_of(payloads, "states")
+    return snaps.where(F.forall("items", lambda x: vtype(x).startswith("ARRAY")))
+
+
 def read_flight_states(payloads: DataFrame) -> DataFrame:
     """One row per aircraft state of each usable snapshot."""
-    snaps = _items_of(payloads, "states")
-    snaps = snaps.where(F.forall("items", lambda x: vtype(x).startswith("ARRAY")))
+    snaps = flight_snapshots(payloads)
     states = snaps.select("fetched_at", F.posexplode("items").alias("pos", "s"))
     s = F.col("s")
 

@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, exists
 
 
 def write_documents(df: DataFrame, path: str) -> None:
@@ -26,19 +26,9 @@ def write_documents(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("ignoreNullFields", "false").json(path))
 
 
-def _exists(path: str) -> bool:
-    if path.startswith("file:"):
-        return os.path.isdir(path[len("file:"):])
-    return "://" in path or os.path.isdir(path)
-
-
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    if not _exists(path):
-        return None
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:  # an empty or missing folder on a remote store
-        return None
+    """The table at ``path``, or None before its first write; read errors fail the job."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else None
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def unpivot_statements(statements: DataFrame) -> DataFrame:
+def unpivot_statements(statements: DataFrame, empty_cells: bool = False) -> DataFrame:
     """One row per (symbol, statement, line_item, period_end) of the latest fetch.
 
     period_rank counts every period from 1 (the latest), omitted cells
-    included; null and NaN amounts are omitted.
+    included; null and NaN amounts are omitted. With ``empty_cells`` they stay, as nulls, and a
+    line without periods gives one empty row, so that every line shows up.
     """
     winner = F.max_by(F.struct("period_ends", "amounts"), "fetched_at")
     latest = (statements.groupBy("symbol", "statement", "line_item").agg(winner.alias("w"))
@@ -18,14 +19,14 @@ def unpivot_statements(statements: DataFrame) -> DataFrame:
     cells = latest.select(
         "symbol", "statement", "line_item",
         F.least(F.size("period_ends"), F.size("amounts")).alias("n"),
-        F.posexplode(F.arrays_zip("period_ends", "amounts")).alias("i", "cell"))
-    return (cells.select("symbol", "statement", "line_item", "i", "n",
+        F.posexplode_outer(F.arrays_zip("period_ends", "amounts")).alias("i", "cell"))
+    rows = (cells.select("symbol", "statement", "line_item", "i", "n",
                          F.col("cell.period_ends").alias("period_end"),
                          (F.col("i") + 1).cast("int").alias("period_rank"),
-                         F.col("cell.amounts").alias("amount"))
-            .where((F.col("i") < F.col("n")) & F.col("period_end").isNotNull()
-                   & F.col("amount").isNotNull() & ~F.isnan("amount"))
+                         F.when((F.col("i") < F.col("n")) & ~F.isnan("cell.amounts"),
+                                F.col("cell.amounts")).alias("amount"))
             .drop("i", "n"))
+    return rows if empty_cells else rows.where("period_end is not null and amount is not null")
 
 
 def first_label_amount(long: DataFrame, statement: str, labels) -> DataFrame:

@@ -13,7 +13,7 @@ from ..functions.timefn import ts_lit
 from ..operators.boards import universe_members
 from ..operators.intraday import session_status
 from ..operators.flights import flight_positions
-from ..sources.feeds import read_flight_states
+from ..sources.feeds import flight_snapshots, read_flight_states
 from . import logs
 
 PRICE_BOARDS = ["indices", "commodities_fx"]
@@ -91,7 +91,7 @@ def start_flights(stream: DataFrame, out: str, checkpoint: str, available_now: b
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         states = read_flight_states(batch)
-        newest = states.agg(F.max("fetched_at").alias("t")).first()["t"]
+        newest = flight_snapshots(batch).agg(F.max("fetched_at").alias("t")).first()["t"]
         if newest is None:
             return
         current = logs.read_published(spark, os.path.join(out, "current"), SNAPSHOT_SCHEMA)

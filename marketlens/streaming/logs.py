@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import exists
+
 
 def _batch_dir(table: str, batch_id: int) -> str:
     return os.path.join(table, f"batch={batch_id:012d}")
@@ -30,16 +32,18 @@ def upsert(df: DataFrame, table: str, batch_id: int) -> None:
     append_batch(df, table, batch_id)
 
 
-def _exists(table: str) -> bool:
-    """Whether a local folder exists; remote folders are assumed to."""
-    if table.startswith("file:"):
-        return os.path.isdir(table[len("file:"):])
-    return "://" in table or os.path.isdir(table)
+def landed(spark: SparkSession, root: str, name: str, schema: T.StructType,
+           max_files: int | None = None) -> DataFrame:
+    """A landed table as a stream, whether it is stored as one file or as a folder of parts."""
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(os.path.join(root, f"{name}.parquet*"))
 
 
 def _read(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    if not _exists(table):
+    if not exists(spark, table):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(table)
 

@@ -9,15 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.timefn import ts_lit
 from ..operators.headlines import GENERAL_QUERY, scored_feed
 from ..tables import SCHEMAS
 from . import logs
 
-# Replies older than this (relative to the newest one) cannot change the feed:
-# company news looks back 7 days and every provider keeps only its latest reply.
-RETAIN_DAYS = 7
-
 TOP_NEWS_SCHEMA = T.StructType([
     T.StructField("rank", T.IntegerType()), T.StructField("provider", T.StringType()),
     T.StructField("title", T.StringType()), T.StructField("publisher", T.StringType()),
@@ -37,10 +32,8 @@ def start_top_news(stream: DataFrame, lexicon: DataFrame, out: str, checkpoint:
         newest = replies.agg(F.max("fetched_at").alias("t")).first()["t"]
         if newest is None:
             return
-        kept = replies.where(
-            F.col("fetched_at") >= ts_lit(newest - _dt.timedelta(days=RETAIN_DAYS))).distinct()
         as_of = newest + _dt.timedelta(microseconds=1)
-        feed = scored_feed(kept.where(F.col("query") == GENERAL_QUERY), lexicon, as_of)
+        feed = scored_feed(replies.where(F.col("query") == GENERAL_QUERY).distinct(), lexicon, as_of)
         logs.publish(feed.drop("query"), os.path.join(out, "feed"), batch_id)
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

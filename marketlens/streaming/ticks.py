@@ -37,10 +37,7 @@ MINUTE_BAR_KEYS = ["symbol", "bar_start"]
 def read_tick_stream(spark: SparkSession, folder: str, name: str = "ticks",
                      max_files: int | None = None) -> DataFrame:
     """Landed tick files of ``folder`` as a stream with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS["ticks"]).option("pathGlobFilter", f"{name}*")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return logs.landed(spark, folder, name, SCHEMAS["ticks"], max_files)
 
 
 def delay_seconds() -> F.Column:
