@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and latest-row selection."""
+"""Latest-row selection."""
 
 from __future__ import annotations
 
@@ -6,16 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows`` rows.
-
-    The check reads at most max_rows + 1 rows. A larger side is returned
-    unhinted, so the join falls back to a shuffle (sort-merge) join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def latest_per_key(df: DataFrame, keys, ts: str = "fetched_at", as_of=None) -> DataFrame:
     """The row with the greatest ``ts`` (at or before ``as_of``) per key.
 

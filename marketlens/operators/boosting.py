@@ -4,10 +4,9 @@ Friedman's gradient boosting ("Greedy Function Approximation", 2001) with
 row subsampling ("Stochastic Gradient Boosting", 2002): squared loss for
 returns, log loss with Newton leaf values for up/down labels. Trees are
 grown level by level to a fixed depth with splits chosen by Friedman's MSE
-improvement. Each feature is binned once per fit at the midpoints between
-its distinct values (at most 128 bins; beyond that, between quantiles), so a
-level's split search is one weighted histogram over its rows, and the split
-is exact whenever a feature has no more than 128 distinct values.
+improvement. Each feature is binned once per fit at midpoints between
+neighbouring distinct values, taken at 127 evenly spaced ranks of them, so a
+level's split search is one weighted histogram over its rows.
 
 A fitted model is stored as flat arrays: tree t's node i sits at
 t * nodes_per_tree + i; node 0 is the root, children of node i are
@@ -32,16 +31,15 @@ class TreeArrays:
         self.value = np.zeros(size, dtype=np.float64)
 
 
-MAX_BINS = 128
+CUTS = 127
 
 
-def _bin_edges(x: np.ndarray, max_bins: int = MAX_BINS) -> np.ndarray:
-    """Candidate thresholds of one feature: midpoints between neighbouring distinct
-    values, or between neighbouring quantiles when there are more than ``max_bins``."""
+def _bin_edges(x: np.ndarray, cuts: int = CUTS) -> np.ndarray:
+    """Candidate thresholds of one feature: midpoints between neighbouring distinct values,
+    at ``cuts`` evenly spaced ranks."""
     u = np.unique(x[~np.isnan(x)])
-    if len(u) > max_bins:
-        u = np.unique(np.quantile(u, np.linspace(0, 1, max_bins)))
-    return 0.5 * (u[1:] + u[:-1])
+    at = np.unique(np.arange(cuts) * max(len(u) - 1, 0) // cuts)[:max(len(u) - 1, 0)]
+    return 0.5 * (u[at + 1] + u[at]) if len(u) > 1 else u[:0]
 
 
 class Binned:
@@ -196,3 +194,23 @@ def predict(model, X):
     """Predicted value (squared loss) or up probability (log loss)."""
     raw = raw_predict(model, X)
     return _sigmoid(raw) if model["loss"] == "log" else raw
+
+
+def predict_each(X, base, rate, feature, threshold, value, nodes: int):
+    """Sum of base score and leaf values of row i of ``X`` under model i, all models at once.
+
+    ``feature``, ``threshold`` and ``value`` hold one model per row, their trees one after
+    another with ``nodes`` nodes each.
+    """
+    shape = (len(X), -1, nodes)
+    feature, threshold, value = (a.reshape(shape) for a in (feature, threshold, value))
+    at = np.zeros((*feature.shape[:2], 1), dtype=np.int64)
+    while True:
+        f = np.take_along_axis(feature, at, axis=2)
+        inner = f >= 0
+        if not inner.any():
+            break
+        x = np.take_along_axis(X[:, None, :], np.maximum(f, 0), axis=2)
+        right = ~(x <= np.take_along_axis(threshold, at, axis=2))
+        at = np.where(inner, 2 * at + 1 + right, at)
+    return base + rate * np.take_along_axis(value, at, axis=2).sum(axis=(1, 2))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import safe_div
-from .indicators import INDICATOR_COLUMNS, complete_rows, indicator_table
+from .indicators import INDICATOR_COLUMNS, indicator_table
 from .windows import full, lag, lead, with_mean
 
 EPS = 1e-9
@@ -89,12 +89,11 @@ def forward_labels(complete: DataFrame) -> DataFrame:
 
 def training_rows(labelled: DataFrame, features) -> DataFrame:
     """One row per (symbol, horizon, date) with a label; 1Y only above 200 labelled rows."""
-    out = None
-    for horizon, spec in HORIZONS.items():
-        part = labelled.where(F.col(spec["ret"]).isNotNull()).select(
-            "symbol", F.lit(horizon).alias("horizon"), "date", *features,
-            F.col(spec["ret"]).alias("target_return"), F.col(spec["up"]).alias("target_up"))
-        out = part if out is None else out.unionByName(part)
+    targets = F.array(*[
+        F.struct(F.lit(horizon).alias("horizon"), F.col(spec["ret"]).alias("target_return"),
+                 F.col(spec["up"]).alias("target_up")) for horizon, spec in HORIZONS.items()])
+    out = labelled.select("symbol", "date", *features, F.inline(
+        F.filter(targets, lambda t: t["target_return"].isNotNull())))
     w_all = Window.partitionBy("symbol", "horizon")
     w = w_all.orderBy("date")
     out = out.withColumn("_n", F.count(F.lit(1)).over(w_all))
@@ -128,10 +127,6 @@ def walk_forward_splits(training: DataFrame, embargo: int = 0) -> DataFrame:
     return many.unionByName(one)
 
 
-def complete_feature_rows(with_ctx: DataFrame, features) -> DataFrame:
-    return complete_rows(with_ctx, features)
-
-
 __all__ = ["benchmark_features", "volatility_zscore", "market_context", "with_context",
            "feature_list", "forward_labels", "training_rows", "walk_forward_splits",
-           "complete_feature_rows", "indicator_table", "INDICATOR_COLUMNS", "OWN_FEATURES"]
+           "indicator_table", "INDICATOR_COLUMNS", "OWN_FEATURES"]

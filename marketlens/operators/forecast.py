@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -181,32 +181,32 @@ def stale_symbols(eligible: DataFrame, store: DataFrame | None, now) -> DataFram
 
 # ---------------------------------------------------------------- scoring ----
 
-SCORE_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()), T.StructField("horizon", T.StringType()),
-    T.StructField("pred_return", T.DoubleType()), T.StructField("p_up", T.DoubleType()),
-])
+MODELS_AT_ONCE = 256  # models whose trees are laid side by side in memory
 
 
-def _model_from(row, prefix):
-    return {"base": row[f"{prefix}base"], "learning_rate": row[f"{prefix}learning_rate"],
-            "nodes": int(row[f"{prefix}nodes_per_tree"]), "n_trees": int(row[f"{prefix}n_trees"]),
-            "feature": np.asarray(row[f"{prefix}node_feature"], dtype=np.int64),
-            "threshold": np.asarray(row[f"{prefix}node_threshold"], dtype=np.float64),
-            "value": np.asarray(row[f"{prefix}node_value"], dtype=np.float64),
-            "loss": "squared" if prefix == "r_" else "log"}
+@F.pandas_udf(T.DoubleType())
+def raw_score(x: pd.Series, base: pd.Series, rate: pd.Series, nodes: pd.Series,
+              feature: pd.Series, threshold: pd.Series, value: pd.Series) -> pd.Series:
+    """Each row's feature vector under the row's own model, before any link function."""
+    out = base.to_numpy(dtype=np.float64).copy()
+    shapes = pd.DataFrame({"nodes": nodes, "size": feature.str.len(), "x": x.str.len()})
+    for (per_tree, size, _), rows in shapes.groupby(["nodes", "size", "x"]).indices.items():
+        for start in range(0, len(rows) if size else 0, MODELS_AT_ONCE):
+            at = rows[start:start + MODELS_AT_ONCE]
+            out[at] = boosting.predict_each(
+                np.stack(x.iloc[at]).astype(np.float64), out[at], rate.to_numpy()[at],
+                np.stack(feature.iloc[at]), np.stack(threshold.iloc[at]),
+                np.stack(value.iloc[at]), int(per_tree))
+    return pd.Series(out)
 
 
-def _score_batches(batches):
-    for pdf in batches:
-        out = []
-        for _, row in pdf.iterrows():
-            feats = row["r_features"]
-            values = dict(row["feature_values"])
-            x = np.array([[values.get(f, np.nan) for f in feats]], dtype=np.float64)
-            ret = float(boosting.predict(_model_from(row, "r_"), x)[0])
-            p = float(boosting.predict(_model_from(row, "d_"), x)[0])
-            out.append((row["symbol"], row["horizon"], ret, p))
-        yield pd.DataFrame(out, columns=["symbol", "horizon", "pred_return", "p_up"])
+def _raw(kind: str) -> Column:
+    """The raw score of the joined row under its model of ``kind``."""
+    m = F.col(kind)
+    x = F.transform(m["features"], lambda f: F.coalesce(F.col("feature_values")[f],
+                                                        F.lit(float("nan"))))
+    return raw_score(x, *(m[c] for c in ("base", "learning_rate", "nodes_per_tree",
+                                         "node_feature", "node_threshold", "node_value")))
 
 
 def score(latest: DataFrame, models: DataFrame) -> DataFrame:
@@ -215,18 +215,16 @@ def score(latest: DataFrame, models: DataFrame) -> DataFrame:
     ``latest`` has symbol, feature_date, current_price and a feature_values
     map; ``models`` is the newest model per key.
     """
-    model_cols = ["n_trees", "features", "base", "learning_rate", "nodes_per_tree",
-                  "node_feature", "node_threshold", "node_value"]
-    ret = models.where(F.col("kind") == "return").select(
-        "symbol", "horizon", "accuracy", "trained_at", *[F.col(c).alias(f"r_{c}") for c in model_cols])
-    dire = models.where(F.col("kind") == "direction").select(
-        "symbol", "horizon", *[F.col(c).alias(f"d_{c}") for c in model_cols])
-    both = ret.join(dire, ["symbol", "horizon"]).join(latest, "symbol")
-    scored = both.select("symbol", "horizon", "feature_values", *[
-        c for c in both.columns if c.startswith(("r_", "d_"))]).mapInPandas(
-        _score_batches, SCORE_SCHEMA)
-    out = both.select("symbol", "horizon", "feature_date", "current_price", "accuracy",
-                      "trained_at").join(scored, ["symbol", "horizon"])
+    model = F.struct("features", "base", "learning_rate", "nodes_per_tree", "node_feature",
+                     "node_threshold", "node_value", "accuracy", "trained_at")
+    both = models.groupBy("symbol", "horizon").agg(*[
+        F.max_by(model, F.when(F.col("kind") == kind, F.col("version"))).alias(kind)
+        for kind in ("return", "direction")]).where("`return` is not null and direction is not null")
+    out = both.join(latest, "symbol").select(
+        "symbol", "horizon", "feature_date", "current_price",
+        F.col("return.accuracy").alias("accuracy"), F.col("return.trained_at").alias("trained_at"),
+        _raw("return").alias("pred_return"),
+        (1 / (1 + F.exp(-_raw("direction")))).alias("p_up"))
     return out.select(
         "symbol", "horizon", "feature_date", r2("current_price").alias("current_price"),
         r2(F.col("current_price") * (F.lit(1.0) + F.col("pred_return"))).alias("price"),

@@ -9,7 +9,7 @@ recursion, which runs as one grouped pandas pass per symbol.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -168,11 +168,16 @@ def indicator_columns(df: DataFrame) -> DataFrame:
     return add_calendar(df)
 
 
-def complete_rows(df: DataFrame, cols) -> DataFrame:
+def is_complete(cols) -> Column:
+    """Whether a row has a value in every one of ``cols``."""
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
+    return cond
+
+
+def complete_rows(df: DataFrame, cols) -> DataFrame:
+    return df.where(is_complete(cols))
 
 
 def indicator_table(bars: DataFrame) -> DataFrame:

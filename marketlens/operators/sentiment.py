@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small
 from ..functions.numeric import r2
 from ..functions.text import WORD_PATTERN
 
@@ -33,8 +32,7 @@ def score_sentiment(items: DataFrame, lexicon: DataFrame, keys, title: str = "ti
     """
     tokens = items.select(*keys, F.posexplode(
         F.regexp_extract_all(F.lower(F.col(title)), F.lit(WORD_PATTERN), 0)).alias("i", "tok"))
-    lex = broadcast_if_small(lexicon.select(
-        F.col("word").alias("tok"), "polarity", "intensity", "is_negation"))
+    lex = lexicon.select(F.col("word").alias("tok"), "polarity", "intensity", "is_negation")
     known = tokens.join(lex, "tok")
     w = Window.partitionBy(*keys).orderBy("i")
     prev_i, prev2_i = F.lag("i", 1).over(w), F.lag("i", 2).over(w)

@@ -8,11 +8,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small
 from ..functions.timefn import as_timestamp
 from ..operators import features as ft
 from ..operators import forecast as fc
-from ..operators.indicators import complete_rows, indicator_table as _indicator_table
+from ..operators.indicators import complete_rows, is_complete
+from ..operators.indicators import indicator_table as _indicator_table
 from ..session import exists, prepare, run_path
 from ..sources.bars import bars_window
 from ..sources.sinks import write_documents
@@ -87,17 +87,14 @@ class Inputs:
         if symbols is not None:
             recent = recent.join(symbols.select("symbol"), "symbol", "left_semi")
         rows = self.with_context(recent)
-        price = rows.groupBy("symbol").agg(
+        shown = [c for c in LATEST_COLUMNS[4:] if c not in feats and c in rows.columns]
+        df = rows.groupBy("symbol").agg(
             F.max_by(F.struct(F.col("date").alias("price_date"),
-                              F.col("close").alias("current_price")), "date").alias("p"))
-        complete = complete_rows(rows, feats)
-        picked = complete.groupBy("symbol").agg(
-            F.max_by(F.struct(F.col("date").alias("feature_date"),
-                              *[F.col(c) for c in set(feats) | set(LATEST_COLUMNS[4:])
-                                if c in rows.columns]), "date").alias("f"))
+                              F.col("close").alias("current_price")), "date").alias("p"),
+            F.max_by(F.struct(F.col("date").alias("feature_date"), *feats, *shown),
+                     F.when(is_complete(feats), F.col("date"))).alias("f")).where("f is not null")
         values = F.map_from_arrays(F.array(*[F.lit(c) for c in feats]),
                                    F.array(*[F.col(f"f.{c}").cast("double") for c in feats]))
-        df = picked.join(price, "symbol")
         return df.select("symbol", "p.price_date", "p.current_price", "f.feature_date",
                          *[F.col(f"f.{c}").alias(c) if c in rows.columns else
                            F.lit(None).cast("double").alias(c) for c in LATEST_COLUMNS[4:]],
@@ -247,8 +244,7 @@ def forecast_symbols(spark: SparkSession, root: str, as_of=AS_OF, store: str | N
     inp = Inputs(spark, root, as_of)
     universe = inp.clean.select("symbol").distinct()
     if symbols is not None:
-        universe = universe.join(broadcast_if_small(symbols.select("symbol").distinct()),
-                                 "symbol", "left_semi")
+        universe = universe.join(symbols.select("symbol"), "symbol", "left_semi")
     stale = fc.stale_symbols(inp.eligible(), read_store(spark, store), now).where("stale")
     stale = stale.join(universe, "symbol", "left_semi").select("symbol")
     if stale.limit(1).count() > 0:

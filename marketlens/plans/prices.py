@@ -15,14 +15,16 @@ from ..tables import Tables
 AS_OF = "2027-01-08"
 
 
-def clean_bars(spark: SparkSession, root: str, as_of=None, years: int | None = None
-               ) -> DataFrame:
+def clean_bars(spark: SparkSession, root: str, as_of=None, years: int | None = None,
+               members: DataFrame | None = None) -> DataFrame:
     """Clean daily bars; with ``as_of`` (and ``years``) the raw scan is bounded first.
 
     The bounds only drop raw rows that cannot fall in the window, so the clean
-    bars inside it are exactly those of the whole table.
+    bars inside it are exactly those of the whole table. ``members`` keeps only the
+    symbols that it lists.
     """
-    return src.clean_daily_bars(src.raw_window(Tables(spark, root).bars, as_of, years))
+    raw = src.raw_window(Tables(spark, root).bars, as_of, years)
+    return src.clean_daily_bars(raw if members is None else src.of_symbols(raw, members))
 
 
 def ingest_daily_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -50,21 +52,24 @@ def price_change(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 def select_universe(spark: SparkSession, root: str, universe: str = "active") -> DataFrame:
     t = Tables(spark, root)
-    return boards.select_universe(clean_bars(spark, root), t.universes, universe)
+    members = boards.universe_members(t.universes, universe)
+    return boards.select_universe(clean_bars(spark, root, members=members), t.universes, universe)
 
 
 def most_active_from_bars(spark: SparkSession, root: str, universe: str = "active",
                           as_of=AS_OF, k: int = 50) -> DataFrame:
     t = Tables(spark, root)
     members = boards.universe_members(t.universes, universe)
-    return boards.most_active_from_bars(latest_two_bars(spark, root, as_of), members, k)
+    return boards.most_active_from_bars(
+        _ltb(clean_bars(spark, root, as_of, members=members), as_of), members, k)
 
 
 def penny_screen(spark: SparkSession, root: str, as_of=AS_OF, max_price: float = 15.0,
                  k: int = 40) -> DataFrame:
     t = Tables(spark, root)
     members = boards.universe_members(t.universes, "penny")
-    return boards.penny_screen(latest_two_bars(spark, root, as_of), members, max_price, k)
+    return boards.penny_screen(
+        _ltb(clean_bars(spark, root, as_of, members=members), as_of), members, max_price, k)
 
 
 def active_technical_snapshot(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:

@@ -182,7 +182,8 @@ def market_overview_board(spark: SparkSession, root: str, n: int = 50) -> DataFr
     """Index board from two sessions of one-minute bars, with a 50-point sparkline."""
     t = Tables(spark, root)
     members = boards.universe_members(t.universes, "indices")
-    one_minute = _clean_intraday(spark, root).where(F.col("freq") == "1m")
+    one_minute = src.clean_intraday_bars(
+        src.of_symbols(t.intraday_bars.where(F.col("freq") == "1m"), members))
     firstlast = one_minute.groupBy("symbol").agg(
         F.max_by("close", "ts").alias("last"), F.min_by("close", "ts").alias("first"))
     spark_rows = q.sparklines(one_minute, n)
@@ -205,8 +206,8 @@ def commodity_fx_board(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame
     """Commodities and currency pairs: last daily close against the fast previous close."""
     t = Tables(spark, root)
     members = boards.universe_members(t.universes, "commodities_fx")
-    last = src.bars_window(clean_bars(spark, root, as_of), as_of).groupBy("symbol").agg(
-        F.max_by("close", "date").alias("last"))
+    last = src.bars_window(clean_bars(spark, root, as_of, members=members), as_of).groupBy(
+        "symbol").agg(F.max_by("close", "date").alias("last"))
     fast = _bags(spark, root).select(
         "symbol", prof.first_num(["previousClose", "previous_close"], "fast").alias("fprev"))
     df = members.join(last, "symbol").join(fast, "symbol", "left")

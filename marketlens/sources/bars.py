@@ -25,6 +25,12 @@ def normalize_symbol(c="symbol"):
     return F.upper(F.trim(F.col(c) if isinstance(c, str) else c))
 
 
+def of_symbols(raw: DataFrame, members: DataFrame) -> DataFrame:
+    """Raw bars of the symbols in ``members``, kept before any cleaning shuffles them."""
+    wanted = members.select(F.col("symbol").alias("_wanted"))
+    return raw.join(wanted, normalize_symbol(raw["symbol"]) == F.col("_wanted"), "left_semi")
+
+
 def usable_close(df: DataFrame) -> DataFrame:
     return df.where(F.col("close").isNotNull() & ~F.isnan("close"))
 

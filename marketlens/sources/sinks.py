@@ -6,9 +6,9 @@ rest of the job is unaffected.
 
 Maintained tables (clean bars, current profiles, long statements) are merged
 by recomputing the winner per key over the existing table plus the new
-rows. The merged result is checkpointed (materialised in the shared
-checkpoint folder) before it replaces the table, so the job never reads a
-path it is overwriting, and a rerun after a stop yields the same table.
+rows. Every merge writes a new version beside the older ones and then a small
+marker that makes it current, so a run that stops early leaves the table as it
+was. Older versions stay until the table's owner clears them.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..session import checkpoint_root, exists
+from ..streaming.logs import publish, published_batch, read_published
 
 
 def write_documents(df: DataFrame, path: str) -> None:
@@ -26,17 +27,18 @@ def write_documents(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("ignoreNullFields", "false").json(path))
 
 
-def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    """The table at ``path``, or None before its first write; read errors fail the job."""
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else None
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The maintained table at ``path``, or None before its first complete write.
+
+    Read errors fail the job.
+    """
+    return None if published_batch(spark, path) is None else read_published(spark, path, schema)
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder, then overwrite ``path`` with it."""
-    checkpoint_root(df.sparkSession)
-    frozen = df.checkpoint(eager=True)
-    frozen.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` as the next version of the maintained table ``path`` and make it current."""
+    publish(df, path, (published_batch(df.sparkSession, path) or 0) + 1)
+    return read_published(df.sparkSession, path, df.schema)
 
 
 def append_quarantine(df: DataFrame, path: str, run_id: str) -> None:
