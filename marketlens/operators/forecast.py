@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -179,6 +179,29 @@ def stale_symbols(eligible: DataFrame, store: DataFrame | None, now) -> DataFram
                          .alias("stale"))
 
 
+def accuracy_history(runs: DataFrame) -> DataFrame:
+    """Accuracy of every logged version and its change since the last version that has one."""
+    accuracy = F.when(~F.isnan("accuracy"), F.col("accuracy"))
+    found = runs.groupBy("symbol", "horizon", "version").agg(
+        F.max(F.struct("trained_at", accuracy.alias("accuracy"))).alias("r")).select(
+        "symbol", "horizon", "version", "r.*")
+    earlier = (Window.partitionBy("symbol", "horizon").orderBy("version")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return found.withColumn("change", F.col("accuracy")
+                            - F.last("accuracy", ignorenulls=True).over(earlier))
+
+
+def reusable_runs(runs: DataFrame, now) -> DataFrame:
+    """Newest version per horizon of each symbol's last training, where under 24 hours old."""
+    from ..functions.timefn import ts_lit
+    last = runs.groupBy("symbol", "trained_at", "horizon").agg(
+        F.max(F.struct("version", "accuracy")).alias("r"))
+    newest = F.max("trained_at").over(Window.partitionBy("symbol"))
+    young = F.col("trained_at") > ts_lit(now) - F.expr(f"interval {MODEL_LIFETIME_HOURS} hours")
+    return (last.withColumn("_newest", newest).where((F.col("trained_at") == F.col("_newest")) & young)
+            .select("symbol", "horizon", "r.version", "trained_at", "r.accuracy"))
+
+
 # ---------------------------------------------------------------- scoring ----
 
 MODELS_AT_ONCE = 256  # models whose trees are laid side by side in memory
@@ -209,11 +232,11 @@ def _raw(kind: str) -> Column:
                                          "node_feature", "node_threshold", "node_value")))
 
 
-def score(latest: DataFrame, models: DataFrame) -> DataFrame:
+def score(latest: DataFrame, models: DataFrame, *keep: str) -> DataFrame:
     """Forecast per (symbol, horizon) with both model kinds stored and a feature row.
 
     ``latest`` has symbol, feature_date, current_price and a feature_values
-    map; ``models`` is the newest model per key.
+    map; ``models`` is the newest model per key. Columns of ``latest`` named in ``keep`` follow.
     """
     model = F.struct("features", "base", "learning_rate", "nodes_per_tree", "node_feature",
                      "node_threshold", "node_value", "accuracy", "trained_at")
@@ -221,7 +244,7 @@ def score(latest: DataFrame, models: DataFrame) -> DataFrame:
         F.max_by(model, F.when(F.col("kind") == kind, F.col("version"))).alias(kind)
         for kind in ("return", "direction")]).where("`return` is not null and direction is not null")
     out = both.join(latest, "symbol").select(
-        "symbol", "horizon", "feature_date", "current_price",
+        "symbol", "horizon", "feature_date", "current_price", *keep,
         F.col("return.accuracy").alias("accuracy"), F.col("return.trained_at").alias("trained_at"),
         _raw("return").alias("pred_return"),
         (1 / (1 + F.exp(-_raw("direction")))).alias("p_up"))
@@ -230,7 +253,7 @@ def score(latest: DataFrame, models: DataFrame) -> DataFrame:
         r2(F.col("current_price") * (F.lit(1.0) + F.col("pred_return"))).alias("price"),
         r2(F.col("p_up") * F.lit(100.0)).alias("prob"),
         F.when(F.col("p_up") > 0.5, "UP").otherwise("DOWN").alias("trend"),
-        r2(F.col("accuracy") * F.lit(100.0)).alias("accuracy"), "trained_at")
+        r2(F.col("accuracy") * F.lit(100.0)).alias("accuracy"), "trained_at", *keep)
 
 
 __all__ = ["fit_models", "next_versions", "newest_models", "stale_symbols", "score",

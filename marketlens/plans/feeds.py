@@ -12,6 +12,7 @@ from ..functions.jsonfn import parse_array
 from ..functions.timefn import as_timestamp, ts_lit
 from ..operators import flights as fl, headlines as hl, mentions as mn, sentiment as st
 from ..operators.boards import rank_top
+from ..operators.headline_moves import headline_moves
 from ..sources import feeds, news, social
 from ..tables import Tables
 from . import prices
@@ -63,6 +64,13 @@ def overall_news_sentiment(spark: SparkSession, root: str, as_of=FEED_AS_OF) ->
     return st.overall_sentiment(news_feed(spark, root, as_of), "query")
 
 
+def headline_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's daily headline mood beside its next price move, over all landed news."""
+    t = Tables(spark, root)
+    return headline_moves(news.all_items(t.news_payloads), t.lexicon,
+                          prices.clean_bars(spark, root))
+
+
 # ------------------------------------------------------------- social ----
 
 def read_social_summary(spark: SparkSession, root: str) -> DataFrame:

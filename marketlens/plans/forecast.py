@@ -8,14 +8,17 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timefn import as_timestamp
+from ..functions.numeric import r2
+from ..functions.timefn import as_timestamp, ts_lit
 from ..operators import features as ft
 from ..operators import forecast as fc
 from ..operators.indicators import complete_rows, is_complete
 from ..operators.indicators import indicator_table as _indicator_table
-from ..session import exists, prepare, run_path
+from ..operators.windows import lead
+from ..session import checkpoint_root, exists, prepare, run_path
 from ..sources.bars import bars_window
 from ..sources.sinks import write_documents
+from ..tables import Tables
 from .prices import AS_OF, clean_bars
 
 BENCHMARK, VOLATILITY = "SPY", "^VIX"
@@ -101,6 +104,12 @@ class Inputs:
                          values.alias("feature_values"))
 
 
+def _settled(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder for several readers."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def benchmark_features(spark: SparkSession, root: str, as_of=AS_OF,
                        benchmark: str = BENCHMARK) -> DataFrame:
     return Inputs(spark, root, as_of, benchmark=benchmark).bench_feats()
@@ -250,7 +259,7 @@ def forecast_symbols(spark: SparkSession, root: str, as_of=AS_OF, store: str | N
     if stale.limit(1).count() > 0:
         train_models(spark, root, store, as_of, trained_at=now, symbols=stale)
     stored = read_store(spark, store)
-    latest = inp.latest(universe)
+    latest = _settled(inp.latest(universe))
     scored = fc.score(latest, fc.newest_models(stored)) if stored is not None else None
     grid = universe.select("symbol", F.explode(F.array(*[F.lit(h) for h in ft.HORIZONS]))
                            .alias("horizon"))
@@ -303,6 +312,80 @@ def forecast_screener(spark: SparkSession, root: str, as_of=AS_OF, n: int = 10,
                        F.col("b.prob").alias("prob"))
 
 
+# -------------------------------------------------------------- model log ----
+
+def model_accuracy_history(spark: SparkSession, root: str) -> DataFrame:
+    """Walk-forward accuracy of all logged model versions, with the change between versions."""
+    return fc.accuracy_history(Tables(spark, root).model_runs)
+
+
+def refresh_models(spark: SparkSession, root: str, as_of=AS_OF, now="2027-01-09T00:00:00",
+                   log: str | None = None, store: str | None = None) -> DataFrame:
+    """The scheduled refresh: reuse models trained within 24 hours, retrain the others.
+
+    New versions are appended to ``log``, which continues the landed ``model_runs``, and their
+    models to ``store``. A second run at the same time with the same log trains nothing.
+    """
+    log, store = log or run_path(spark, "model_log"), store or run_path(spark, "models")
+    now = as_timestamp(now)
+    runs = Tables(spark, root).model_runs
+    if exists(spark, log):
+        runs = runs.unionByName(spark.read.schema(runs.schema).parquet(log))
+    reused = fc.reusable_runs(runs, now)
+    inputs = Inputs(spark, root, as_of)
+    due = inputs.eligible().select("symbol").join(reused, "symbol", "left_anti")
+    rows, feats = inputs.training(due)
+    logged = runs.select("symbol", "horizon", "version", F.explode(F.array(
+        F.lit("return"), F.lit("direction"))).alias("kind"))
+    batch = run_path(spark, "model_batches")
+    fc.next_versions(fc.fit_models(rows, feats), logged, now).write.parquet(batch)
+    fitted = spark.read.schema(fc.STORE_SCHEMA).parquet(batch)
+    trained = fitted.where("kind = 'return'").select(
+        "symbol", "horizon", F.col("version").cast("bigint"), "trained_at", "accuracy")
+    # Written before the log grows, so that new versions do not count as reused ones.
+    result = run_path(spark, "model_refresh")
+    (reused.withColumn("action", F.lit("reused"))
+     .unionByName(trained.withColumn("action", F.lit("trained")))
+     .select("symbol", "horizon", "action", "version", "trained_at", "accuracy")
+     .write.parquet(result))
+    fitted.write.mode("append").parquet(store)
+    trained.write.mode("append").parquet(log)
+    return spark.read.parquet(result)
+
+
+BACKTEST_DATES = ("2025-12-31", "2026-03-31", "2026-06-30", "2026-09-30")
+
+
+def forecast_backtest(spark: SparkSession, root: str, dates=BACKTEST_DATES) -> DataFrame:
+    """Forecasts as they would have been made on past dates, beside the price that followed.
+
+    Only models whose outcome is known by now are fitted.
+    """
+    ahead = F.array(*[
+        F.struct(F.lit(h).alias("horizon"), lead("close", spec["rows"]).alias("later"))
+        for h, spec in ft.HORIZONS.items()])
+    outcomes = clean_bars(spark, root).select(
+        "symbol", F.col("date").alias("price_date"), F.col("close").alias("then"),
+        ahead.alias("ahead")).select("symbol", "price_date", "then", F.inline("ahead")).where(
+        "later is not null")
+    out = None
+    for as_of in dates:
+        inputs = Inputs(spark, root, as_of)
+        latest = _settled(inputs.latest())
+        known = latest.select("symbol", "price_date").join(outcomes, ["symbol", "price_date"])
+        rows, feats = inputs.training(latest)
+        models = fc.fit_models(rows.join(known, ["symbol", "horizon"], "left_semi"), feats,
+                               ("return", "direction"))
+        stored = models.withColumns({"version": F.lit(1), "trained_at": ts_lit(as_of)})
+        part = fc.score(latest, stored, "price_date").join(
+            outcomes, ["symbol", "horizon", "price_date"]).select(
+            F.lit(as_of).cast("date").alias("as_of"), "symbol", "horizon", "price_date",
+            "current_price", "price", "prob", "trend", r2("later").alias("actual_price"),
+            ((F.col("trend") == "UP") == (F.col("later") > F.col("then"))).alias("hit"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def fit_pooled_models(spark: SparkSession, root: str, horizon: str = "30D", as_of=AS_OF,
                       max_iter: int = 200, max_depth: int = 3, step_size: float = 0.05,
                       subsampling_rate: float = 0.8, seed: int = 42):

@@ -45,18 +45,24 @@ def stream_ingest_ticks(spark: SparkSession, root: str) -> DataFrame:
     return live_ticks.read_ingested_ticks(spark, os.path.join(base, "out"))
 
 
-def stream_minute_bars(spark: SparkSession, root: str, max_delay_s: float = 600) -> DataFrame:
-    """One-minute bars kept by the trade stream, late trades left out."""
+def stream_minute_bars(spark: SparkSession, root: str, max_delay_s: float = 600,
+                       freq: str = "1m") -> DataFrame:
+    """Bars of length ``freq`` kept by the trade stream, late trades left out."""
     prepare(spark)
     base = run_path(spark, "minute_bars")
     out = os.path.join(base, "out")
     qs = live_ticks.start_minute_bars(live_ticks.read_tick_stream(spark, root), out,
-                                      os.path.join(base, "checkpoint"), max_delay_s)
+                                      os.path.join(base, "checkpoint"), max_delay_s, freq=freq)
     for q in qs:
         q.awaitTermination()
     return live_ticks.read_minute_bars(spark, out)
 
 
+def stream_minute_bars_5m(spark: SparkSession, root: str, max_delay_s: float = 600) -> DataFrame:
+    """Five-minute bars kept by the trade stream, under the same lateness rule."""
+    return stream_minute_bars(spark, root, max_delay_s, "5m")
+
+
 def stream_price_board(spark: SparkSession, root: str, max_delay_s: float = 600) -> DataFrame:
     """Index and commodity-FX boards rebuilt from the minute-bar stream after each batch."""
     prepare(spark)
@@ -104,4 +110,4 @@ def stream_flights(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = ["ingest_ticks", "resample_ticks", "market_session_status", "stream_ingest_ticks",
-           "stream_minute_bars", "stream_price_board", "stream_top_news", "stream_flights"]
+           "stream_minute_bars", "stream_minute_bars_5m", "stream_price_board", "stream_top_news", "stream_flights"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timefn import as_date
 from ..operators import boards, indicators as ind
+from ..operators.gaps import bar_gaps
 from ..operators.snapshots import latest_two_bars as _ltb
 from ..operators.snapshots import price_change as _price_change
 from ..sources import bars as src
@@ -50,6 +51,11 @@ def price_change(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return _price_change(latest_two_bars(spark, root, as_of))
 
 
+def backfill_gaps(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Date ranges of daily bars to fetch again, per symbol."""
+    return bar_gaps(src.bars_window(clean_bars(spark, root, as_of), as_of))
+
+
 def select_universe(spark: SparkSession, root: str, universe: str = "active") -> DataFrame:
     t = Tables(spark, root)
     members = boards.universe_members(t.universes, universe)

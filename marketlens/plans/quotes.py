@@ -144,6 +144,18 @@ def quote_snapshot(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return df.select(*[cols[c].alias(c) if c in cols else F.col(c) for c in q.QUOTE_COLUMNS])
 
 
+def sector_performance(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """The day's move of every sector, weighted by market value, with its best symbol."""
+    moves = quote_snapshot(spark, root, as_of).where("change_pct is not null")
+    change = F.col("change_pct")
+    value = F.when(F.col("market_cap") > 0, F.col("market_cap").cast("double"))
+    return moves.groupBy("sector").agg(
+        F.count("*").alias("n_symbols"), F.count_if(change > 0).alias("n_up"),
+        F.count_if(change < 0).alias("n_down"),
+        F.try_divide(F.sum(change * value), F.sum(value)).alias("change_pct"),
+        F.min_by("symbol", F.struct(-change, "symbol")).alias("top_symbol"))
+
+
 def fundamentals_snapshot(spark: SparkSession, root: str, as_of=AS_OF,
                           precise: bool = False) -> DataFrame:
     """Ratios, fund metrics, statement fills and the last 30 candles per full-bag symbol.

@@ -75,9 +75,13 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists in whatever file system it names (the default one without a name)."""
+    """Whether a path exists in whatever file system it names (the default one without a name).
+
+    Like Spark's readers, it takes a pattern such as ``folder/*.parquet`` too.
+    """
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+    files = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(files.globStatus(hadoop))
 
 
 def run_path(spark: SparkSession, *parts: str) -> str:

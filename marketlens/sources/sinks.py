@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import exists
 from ..streaming.logs import publish, published_batch, read_published
 
 
@@ -30,9 +31,13 @@ def write_documents(df: DataFrame, path: str) -> None:
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The maintained table at ``path``, or None before its first complete write.
 
-    Read errors fail the job.
+    A plain Parquet folder counts as the table until a first version is written beside its
+    files. Read errors fail the job.
     """
-    return None if published_batch(spark, path) is None else read_published(spark, path, schema)
+    if published_batch(spark, path) is not None:
+        return read_published(spark, path, schema)
+    plain = os.path.join(path, "*.parquet")
+    return spark.read.schema(schema).parquet(plain) if exists(spark, plain) else None
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:

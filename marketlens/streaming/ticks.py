@@ -72,10 +72,10 @@ def minute_bar_stream(stream: DataFrame, max_delay_s: float, freq: str = "1m") -
 
 
 def start_minute_bars(stream: DataFrame, out: str, checkpoint: str, max_delay_s: float = 600,
-                      available_now: bool = True, on_batch=None):
+                      available_now: bool = True, on_batch=None, freq: str = "1m"):
     """Start the bar stream and the late-trade stream over the same source.
 
-    Bars are upserted to ``out/bars``; trades later than ``max_delay_s`` go to
+    Bars of length ``freq`` are upserted to ``out/bars``; trades later than ``max_delay_s`` go to
     ``out/late``. ``on_batch(spark, batch_id)`` runs after each bar batch is
     written, for tables rebuilt from the bars.
     """
@@ -88,7 +88,7 @@ def start_minute_bars(stream: DataFrame, out: str, checkpoint: str, max_delay_s:
         logs.append_batch(batch, os.path.join(out, "late"), batch_id)
 
     late = valid_ticks(stream).where(delay_seconds() > F.lit(max_delay_s)).select(*TICK_COLUMNS)
-    bars = minute_bar_stream(stream, max_delay_s)
+    bars = minute_bar_stream(stream, max_delay_s, freq)
 
     def trig(w):
         return w.trigger(availableNow=True) if available_now else w.trigger(

@@ -45,6 +45,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "mover_payloads": _schema(("fetched_at", _TS), ("status", _I), ("body", _S)),
     "flight_payloads": _schema(("fetched_at", _TS), ("status", _I), ("body", _S)),
     "radar_payloads": _schema(("fetched_at", _TS), ("status", _I), ("body", _S)),
+    "model_runs": _schema(("symbol", _S), ("horizon", _S), ("version", _L), ("trained_at", _TS),
+                          ("accuracy", _D)),
     "universes": _schema(("universe", _S), ("symbol", _S), ("pos", _I), ("display_name", _S)),
     "lexicon": _schema(("word", _S), ("polarity", _D), ("intensity", _D),
                        ("is_negation", T.BooleanType())),
