@@ -15,7 +15,7 @@ from ..operators import forecast as fc
 from ..operators.indicators import complete_rows, is_complete
 from ..operators.indicators import indicator_table as _indicator_table
 from ..operators.windows import lead
-from ..session import checkpoint_root, exists, prepare, run_path
+from ..session import exists, prepare, run_path, settled
 from ..sources.bars import bars_window
 from ..sources.sinks import write_documents
 from ..tables import Tables
@@ -104,12 +104,6 @@ class Inputs:
                          values.alias("feature_values"))
 
 
-def _settled(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder for several readers."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def benchmark_features(spark: SparkSession, root: str, as_of=AS_OF,
                        benchmark: str = BENCHMARK) -> DataFrame:
     return Inputs(spark, root, as_of, benchmark=benchmark).bench_feats()
@@ -259,7 +253,7 @@ def forecast_symbols(spark: SparkSession, root: str, as_of=AS_OF, store: str | N
     if stale.limit(1).count() > 0:
         train_models(spark, root, store, as_of, trained_at=now, symbols=stale)
     stored = read_store(spark, store)
-    latest = _settled(inp.latest(universe))
+    latest = settled(inp.latest(universe))
     scored = fc.score(latest, fc.newest_models(stored)) if stored is not None else None
     grid = universe.select("symbol", F.explode(F.array(*[F.lit(h) for h in ft.HORIZONS]))
                            .alias("horizon"))
@@ -371,7 +365,7 @@ def forecast_backtest(spark: SparkSession, root: str, dates=BACKTEST_DATES) -> D
     out = None
     for as_of in dates:
         inputs = Inputs(spark, root, as_of)
-        latest = _settled(inputs.latest())
+        latest = settled(inputs.latest())
         known = latest.select("symbol", "price_date").join(outcomes, ["symbol", "price_date"])
         rows, feats = inputs.training(latest)
         models = fc.fit_models(rows.join(known, ["symbol", "horizon"], "left_semi"), feats,
