@@ -51,14 +51,3 @@ def as_number(v: Column) -> Column:
     """A finite JSON number, or a string holding only a decimal number, as a double."""
     return F.when(is_number(v), finite(F.try_variant_get(v, "$", "double"))).when(
         is_string(v), parse_number(F.try_variant_get(v, "$", "string")))
-
-
-def get_path(v: Column, path: str, type_: str = "string") -> Column:
-    """Typed value at a JSON path, null when missing, null or of another shape."""
-    return F.try_variant_get(v, path, type_)
-
-
-def get_string(v: Column, path: str) -> Column:
-    """String value at ``path``, null unless it is a JSON string."""
-    sub = F.try_variant_get(v, path, "variant")
-    return as_text(sub)

@@ -44,12 +44,6 @@ def pct_dividend(x: Column, precise: bool = False) -> Column:
     return F.when(n < 2, r2(n * 100)).otherwise(r2(n) if precise else n)
 
 
-def pct_wide(x: Column) -> Column:
-    """Round to 2 places, then x100 when the magnitude is below 10."""
-    n = r2(x)
-    return F.when(F.abs(n) < 10, r2(n * 100)).otherwise(n)
-
-
 def pct_yield(x: Column) -> Column:
     """x100 then round when the magnitude is below 2, else unchanged."""
     return F.when(F.abs(x) < 2, r2(x * 100)).otherwise(x)
@@ -124,12 +118,8 @@ RATIO_COLUMNS = [
 ]
 
 
-def fundamental_ratios(bags: DataFrame, precise: bool = False) -> DataFrame:
-    """Valuation, profitability, growth and analyst fields from the full bag.
-
-    ``precise`` scales fractions to percent before rounding.
-    """
-    full = bags.where(F.col("full").isNotNull())
+def _profile_fields(precise: bool) -> dict[str, Column]:
+    """Every ratio field as the full bag has it."""
     fwd = r2(num("forwardPE", "full"))
     cols = {"fpe": F.when(truthy(fwd), fwd).otherwise(r2(num("trailingPE", "full")))}
     for out, key in RATIO_FIELDS:
@@ -143,6 +133,16 @@ def fundamental_ratios(bags: DataFrame, precise: bool = False) -> DataFrame:
     rec_key = F.when(F.length(rec_key) > 0, rec_key)
     cols["recommendation_key"] = rec_key
     cols["recommendation_mean"] = F.when(rec_key.isNull(), num("recommendationMean", "full"))
+    return cols
+
+
+def fundamental_ratios(bags: DataFrame, precise: bool = False) -> DataFrame:
+    """Valuation, profitability, growth and analyst fields from the full bag.
+
+    ``precise`` scales fractions to percent before rounding.
+    """
+    full = bags.where(F.col("full").isNotNull())
+    cols = _profile_fields(precise)
     return full.select("symbol", *[cols[c].alias(c) for c in RATIO_COLUMNS])
 
 
@@ -245,19 +245,7 @@ def book_value_per_share(bags: DataFrame, long_statements: DataFrame) -> DataFra
 
 def fundamentals_columns(precise: bool = False) -> list:
     """Every fundamentals field as one projection over bags with fallbacks attached."""
-    fwd = r2(num("forwardPE", "full"))
-    cols = {"fpe": F.when(truthy(fwd), fwd).otherwise(r2(num("trailingPE", "full")))}
-    for out, key in RATIO_FIELDS:
-        cols[out] = r2(num(key, "full"))
-    for out, key in PCT_FIELDS:
-        cols[out] = pct_ratio(num(key, "full"), precise)
-    cols["div_yld"] = pct_dividend(num("dividendYield", "full"), precise)
-    for out, key in WHOLE_FIELDS:
-        cols[out] = whole(num(key, "full"))
-    rec_key = text("recommendationKey", "full")
-    rec_key = F.when(F.length(rec_key) > 0, rec_key)
-    cols["recommendation_key"] = rec_key
-    cols["recommendation_mean"] = F.when(rec_key.isNull(), num("recommendationMean", "full"))
+    cols = _profile_fields(precise)
     cols.update(_fills())
     return [cols[c].alias(c) for c in RATIO_COLUMNS]
 

@@ -35,10 +35,4 @@ def price_change(ltb: DataFrame) -> DataFrame:
                     pct_change("last_close", "prev_close").alias("change_pct")))
 
 
-def last_rows(df: DataFrame, n: int, key: str = "symbol", order: str = "date") -> DataFrame:
-    """Each key's last ``n`` rows by ``order`` (rank filter, limited before the shuffle)."""
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
-
-
-__all__ = ["latest_two_bars", "price_change", "last_rows", "truthy"]
+__all__ = ["latest_two_bars", "price_change", "truthy"]

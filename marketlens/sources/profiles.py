@@ -45,33 +45,37 @@ def read_profiles(profiles: DataFrame) -> DataFrame:
                      as_text(F.col("v")).alias("text"), "fetched_at")
 
 
-def num(key: str, bag: str = "bag") -> Column:
-    return as_number(F.element_at(F.col(bag), F.lit(key)))
+def num(key: str, bag: str) -> Column:
+    """The number under ``key`` of a bag of ``wide_bags``."""
+    return F.col(f"{bag}_numbers")[key]
 
 
-def text(key: str, bag: str = "bag") -> Column:
-    return as_text(F.element_at(F.col(bag), F.lit(key)))
+def text(key: str, bag: str) -> Column:
+    return F.col(f"{bag}_texts")[key]
 
 
-def first_num(keys, bag: str = "bag") -> Column:
+def first_num(keys, bag: str) -> Column:
     """First non-null num among alias keys (0 counts)."""
     return F.coalesce(*[num(k, bag) for k in keys])
 
 
-def bag_of(bags: DataFrame, kind: str) -> DataFrame:
-    """symbol, bag for one kind."""
-    return bags.where(F.col("kind") == kind).select("symbol", "bag")
+def _values(bag: str, parse) -> Column:
+    return F.transform_values(bag, lambda key, value: parse(value))
 
 
 def wide_bags(profiles: DataFrame) -> DataFrame:
     """symbol, full, fast: the current full and fast bags side by side (null when absent).
 
-    One aggregation by symbol; ``max_by`` skips rows whose ordering is null,
+    ``full_numbers``, ``full_texts`` and their ``fast`` twins hold the values by key, each parsed
+    once. One aggregation by symbol; ``max_by`` skips rows whose ordering is null,
     so each bag comes from the latest usable fetch of its own kind.
     """
     rows = usable(profiles).drop("bag")
     latest = rows.groupBy("symbol").agg(
         F.max_by("body", F.when(F.col("kind") == "full", F.col("fetched_at"))).alias("_full"),
         F.max_by("body", F.when(F.col("kind") == "fast", F.col("fetched_at"))).alias("_fast"))
-    return latest.select("symbol", parse_object("_full").alias("full"),
+    bags = latest.select("symbol", parse_object("_full").alias("full"),
                          parse_object("_fast").alias("fast"))
+    return bags.select("*", *[
+        _values(kind, parse).alias(f"{kind}_{name}")
+        for kind in ("full", "fast") for name, parse in (("numbers", as_number), ("texts", as_text))])
