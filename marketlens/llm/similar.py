@@ -2,15 +2,18 @@
 
 Equal shingle sets are joined first, by their digest. The distinct sets then go down random
 trees: each node of a tree samples a token that its sets may share, and splits them by it.
-Small buckets are compared pair by pair; large ones are linked to one member and split again.
 Two sets that are 0.8 alike stay together for three splits with probability 0.8 ** 3, so twelve
-trees miss fewer than one such pair in five thousand.
+trees part fewer than one such pair in five thousand. Sets that met and may be similar, going by
+their least shingles, form families; within a family all pairs are compared on all shingles.
+Large buckets and families are dealt to blocks, and each pair of blocks is compared on its own.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +25,10 @@ from marketlens.llm.common import settled, slices, words
 from marketlens.llm.components import components
 
 TREES = 12
-DEPTHS = (3, 6, 9)  # splits after which buckets are looked at
-SMALL = 6  # sets of a bucket that are compared pair by pair
+SPLITS = 3  # of each tree; sets that are still together then are compared
+BLOCK = 1024  # sets of a block
+BLOCK_SHINGLES = 1 << 20  # shingles of a block, unless one set has more
+COLUMNS = 4096  # shared shingles that are counted at once
 TOKENS = 64  # tokens sampled from each set for the splits
 LEAST = 256  # least shingles kept of each set, to compare it by
 SURE = 0.1  # four standard errors of a similarity estimated from that many
@@ -58,20 +63,61 @@ def sampled_tokens(runs: np.ndarray) -> np.ndarray:
 
 
 def paths(tokens: np.ndarray) -> np.ndarray:
-    """Node of each tree at each of ``DEPTHS``: a row per set, trees one after another."""
+    """Node of each tree that each set ends in: a row per set."""
     node = np.broadcast_to(_mixed(np.arange(1, TREES + 1, dtype=np.uint64)),
                            (len(tokens), TREES)).copy()
-    out = []
-    for depth in range(1, max(DEPTHS) + 1):
+    for _ in range(SPLITS):
         which = (node >> np.uint64(20)) % np.uint64(TOKENS)
         node = _mixed(node + np.take_along_axis(tokens, which.astype(np.int64), axis=1))
-        if depth in DEPTHS:
-            out.append(node)
-    return np.stack(out, axis=2).reshape(len(tokens), TREES * len(DEPTHS)).view(np.int64)
+    return node.view(np.int64)
+
+
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of ``sets`` share."""
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    common = times > 1
+    row, column = row[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column)
+    row, column = row[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(common.sum()), COLUMNS):
+        start, end = np.searchsorted(column, (first, first + COLUMNS))
+        has = np.zeros((len(sets), column[end - 1] - first + 1), np.float32)
+        has[row[start:end], column[start:end] - first] = 1
+        shared += has @ has.T
+    return shared
+
+
+def alike(sets: list[np.ndarray], sizes: np.ndarray, threshold: float) -> np.ndarray:
+    """Which two of ``sets`` reach ``threshold``, or may reach it where shingles are missing.
+
+    A set with fewer shingles than its size holds the least of them. Two sets are compared on
+    the range in which both are complete.
+    """
+    every = np.iinfo(np.uint64).max
+    ends = np.array([every if len(s) == size else s[-1]
+                     for s, size in zip(sets, sizes, strict=True)], np.uint64)
+    until = np.minimum(ends[:, None], ends)
+    held = np.stack([np.searchsorted(s, end, side="right")
+                     for s, end in zip(sets, until, strict=True)])
+    shared = overlaps(sets).astype(np.float64)
+    near = shared / (held + held.T - shared) >= threshold - SURE * (until < every)
+    return near & (np.minimum(sizes[:, None], sizes) >= threshold * np.maximum(sizes[:, None], sizes))
+
+
+def first_linked(near: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric link matrix, the first row linked with it, also through others."""
+    label = np.arange(len(near))
+    while True:
+        lower = np.minimum(label, np.where(near, label, len(near)).min(axis=1))
+        if (lower == label).all():
+            return label
+        label = lower
 
 
 def _sketches(docs: DataFrame, kind: str, size: int) -> DataFrame:
-    """Per document: its set's digest and size, least shingles, and nodes in all trees."""
+    """Per document: the hash of its text, its set's digest and size, least shingles, and nodes in all trees."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = [shingles(text, size) for text in batch.column("text").to_pylist()]
@@ -81,6 +127,7 @@ def _sketches(docs: DataFrame, kind: str, size: int) -> DataFrame:
             nodes = paths(tokens)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key").filter(pa.array(full)),
+                 batch.column("print").filter(pa.array(full)),
                  pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets],
                           pa.int64()),
                  pa.array([len(s) for s in sets], pa.int64()),
@@ -88,63 +135,102 @@ def _sketches(docs: DataFrame, kind: str, size: int) -> DataFrame:
                  pa.ListArray.from_arrays(
                      pa.array(np.arange(len(sets) + 1) * nodes.shape[1], pa.int32()),
                      pa.array(nodes.ravel(), pa.int64()))],
-                names=["key", "set", "size", "least", "nodes"])
-
-    return docs.mapInArrow(sketch, f"key {kind}, set long, size long, least binary, "
-                                   "nodes array<long>")
-
-
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of sets that met in a small bucket, or with the first of a large one."""
-    levels = len(DEPTHS)
-    live = sets.select("set", F.explode(F.transform(
-        F.sequence(F.lit(0), F.lit(TREES - 1)),
-        lambda tree: F.slice("nodes", tree * levels + 1, levels))).alias("path"))
-    pairs = []
-    for level in range(levels):
-        node = F.col("path")[level]
-        sizes = (live.groupBy(node.alias("node"))
-                 .agg(F.count("*").alias("n"), F.min("set").alias("a")).where("n > 1"))
-        met = settled(live.withColumn("node", node).join(sizes, "node"))
-        few = (met.where(F.col("n") <= SMALL).groupBy("node")
-               .agg(F.array_sort(F.collect_set("set")).alias("all"))
-               .select("all", F.posexplode("all").alias("i", "a"))
-               .select("a", F.explode(F.slice("all", F.col("i") + 2, SMALL)).alias("b")))
-        many = met.where(F.col("n") > SMALL)
-        pairs += [few, many.where("a < set").select("a", F.col("set").alias("b"))]
-        live = many.select("set", "path")
-    found = pairs[0]
-    for more in pairs[1:]:
-        found = found.union(more)
-    return found.distinct()
-
-
-def _compared(pairs: DataFrame) -> DataFrame:
-    """``likeness`` of the sets ``x`` and ``y``, exact where they hold all shingles."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for x, y, most in zip(batch.column("x"), batch.column("y"),
-                                  batch.column("most").to_pylist(), strict=True):
-                x = np.frombuffer(x.as_buffer(), dtype=np.uint64)
-                y = np.frombuffer(y.as_buffer(), dtype=np.uint64)
-                every = np.union1d(x, y)[:most]
-                both = np.intersect1d(x, y, assume_unique=True)
-                out.append(np.searchsorted(both, every[-1], side="right") / len(every))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), batch.column("most"),
-                 pa.array(out, pa.float64())], names=["a", "b", "most", "likeness"])
+                names=["key", "print", "set", "size", "least", "nodes"])
 
-    return pairs.select("a", "b", "x", "y", "most").mapInArrow(
-        compare, "a long, b long, most long, likeness double")
+    return docs.withColumn("print", F.xxhash64("text")).mapInArrow(
+        sketch, f"key {kind}, print long, set long, size long, least binary, nodes array<long>")
 
 
-def _joined(pairs: DataFrame, sets: DataFrame, value: str) -> DataFrame:
-    """``pairs`` with ``value`` of both sets as ``x`` and ``y``, and their sizes."""
-    for side, to in (("a", "x"), ("b", "y")):
-        pairs = pairs.join(sets.select(F.col("set").alias(side), F.col(value).alias(to),
-                                       F.col("size").alias(f"{to}_size")), side)
-    return pairs
+def _links(rows: DataFrame, threshold: float, shingle_size: int | None = None) -> DataFrame:
+    """Links ``a``, ``b`` that join what is alike, and the number ``n`` of sets alike to ``a``.
+
+    ``rows`` has ``bucket``, ``set``, ``size`` and ``value`` (least shingles, or the text if
+    ``shingle_size`` is given). The sets of a bucket are dealt to ``blocks`` blocks. Those with
+    ``settled`` are dealt to ``settled_blocks`` others, and not compared with each other. One
+    set may have several rows, one for each pair of blocks, whose ``n`` add up.
+    """
+    kept = F.col("settled_blocks")
+    block = F.when(F.col("settled"), F.pmod(F.xxhash64("set"), kept)).otherwise(
+        kept + F.pmod(F.xxhash64("set"), F.col("blocks")))
+    others = F.sequence(F.when(F.col("settled"), kept).otherwise(F.lit(0).cast("long")),
+                        kept + F.col("blocks") - 1)
+    pairs = (rows.where("blocks > 0").withColumn("block", block)
+             .withColumn("other", F.explode(others))
+             .select(F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
+                     .alias("pair"),
+                     F.signum(F.col("block") - F.col("other")).cast("long").alias("side"),
+                     "set", "size", "value"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (row for batch in slices(batches, "value")
+                 for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+        out: list[np.ndarray] = []
+        for _, group in groupby(found, itemgetter(0)):
+            _, side, ids, sizes, values = zip(*group, strict=True)
+            if len(ids) > 1:
+                sets = [np.frombuffer(v, np.uint64) if shingle_size is None
+                        else shingles(v, shingle_size) for v in values]
+                side, ids = np.array(side), np.array(ids)
+                near = alike(sets, np.array(sizes), threshold)
+                near &= (side[:, None] == 0) | (side[:, None] != side)
+                np.fill_diagonal(near, False)
+                some = near.any(axis=1)
+                out.append(np.stack([ids, ids[first_linked(near)], near.sum(axis=1)])[:, some])
+            if len(out) >= 1000:
+                yield _numbers(out)
+                out = []
+        if out:
+            yield _numbers(out)
+
+    return (pairs.repartition("pair").sortWithinPartitions("pair")
+            .mapInArrow(compare, "a long, b long, n long"))
+
+
+def _numbers(parts: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(parts, axis=1)],
+                                      names=["a", "b", "n"])
+
+
+def _families(sets: DataFrame, threshold: float) -> DataFrame:
+    """``node`` and ``component`` of the sets that met in a tree and may be similar.
+
+    In large buckets, all sets are compared with the first one before. What that joins needs no
+    more comparisons within itself, so a large group of near copies takes few.
+    """
+    live = sets.select("set", F.explode("nodes").alias("bucket"))
+    buckets = (live.groupBy("bucket").agg(F.count("*").alias("met"), F.min("set").alias("first"),
+                                          F.bit_xor(F.xxhash64("set")).alias("members"))
+               .where("met > 1").groupBy("met", "first", "members")
+               .agg(F.min("bucket").alias("bucket")))  # the same sets often meet in many trees
+    live = settled(live.join(buckets.select("bucket", "met", "first"), "bucket"))
+    least = sets.select("set", "size", F.col("least").alias("value"))
+    one = F.lit(1).cast("long")
+    stars = (live.where(F.col("met") > BLOCK).withColumn("settled", F.col("set") != F.col("first"))
+             .withColumn("blocks", one).withColumn("settled_blocks", F.ceil(F.col("met") / BLOCK)))
+    joined = settled(_links(stars.join(least, "set"), threshold).select("a", "b").distinct())
+    live = (live.join(components(joined).withColumnRenamed("node", "set"), "set", "left")
+            .withColumn("component", F.coalesce("component", "set")))
+    main = (live.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+            .groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main")))
+    rest = (live.join(main, "bucket")
+            .withColumn("settled", F.col("component") == F.col("main")["component"])
+            .withColumn("blocks", F.ceil((F.col("met") - F.col("main")["n"]) / BLOCK))
+            .withColumn("settled_blocks", F.ceil(F.col("main")["n"] / BLOCK)))
+    more = _links(rest.join(least, "set"), threshold).select("a", "b")
+    return components(settled(joined.union(more).distinct()))
+
+
+def _similar(families: DataFrame, texts: DataFrame, docs: DataFrame, threshold: float,
+             size: int) -> DataFrame:
+    """Links of all pairs within ``families`` that reach ``threshold`` on all their shingles."""
+    members = families.withColumnsRenamed({"node": "set", "component": "bucket"}).join(
+        texts.select("set", "size", "key", "print"), "set")
+    blocks = members.groupBy("bucket").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)).alias("blocks"))
+    whole = docs.select("key", F.xxhash64("text").alias("print"), F.col("text").alias("value"))
+    rows = (members.join(whole, ["key", "print"]).dropDuplicates(["set"]).join(blocks, "bucket")
+            .withColumn("settled", F.lit(False)).withColumn("settled_blocks", F.lit(0).cast("long")))
+    return _links(rows, threshold, size)
 
 
 def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5,
@@ -153,29 +239,21 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5,
 
     Documents are linked when the Jaccard similarity of their shingle sets reaches
     ``threshold``; ``class_id`` is the least key of all documents linked directly or through
-    others. ``n_links`` counts the different texts that the join linked this one with: all of
-    them in small groups; in a large group, members are linked through a few of their number.
+    others. ``n_links`` counts the different texts that this one is linked with directly.
     ``n_copies`` counts the other documents with the same shingles. Null keys and texts without
     words form no class with others. Repeated rows give repeated rows.
     """
     kind = docs.schema[key].dataType.simpleString()
     docs = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     found = settled(_sketches(docs.where("key is not null"), kind, size))
-    texts = settled(found.groupBy("set").agg(F.min("key").alias("key"), F.count("*").alias("n")))
-    sets = found.join(texts.select("set", "key"), ["set", "key"])
-    small = F.greatest("x_size", "y_size") <= LEAST
-    possible = F.least("x_size", "y_size") >= threshold * F.greatest("x_size", "y_size")
-    rated = settled(_compared(
-        _joined(_candidates(sets), sets, "least").where(possible)
-        .withColumn("most", F.when(small, 2 * LEAST).otherwise(LEAST).cast("long"))))
-    close = F.when(F.col("most") > LEAST, F.col("likeness") >= threshold)
-    links = rated.where(close | (F.col("likeness") >= threshold + SURE)).select("a", "b")
-    open_ = rated.where((F.col("most") == LEAST) & (F.col("likeness") < threshold + SURE)
-                        & (F.col("likeness") >= threshold - SURE)).select("a", "b")
-    links = settled(links.union(_exact(open_, docs, texts, threshold, size)).distinct())
+    texts = settled(found.groupBy("set").agg(
+        F.min(F.struct("key", "print")).alias("one"), F.count("*").alias("n"),
+        F.first("size").alias("size")).select("set", "one.*", "n", "size"))
+    sets = found.join(texts.select("set", "key", "print"), ["set", "key", "print"]).dropDuplicates(
+        ["set", "key", "print"])
+    links = settled(_similar(_families(sets, threshold), texts, docs, threshold, size))
     groups = components(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("set")).groupBy("set").agg(
-        F.count("*").alias("n_links"))
+    degree = links.groupBy(F.col("a").alias("set")).agg(F.sum("n").alias("n_links"))
     grouped = (texts.join(groups.withColumnRenamed("node", "set"), "set", "left")
                .withColumn("component", F.coalesce("component", "set"))
                .join(degree, "set", "left"))
@@ -191,24 +269,6 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5,
             .union(alone.select("key", "key", none, none)))
 
 
-def _exact(pairs: DataFrame, docs: DataFrame, texts: DataFrame, threshold: float,
-           size: int) -> DataFrame:
-    """Pairs of large sets near the threshold, decided on all their shingles."""
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            sets = [shingles(text, size) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("set"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())],
-                names=["set", "size", "every"])
-
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    sets = (docs.join(texts.join(asked, "set").select("set", "key"), "key")
-            .select("set", "text").mapInArrow(whole, "set long, size long, every binary"))
-    return (_compared(_joined(pairs, sets, "every").withColumn("most", F.lit(1 << 40)))
-            .where(F.col("likeness") >= threshold).select("a", "b"))
-
-
 def one_of_each(docs: DataFrame, threshold: float = 0.8, size: int = 5, key: str = "doc_id",
                 text: str = "text") -> DataFrame:
     """``docs`` without those similar to a document with a smaller key in the same class."""

@@ -2,6 +2,7 @@
 
 import random
 
+from marketlens.llm import similar
 from marketlens.llm.similar import one_of_each, similar_documents
 from marketlens.llm.common import words
 
@@ -46,6 +47,23 @@ def test_classes_match_all_pairs(spark):
     assert {r.doc_id for r in kept} == set(plain(docs).values())
 
 
+def test_near_copies_within_a_family_of_templates(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK", 16)
+    rng = random.Random(5)
+    template = [str(rng.random()) for _ in range(340)]
+    docs = []
+    for _ in range(60):  # about 0.74 alike across pairs, 0.9 within
+        text = template + [str(rng.random()) for _ in range(60)]
+        docs += [" ".join(text), " ".join(text[:-20] + [str(rng.random()) for _ in range(20)])]
+    base = [str(rng.random()) for _ in range(80)]
+    docs += [" ".join([*base, str(rng.random())]) for _ in range(50)]
+    docs = list(enumerate(docs))
+    found = similar_documents(spark.createDataFrame(docs, SCHEMA)).collect()
+    assert {r.doc_id: r.class_id for r in found} == plain(docs)
+    assert {r.n_links for r in found if r.doc_id < 120} == {1}
+    assert {r.n_links for r in found if r.doc_id >= 120} == {49}
+
+
 def test_odd_rows(spark):
     docs = [(1, None), (2, ""), (3, "?!"), (4, "a b"), (5, "A, b"), (5, "A, b"), (None, "a b"),
             (6, "w " * 80_000), (7, "w w w w w")]
