@@ -3,7 +3,7 @@
 Every vector is represented by the order of its nearest pivots. Each shard posts its vectors in
 one inverted list per pivot, with the pivot's place in their order. A query reads the lists of
 its own pivots, ranks vectors by footrule distance between the orders, and compares the best
-of them exactly.
+of them exactly. Equal vectors are indexed once, so many copies of one leave no other out.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 PIVOTS = 256  # a fixed number of vectors, those with the smallest hash of their key
 PREFIX = 96  # nearest pivots kept of each vector's order
-SHARE = 0.12  # of each shard, the part that is compared exactly
+SHARE = 0.12  # of the different vectors of each shard, the part that is compared exactly
 QUERIES = 5_000  # queries that one pass over the vectors answers
 
 
@@ -44,11 +44,16 @@ def orders(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
 
 
 class Shard:
-    """Some vectors with their inverted lists: for each pivot, who has it, and in what place."""
+    """Different vectors with their inverted lists: for each pivot, who has it, in what place."""
 
     def __init__(self, keys: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, prefix: int):
-        self.keys, self.vectors, self.prefix = keys, vectors, prefix
-        order = orders(vectors, pivots, prefix)
+        vectors = np.ascontiguousarray(vectors + 0.0)  # makes -0.0 equal to 0.0
+        rows = vectors.view(np.dtype((np.void, vectors.strides[0]))).ravel()
+        _, first, same = np.unique(rows, return_index=True, return_inverse=True)
+        self.vectors, self.prefix = vectors[first], prefix
+        same, self.keys = np.unique(np.stack([same, keys]), axis=1)  # by vector, then by key
+        self.begins = np.searchsorted(same, np.arange(len(first) + 1))
+        order = orders(self.vectors, pivots, prefix)
         flat = np.argsort(order.ravel(), kind="stable")
         self.who, self.place = flat // prefix, flat % prefix
         self.starts = np.searchsorted(order.ravel()[flat], np.arange(len(pivots) + 1))
@@ -56,16 +61,22 @@ class Shard:
     def nearest(self, key: int, query: np.ndarray, order: np.ndarray, count: int, share: float
                 ) -> tuple[np.ndarray, np.ndarray]:
         """Keys and cosines of the best vectors but the query's own, nearest first."""
-        near = np.zeros(len(self.keys))
+        near = np.zeros(len(self.vectors))
         for place, pivot in enumerate(order):
             part = slice(self.starts[pivot], self.starts[pivot + 1])
             near[self.who[part]] += self.prefix - np.abs(self.place[part] - place)
         most = max(20 * count, int(share * len(near)) + 1)
-        at = np.argpartition(-near, most)[:most] if most < len(near) else np.arange(len(near))
-        at = at[self.keys[at] != key]
+        least = self.keys[self.begins[:-1]]
+        at = np.lexsort((least, -near))[:most] if most < len(near) else np.arange(len(near))
         scores = (self.vectors[at] * query).sum(axis=1)
-        best = np.lexsort((self.keys[at], -scores))[:count]
-        return self.keys[at[best]], scores[best]
+        # The least keys of each vector are enough, with one more for the query's own.
+        held = np.minimum(self.begins[at + 1] - self.begins[at], count + 1)
+        each = np.repeat(np.arange(len(at)), held)
+        keys = self.keys[self.begins[at[each]] + np.arange(len(each))
+                         - np.repeat(np.cumsum(held) - held, held)]
+        keys, scores = keys[keys != key], scores[each][keys != key]
+        best = np.lexsort((keys, -scores))[:count]
+        return keys[best], scores[best]
 
 
 def search(vectors: DataFrame, queries: DataFrame, count: int = 5, key: str = "vec_id",

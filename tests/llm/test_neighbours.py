@@ -28,6 +28,25 @@ def test_recall_on_the_corpus(spark, sf001):
     assert hits >= 0.9 * 5 * len(found)
 
 
+def test_many_copies_of_one_vector(spark):
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(3000, 16))
+    copies = rng.permutation(3000)[:1000]
+    vectors[copies] = vectors[copies[0]]
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    order = rng.permutation(3000).tolist()
+    rows = spark.createDataFrame([(i, vectors[i].tolist()) for i in order], SCHEMA).coalesce(1)
+    asked = sorted(copies.tolist())[:3] + sorted(copies.tolist())[-2:]
+    found = search(rows, rows.where(rows.vec_id.isin(asked)), 5).collect()
+    for query in asked:
+        best = sorted((r["rank"], r.vec_id) for r in found if r.query_id == query)
+        assert [key for _, key in best] == [k for k in sorted(copies.tolist()) if k != query][:5]
+    beside = units[copies[0]] + 0.5 * units[np.setdiff1d(np.arange(3000), copies)[0]]
+    query = spark.createDataFrame([(9999, beside.tolist())], SCHEMA)
+    best = sorted((r["rank"], r.vec_id) for r in search(rows, query, 5).collect())
+    assert [key for _, key in best] == sorted(copies.tolist())[:5]
+
+
 def test_odd_vectors(spark):
     rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [3.0, 0.0]), (2, [3.0, 0.0]), (3, None), (4, [0.0, 0.0]),
             (5, [float("nan"), 1.0]), (6, [None, 1.0]), (7, [float("inf"), 1.0]), (8, []), (9, [0.0, 1e-200]),
