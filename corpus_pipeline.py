@@ -43,7 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Where every piece of every document goes in the training sequences."""
+    """The token ids of every document, each piece with its place in the training sequences."""
     return jobs.packed(docs)
 
 

@@ -35,18 +35,18 @@ def word_tokenizer() -> str:
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """Documents packed into training sequences: where each piece of a document went.
-
-    ``ids_crc32`` is the checksum of the piece's token ids, for checks against the sequences.
-    """
-    pieces = packing.tokenize(docs, word_tokenizer(), WINDOW)
-    return packing.pack(pieces.select("doc_id", "start", "length",
-                                      F.crc32("ids").alias("ids_crc32"), "doc_tokens"), WINDOW)
+    """Documents packed into training sequences: the token ids of each piece and where it goes."""
+    return packing.pack(packing.tokenize(docs, word_tokenizer(), WINDOW), WINDOW)
 
 
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
-    """All documents of the corpus packed into training sequences."""
-    return packed(read(spark, root, "documents"))
+    """Where each piece of every document went in the training sequences.
+
+    ``ids_crc32`` is the checksum of the piece's token ids, for checks against the sequences.
+    """
+    return packed(read(spark, root, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+        "sequence_id", "offset")
 
 
 def held_out(doc_id: Column) -> Column:

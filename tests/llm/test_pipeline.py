@@ -15,3 +15,4 @@ def test_stages_chain(spark, sf001, tmp_dir):
     assert counts == sorted(counts, reverse=True) and counts[-1] > 0.7 * counts[0]
     packed = docs.select("doc_id").distinct()
     assert packed.count() == counts[-1]
+    assert docs.where("ids is null or length(ids) <> 4 * length").count() == 0
