@@ -1,24 +1,27 @@
-"""Line deduplication by aligning documents that share rare lines.
+"""Line deduplication by aligning documents that share runs of lines.
 
-Each shared line leads its document to an earlier one: the first holder of the rarest line
-around it. The two are aligned by patience diff, on the lines that pair off uniquely, and
-aligned common blocks are deleted from the later document.
+A run is the fewest neighbouring lines, from a line on or up to it, that have enough words. Each
+run leads its document to the first one that holds it, so every line of a shared block leads to
+a document that holds enough of the block. The two are aligned by patience diff, and common
+blocks are deleted from the later document.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import settled, without
-from marketlens.llm.repeats import LINES, remove_spans, units
+from marketlens.llm.common import slices, without
+from marketlens.llm.repeats import LINES, pieces, remove_spans
 
-NEIGHBOURS = 3  # lines on either side among which the rarest one leads to the other document
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("of", pa.int64())]))
 
 
@@ -76,44 +79,90 @@ def common_blocks(lines: list[dict], least_words: int) -> list[dict]:
     return spans
 
 
+def shortest_runs(words: list[int], least_words: int) -> list[tuple[int, int]]:
+    """First and last line (exclusive) of the shortest runs from each line on and up to each line.
+
+    Together they cover every line of every block that has ``least_words`` words.
+    """
+    total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    ends = np.searchsorted(total, total[:-1] + least_words)
+    starts = np.searchsorted(total, total[1:] - least_words, side="right") - 1
+    return sorted({(i, end) for i, end in enumerate(ends.tolist()) if end < len(total)}
+                  | {(start, i + 1) for i, start in enumerate(starts.tolist()) if start >= 0})
+
+
+def _runs(docs: DataFrame, least_words: int, key: str, text: str) -> DataFrame:
+    """One row per run: ``key``, ``print``, ``nth`` of its first line, ``digest`` and ``lines``.
+
+    ``lines`` has start, end and number of words of each line, one line after another.
+    """
+    cut = re.compile(LINES)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            rows, nths, digests, spans = [], [], [], []
+            for row, value in enumerate(batch.column("text").to_pylist()):
+                lines, prints = [], []
+                for start, end, words in pieces(value, cut):
+                    lines.append((start, end, len(words)))
+                    prints.append(xxhash.xxh3_64_digest(" ".join(words)))
+                for first, last in shortest_runs([line[2] for line in lines], least_words):
+                    rows.append(row)
+                    nths.append(first)
+                    digests.append(xxhash.xxh3_64_intdigest(b"".join(prints[first:last]))
+                                   - (1 << 63))
+                    spans.append([number for line in lines[first:last] for number in line])
+            at = pa.array(rows, pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key").take(at), batch.column("print").take(at),
+                 pa.array(nths, pa.int64()), pa.array(digests, pa.int64()),
+                 pa.array(spans, pa.list_(pa.int64()))],
+                names=["key", "print", "nth", "digest", "lines"])
+
+    kind = docs.schema[key].dataType.simpleString()
+    return (docs.select(docs[key].alias("key"), F.xxhash64(docs[text]).alias("print"),
+                        docs[text].alias("text")).where("key is not null and text is not null")
+            .mapInArrow(find, f"key {kind}, print long, nth long, digest long, lines array<long>"))
+
+
 def shared_blocks(docs: DataFrame, least_words: int = 8, key: str = "doc_id",
                   text: str = "text") -> DataFrame:
     """Blocks of lines to delete: ``key``, ``print`` and ``removed`` spans in code points.
 
     A block has at least ``least_words`` words; ``of`` is the earlier document (by key) that
-    has it. Keys are integers; rows that share a key count as one document and rows with a null
-    key keep everything. Only lines held by several documents are compared, each with at most
-    two others, so the work grows with the number of lines.
+    has it. Keys are integers; rows that share a key count as one document and rows with a null key keep
+    everything. Each run is compared with its first holder only, so the work grows with the
+    number of lines.
     """
-    found = units(docs, LINES, 1, key, text).where("key is not null")
+    found = _runs(docs, least_words, key, text)
     holders = (found.groupBy("digest")
-               .agg(F.min("key").alias("first"), F.max("key").alias("last"),
-                    F.count("*").alias("held")).where("first < last").drop("last"))
-    shared = settled(found.join(holders, "digest"))
-    around = (Window.partitionBy("key", "print").orderBy("nth")
-              .rangeBetween(-NEIGHBOURS, NEIGHBOURS))
-    rarest = F.min(F.struct("held", "digest", "first")).over(around)["first"]
-    led = (shared.where("first < key").withColumn("rarest", rarest)
-           .withColumn("of", F.explode(F.array_distinct(F.array("first", "rarest"))))
-           .drop("first", "rarest", "held"))
-    there = shared.groupBy(F.col("key").alias("of"), "digest", "copy").agg(
-        F.min("nth").alias("there"))
-    lines = (led.join(there, ["of", "digest", "copy"]).groupBy("key", "print")
-             .agg(F.collect_set(F.struct("nth", "start", "end", "words", "of", "there"))
-                  .alias("lines")))
+               .agg(F.min(F.struct("key", "print", "nth")).alias("first"),
+                    F.max("key").alias("last")).where("first.key < last")
+               .select("digest", F.col("first.key").alias("of"), F.col("first.nth").alias("there")))
+    runs = (found.join(holders, "digest").where("of < key").groupBy("key", "print")
+            .agg(F.collect_set(F.struct("nth", "of", "there", "lines")).alias("runs")))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed = [common_blocks(lines, least_words)
-                       for lines in batch.column("lines").to_pylist()]
+            removed = []
+            for runs in batch.column("runs").to_pylist():
+                lines = {}
+                for run in runs:
+                    each = zip(*[iter(run["lines"])] * 3, strict=True)
+                    for i, (start, end, words) in enumerate(each):
+                        nth, there = run["nth"] + i, run["there"] + i
+                        lines[nth, there, run["of"]] = {
+                            "nth": nth, "there": there, "of": run["of"], "start": start,
+                            "end": end, "words": words}
+                removed.append(common_blocks(list(lines.values()), least_words))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), batch.column("print"), pa.array(removed, _SPANS)],
                 names=["key", "print", "removed"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return lines.mapInArrow(align, f"key {kind}, print long, "
-                                   "removed array<struct<start:long,end:long,of:long>>"
-                            ).where(F.size("removed") > 0)
+    return runs.mapInArrow(align, f"key {kind}, print long, "
+                                  "removed array<struct<start:long,end:long,of:long>>"
+                           ).where(F.size("removed") > 0)
 
 
 def delete_shared_blocks(docs: DataFrame, least_words: int = 8, key: str = "doc_id",

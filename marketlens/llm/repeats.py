@@ -17,6 +17,18 @@ LINES = r"\n"
 SENTENCES = r"\n|(?<=[.])\s"
 
 
+def pieces(text: str, cut: re.Pattern) -> Iterator[tuple[int, int, list[str]]]:
+    """Start, end and lower-case words of each unit that has words."""
+    start = 0
+    while start < len(text):
+        mark = cut.search(text, start)
+        end, following = mark.span() if mark else (len(text), len(text))
+        found = text[start:end].lower().split()
+        if found:
+            yield start, end, found
+        start = following
+
+
 def units(docs: DataFrame, ends: str, least_words: int, key: str = "doc_id",
           text: str = "text") -> DataFrame:
     """One row per unit of at least ``least_words`` words.
@@ -33,11 +45,8 @@ def units(docs: DataFrame, ends: str, least_words: int, key: str = "doc_id",
             rows, nths, starts, finishes, digests, copies, sizes = [], [], [], [], [], [], []
             for row, value in enumerate(batch.column("text").to_pylist()):
                 seen: Counter = Counter()
-                start, nth, value = 0, 0, value or ""
-                while start < len(value):
-                    mark = cut.search(value, start)
-                    end, following = mark.span() if mark else (len(value), len(value))
-                    found = value[start:end].lower().split()
+                nth = 0
+                for start, end, found in pieces(value or "", cut):
                     if len(found) >= least_words:
                         digest = xxhash.xxh3_64_intdigest(" ".join(found)) - (1 << 63)
                         rows.append(row)
@@ -49,7 +58,6 @@ def units(docs: DataFrame, ends: str, least_words: int, key: str = "doc_id",
                         sizes.append(len(found))
                         seen[digest] += 1
                         nth += 1
-                    start = following
             at = pa.array(rows, pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key").take(at), batch.column("print").take(at),

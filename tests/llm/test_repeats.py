@@ -58,6 +58,18 @@ def test_shared_blocks_go_from_the_later_document(spark):
     assert all(not set(found[k].text.split("\n")) & set(block) for k in range(10, 60))
 
 
+def test_blocks_of_short_lines_that_others_hold_singly(spark):
+    verse = [f"short line {i}" for i in range(12)]
+    texts = {i: f"own text {i}\n{line}\nother text {i}" for i, line in enumerate(verse)}
+    texts |= {50: "\n".join(verse), 60: "\n".join(["Mine.", *verse, "Mine too."]),
+              70: "\n".join([verse[3], "Mine.", verse[5]])}
+    found = {r.doc_id: r.text for r in delete_shared_blocks(
+        spark.createDataFrame(list(texts.items()), SCHEMA)).collect()}
+    assert found[60].split() == ["Mine.", "Mine", "too."]
+    assert {key: text for key, text in found.items() if key != 60} == {
+        key: text for key, text in texts.items() if key != 60}
+
+
 def test_repeated_passages_keep_the_earliest(spark):
     rng = random.Random(3)
     own = lambda n: " ".join(sentence(rng) for _ in range(n))
