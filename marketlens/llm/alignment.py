@@ -2,8 +2,9 @@
 
 A run is the fewest neighbouring lines, from a line on or up to it, that have enough words. Each
 run leads its document to the first one that holds it, so every line of a shared block leads to
-a document that holds enough of the block. The two are aligned by patience diff, and common
-blocks are deleted from the later document.
+a document that holds enough of the block. The two are aligned by patience diff, and by equal
+shifts where their blocks differ in order or number. Common blocks are deleted from the later
+document.
 """
 
 from __future__ import annotations
@@ -45,28 +46,39 @@ def longest_rising(pairs: list[tuple[int, int]]) -> list[int]:
     return chain[::-1]
 
 
+def long_blocks(lines: list[dict], least_words: int) -> Iterator[dict]:
+    """The lines of all blocks that are adjacent in both documents and have enough words."""
+    block: list[dict] = []
+    for line in [*lines, None]:
+        if block and (line is None or line["nth"] != block[-1]["nth"] + 1
+                      or line["there"] != block[-1]["there"] + 1):
+            if sum(entry["words"] for entry in block) >= least_words:
+                yield from block
+            block = []
+        if line is not None:
+            block.append(line)
+
+
 def common_blocks(lines: list[dict], least_words: int) -> list[dict]:
     """Spans of one document's lines that align with other documents, adjacent lines joined.
 
-    ``lines`` holds, per line and other document, the line's place in both.
+    ``lines`` holds, per line and other document, the line's place in both. A line may have
+    several places in the other document, and several lines may have the same one.
     """
     by_other = defaultdict(list)
     for line in lines:
         by_other[line["of"]].append(line)
     best: dict[int, dict] = {}
     for of in sorted(by_other):
-        mine = sorted(by_other[of], key=lambda line: line["nth"])
-        block: list[dict] = []
-        for i in longest_rising([(line["nth"], line["there"]) for line in mine]) + [None]:
-            line = mine[i] if i is not None else None
-            if block and (line is None or line["nth"] != block[-1]["nth"] + 1
-                          or line["there"] != block[-1]["there"] + 1):
-                if sum(entry["words"] for entry in block) >= least_words:
-                    for entry in block:
-                        best.setdefault(entry["nth"], entry)
-                block = []
-            if line is not None:
-                block.append(line)
+        # A line's last place comes first, so that a rising run takes only one of them.
+        mine = sorted(by_other[of], key=lambda line: (line["nth"], -line["there"]))
+        chain = longest_rising([(line["nth"], line["there"]) for line in mine])
+        for line in long_blocks([mine[i] for i in chain], least_words):
+            best.setdefault(line["nth"], line)
+        if len(chain) < len(mine):  # some blocks are in another order, or there more than once
+            mine.sort(key=lambda line: (line["there"] - line["nth"], line["nth"]))
+            for line in long_blocks(mine, least_words):
+                best.setdefault(line["nth"], line)
     spans: list[dict] = []
     last = -2
     for nth in sorted(best):
@@ -130,7 +142,8 @@ def shared_blocks(docs: DataFrame, least_words: int = 8, key: str = "doc_id",
     """Blocks of lines to delete: ``key``, ``print`` and ``removed`` spans in code points.
 
     A block has at least ``least_words`` words; ``of`` is the earlier document (by key) that
-    has it. Keys are integers; rows that share a key count as one document and rows with a null key keep
+    has it. Every such block goes that any earlier document has, in whatever order. Keys are
+    integers; rows that share a key count as one document and rows with a null key keep
     everything. Each run is compared with its first holder only, so the work grows with the
     number of lines.
     """

@@ -70,6 +70,32 @@ def test_blocks_of_short_lines_that_others_hold_singly(spark):
         key: text for key, text in texts.items() if key != 60}
 
 
+def test_blocks_in_another_order_and_further_copies(spark):
+    rng = random.Random(8)
+    first, second = ([sentence(rng) for _ in range(n)] for n in (4, 3))
+    texts = {1: "\n".join([*first, "Between.", *second]),
+             2: "\n".join([*second, "Mine.", *first, *second, first[2]])}
+    found = {r.doc_id: r.text for r in delete_shared_blocks(
+        spark.createDataFrame(list(texts.items()), SCHEMA)).collect()}
+    assert found[1] == texts[1] and found[2].split() == ["Mine."]
+
+
+def test_every_shared_block_goes(spark):
+    rng = random.Random(9)
+    texts = {key: [rng.choice(["a", "b c", "d e f", "g h i j", "k l m n o p q r s"])
+                   for _ in range(rng.randint(0, 14))] for key in range(60)}
+    found = {r.doc_id: r.text for r in delete_shared_blocks(spark.createDataFrame(
+        [(key, "\n".join(lines)) for key, lines in texts.items()], SCHEMA)).collect()}
+    held = set()
+    for key, lines in texts.items():
+        blocks = [(i, j) for i in range(len(lines)) for j in range(i + 1, len(lines) + 1)
+                  if len(" ".join(lines[i:j]).split()) >= 8]
+        gone = {n for i, j in blocks if tuple(lines[i:j]) in held for n in range(i, j)}
+        assert found[key].split() == " ".join(
+            line for n, line in enumerate(lines) if n not in gone).split()
+        held |= {tuple(lines[i:j]) for i, j in blocks}
+
+
 def test_repeated_passages_keep_the_earliest(spark):
     rng = random.Random(3)
     own = lambda n: " ".join(sentence(rng) for _ in range(n))
