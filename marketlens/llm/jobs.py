@@ -89,13 +89,12 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Passages of each document that repeat an earlier one, with what is left of its text.
+    """All documents without the passages that repeat an earlier one.
 
-    One row per document that loses text; ``removed`` has the original offsets of each passage
-    and the document that keeps it.
+    ``removed`` has the original offsets of each passage and the document that keeps it.
     """
-    cut = passages.remove_repeated_passages(read(spark, root, "documents").select("doc_id", "text"))
-    return cut.where(F.size("removed") > 0)
+    return passages.remove_repeated_passages(
+        read(spark, root, "documents").select("doc_id", "text"))
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

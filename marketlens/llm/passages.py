@@ -2,7 +2,7 @@
 
 Sentences and lines are normalised and hashed; of each digest the earliest occurrence by
 document key stays. A run of repeated sentences goes when it has enough words, so short common
-phrases stay in place.
+phrases stay in place. A few words between repeated sentences go only if they are repeated there.
 """
 
 from __future__ import annotations

@@ -31,12 +31,13 @@ def pieces(text: str, cut: re.Pattern) -> Iterator[tuple[int, int, list[str]]]:
 
 def units(docs: DataFrame, ends: str, least_words: int, key: str = "doc_id",
           text: str = "text") -> DataFrame:
-    """One row per unit of at least ``least_words`` words.
+    """One row per unit that has words.
 
     Columns: ``key``, ``print`` (hash of the whole text), ``nth`` (number of the unit among
     those of its text), ``start`` and ``end`` (code points, end exclusive), ``digest`` of the
     unit in lower case with single spaces, ``copy`` (equal units before it in the text) and
-    ``words``. Null texts have no units.
+    ``words``. The digest of a unit under ``least_words`` words covers the unit before it too, so
+    short ones are equal only where they follow the same text. Null texts have no units.
     """
     cut = re.compile(ends)
 
@@ -45,19 +46,21 @@ def units(docs: DataFrame, ends: str, least_words: int, key: str = "doc_id",
             rows, nths, starts, finishes, digests, copies, sizes = [], [], [], [], [], [], []
             for row, value in enumerate(batch.column("text").to_pylist()):
                 seen: Counter = Counter()
-                nth = 0
-                for start, end, found in pieces(value or "", cut):
-                    if len(found) >= least_words:
-                        digest = xxhash.xxh3_64_intdigest(" ".join(found)) - (1 << 63)
-                        rows.append(row)
-                        nths.append(nth)
-                        starts.append(start)
-                        finishes.append(end)
-                        digests.append(digest)
-                        copies.append(seen[digest])
-                        sizes.append(len(found))
-                        seen[digest] += 1
-                        nth += 1
+                before = b""
+                for nth, (start, end, found) in enumerate(pieces(value or "", cut)):
+                    unit = " ".join(found).encode("utf-8", "replace")
+                    if len(found) < least_words:
+                        unit = before + b"\n" + unit
+                    before = xxhash.xxh3_64_digest(unit)
+                    digest = int.from_bytes(before) - (1 << 63)
+                    rows.append(row)
+                    nths.append(nth)
+                    starts.append(start)
+                    finishes.append(end)
+                    digests.append(digest)
+                    copies.append(seen[digest])
+                    sizes.append(len(found))
+                    seen[digest] += 1
             at = pa.array(rows, pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key").take(at), batch.column("print").take(at),

@@ -2,6 +2,7 @@
 
 import random
 
+from marketlens.llm import jobs
 from marketlens.llm.alignment import common_blocks, delete_shared_blocks, longest_rising
 from marketlens.llm.passages import remove_repeated_passages
 
@@ -112,6 +113,22 @@ def test_repeated_passages_keep_the_earliest(spark):
     assert passage not in found[9].text and len(found[9].removed) == 2
 
 
+def test_short_text_between_repeated_passages_stays(spark):
+    rng = random.Random(10)
+    first, second = (" ".join(sentence(rng) for _ in range(3)) for _ in range(2))
+    texts = {1: f"{first} Price 5. {second}", 2: f"{first} Price 7. {second}",
+             3: f"{first} Price 5. {second}", 4: "Yes.", 5: f"{first} Yes. {second}"}
+    found = {r.doc_id: r for r in remove_repeated_passages(
+        spark.createDataFrame(list(texts.items()), SCHEMA)).collect()}
+    assert [found[key].text.strip() for key in (2, 3, 4, 5)] == ["Price 7.", "", "Yes.", "Yes."]
+    assert len(found[3].removed) == 1
+
+
+def test_all_documents_are_returned(spark, sf001):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet")
+    assert jobs.repeated_passages(spark, sf001).count() == documents.count()
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"line {i} of a very long text with words" for i in range(20_000))
     rows = [(1, None, "x"), (2, "", None), (3, "\n\n", "y"), (None, long, "z"), (4, long, "a"),
