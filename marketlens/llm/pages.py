@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from marketlens.llm.common import slices, with_columns, without
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("head title script style template noscript iframe object svg canvas audio video "
-                   "datalist select textarea math".split())
+UNSEEN = frozenset("head title script style template noscript iframe object canvas audio video "
+                   "datalist annotation annotation-xml".split())
+UNDRAWN = frozenset("defs desc metadata symbol clippath mask marker pattern".split())  # in drawings
+QUIET = frozenset(("svg", "select"))  # show no text of their own, but that of these elements:
+SPOKEN = frozenset(("text", "foreignobject", "option"))
 RAW = frozenset("script style textarea title iframe noscript".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr".split())
 BLOCKS = SPACED | frozenset(
@@ -32,20 +35,31 @@ ENDED_BY = {
     "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr"}, {"table"}),
     "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "caption"}, {"table"}), "thead": ({"caption"}, {"table"}),
-    "body": ({"head"}, set()),
+    "body": ({"head"}, set()), "option": ({"option"}, {"select", "datalist"}),
 }
 _PARAGRAPH = ({"p"}, {"td", "th", "table", "button", "object"})
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)"""
                   r"""((?:[^>"']|"[^"]*"|'[^']*')*+)>?""", re.DOTALL)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|style\s*=\s*(?:"[^"]*|'[^']*|\S*)"""
-                     r"""(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s/=][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_HIDDEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.IGNORECASE)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
+def attribute_values(attributes: str) -> dict[str, str]:
+    """Values by lower-case name; of equal names the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
 @dataclass
 class Element:
     name: str
     seen: bool
+    quiet: bool = False
+    values: dict[str, str] = field(default_factory=dict)
+    options: list[tuple[dict[str, str], str]] = field(default_factory=list)
     number: int = 0
     rows: list[list[str]] | None = None
     outer: Layout | None = None
@@ -114,6 +128,14 @@ def table_lines(rows: list[list[str]]) -> list[str]:
                        for i, cell in enumerate(row)).rstrip() for row in cells if any(row)]
 
 
+def shown_options(select: Element) -> list[str]:
+    """What a list of choices shows: the selected one, or all if several can be selected."""
+    if "multiple" in select.values:
+        return [text for _, text in select.options]
+    chosen = [text for values, text in select.options if "selected" in values]
+    return chosen[-1:] or [text for values, text in select.options if "disabled" not in values][:1]
+
+
 class Page:
     """Renders one page while reading it once."""
 
@@ -124,15 +146,20 @@ class Page:
     def start(self, name: str, attributes: str) -> None:
         for ends, fence in [ENDED_BY.get(name, ((), ())), _PARAGRAPH if name in BLOCKS else ((), ())]:
             self._end_implied(ends, fence)
-        seen = self.open[-1].seen and name not in UNSEEN and not (
-            attributes and _HIDDEN.search(attributes))
+        values = attribute_values(attributes) if attributes else {}
+        above = self.open[-1]
+        seen = (above.seen and name not in UNSEEN and not (above.quiet and name in UNDRAWN)
+                and "hidden" not in values and not _HIDDEN.search(values.get("style", "")))
         if name in VOID:
             if seen and name == "br":
                 self.out.end(0, True)
             elif seen and name == "hr":
                 self.out.end(1)
             return
-        element = Element(name, seen)
+        if attributes.endswith("/") and (name in ("svg", "math") or self._inside("svg")
+                                         or self._inside("math")):
+            return  # drawings and formulas have elements that end themselves
+        element = Element(name, seen, name in QUIET or above.quiet and name not in SPOKEN, values)
         self.open.append(element)
         if not seen:
             return
@@ -147,6 +174,10 @@ class Page:
                 f"{parent.number}. " if parent and parent.name == "ol" else "- ")
         elif name == "table":
             element.rows = []
+        elif name == "text" and above.quiet:
+            self.out.write(" ")
+        elif name == "option" and self._inside("select"):
+            element.outer, self.out = self.out, Layout()
         elif name in ("tr", "td", "th"):
             table = self._table()
             if table and (name == "tr" or not table.rows):
@@ -169,8 +200,8 @@ class Page:
                 return  # a stray end tag does not reach out of its cell
 
     def write(self, text: str) -> None:
-        if self.open[-1].seen and text:
-            self.out.write(unescape(text), self._inside("pre"))
+        if self.open[-1].seen and not self.open[-1].quiet and text:
+            self.out.write(unescape(text), self._inside("pre") or self.open[-1].name == "textarea")
 
     def text(self) -> str:
         while len(self.open) > 1:
@@ -197,8 +228,16 @@ class Page:
         if not element.seen:
             return
         if element.outer is not None:
-            cell, self.out = self.out.text(), element.outer
-            self._table().rows[-1].append(cell)
+            inner, self.out = self.out.text(), element.outer
+            if element.name == "option":
+                select = next(e for e in reversed(self.open) if e.name == "select")
+                select.options.append((element.values, inner))
+            else:
+                self._table().rows[-1].append(inner)
+        elif element.name == "select":
+            self.out.write(" ".join(shown_options(element)))
+        elif element.name == "text" and self.open[-1].quiet:
+            self.out.write(" ")
         elif element.rows is not None:
             for line in table_lines(element.rows):
                 self.out.write(line, True)
@@ -225,11 +264,11 @@ def page_text(html: str | None) -> str:
             page.end(name)
             continue
         page.start(name, tag[3])
-        if name in RAW:  # holds no tags but its own end
+        if name in RAW and page.open[-1].name == name:  # holds no tags but its own end
             close = re.compile(rf"</{name}[\s>/]", re.IGNORECASE).search(html, at)
-            if not close:
-                break
-            at = close.start()
+            end = close.start() if close else len(html)
+            page.write(html[at:end].removeprefix("\n"))
+            at = end
     return page.text()
 
 

@@ -20,6 +20,16 @@ from marketlens.llm.pages import extract_text, page_text
     ("<dl><dt>t<dd>d</dl>", "t\nd"),
     ("<td>cell</td></p></div>end", "cell\n\nend"),
     ("<a title='x > y'>link</a>", "link"),
+    ('<div class="nav hidden md:flex">menu</div><p title="the hidden cost">cost', "menu\n\ncost"),
+    ("<p data-x='style=display:none'>a</p><p HIDDEN=''>no</p><p class=x hidden>no</p>", "a"),
+    ("<i aria-hidden=true>a</i><i style='color:red; Display:none'>no</i><i hidden/>no</i>", "a"),
+    ("<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math>", "x=2"),
+    ("a<svg> <title>no</title><defs/><path d='M0'/>no<text>b</text><text>c <tspan>d</tspan></text>"
+     "</svg>e", "a b c d e"),
+    ("<textarea>\na <b>\n  c</textarea> d", "a <b>\n  c d"),
+    ("in <select><option>a<option selected>b &amp; c<option>d</select> now", "in b & c now"),
+    ("<select><option disabled>a</option><option>b</option></select>", "b"),
+    ("<select multiple><option>a</option><option>b</option></select>", "a b"),
 ])
 def test_layout(html, text):
     assert page_text(html) == text
@@ -28,7 +38,8 @@ def test_layout(html, text):
 def test_broken_markup_never_fails():
     rng = random.Random(6)
     parts = ["<p>", "</p>", "<table>", "</table>", "<tr>", "<td>", "</td>", "<li>", "<ul>", "</ul>", "<",
-             ">", "<div hidden>", "</div>", "<pre>", "</pre>", "<script>", "</script>", "\"", "'", "<br>", "&#x0;"]
+             ">", "<div hidden>", "</div>", "<select>", "</select>", "<option>", "<svg>", "</svg>",
+             "<text>", "</text>", "<textarea>", "</textarea>", "<pre>", "</pre>", "<script>", "</script>", "\"", "'", "<br>", "&#x0;"]
     for _ in range(3000):
         body = [rng.choice([*parts, f" w{i} "]) for i in range(rng.randint(0, 25))]
         page_text("".join(body))
