@@ -43,10 +43,12 @@ def without(df: DataFrame, *names: str) -> DataFrame:
 
 def slices(batches: Iterator[pa.RecordBatch], column: str,
            most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that the texts of one slice stay near ``most_bytes``."""
+    """Cut Arrow batches so that the texts (or lists of ids) of one slice stay near ``most_bytes``."""
     for batch in batches:
         start, size = 0, 0
-        lengths = pa.compute.binary_length(batch.column(column)).to_pylist()
+        values = batch.column(column)
+        lengths = (pa.compute.multiply(pa.compute.list_value_length(values), 4)
+                   if pa.types.is_list(values.type) else pa.compute.binary_length(values)).to_pylist()
         for row, length in enumerate(lengths):
             if size and size + (length or 0) > most_bytes:
                 yield batch.slice(start, row - start)

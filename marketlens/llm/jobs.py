@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import (
     alignment,
+    bytepairs,
     chat,
     decontamination,
     neighbours,
@@ -134,3 +135,13 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """What every formatted conversation says when its training text is read back."""
     return chat.read_back(chat.format_conversations(turns))
+
+
+def token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of every whole document and the text they decode to, as counts and digests."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    coded = bytepairs.decode(bytepairs.encode(docs, word_tokenizer()), word_tokenizer())
+    numbers = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(numbers.cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
