@@ -16,6 +16,7 @@ from marketlens.llm import (
     bytepairs,
     chat,
     decontamination,
+    manifest,
     neighbours,
     packing,
     pages,
@@ -145,3 +146,19 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(numbers.cast("binary"), 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proofs of all documents, checked against a copy in which a seventh were altered.
+
+    The altered rows have one character more in their count; ``verified`` tells which rows pass.
+    """
+    docs = read(spark, root, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    longer = [F.col(c).cast("long") + 1 if c == "n_chars" else F.col(c) for c in columns]
+    found = manifest.manifest(docs, columns, "doc_id", "lang",
+                              F.when(altered, manifest.digest_of(*longer)))
+    return found.select("doc_id", "leaf", "subroot", "root",
+                        F.sha2(F.array_join("siblings", "").cast("binary"), 256).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
