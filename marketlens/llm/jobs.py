@@ -17,6 +17,7 @@ from marketlens.llm import (
     chat,
     decontamination,
     manifest,
+    negatives,
     neighbours,
     packing,
     pages,
@@ -148,17 +149,18 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
-def document_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Merkle proofs of all documents, checked against a copy in which a seventh were altered.
+def document_manifest(docs: DataFrame, received: dict[str, str]) -> DataFrame:
+    """Merkle proofs of all documents, and which rows of a received copy they verify.
 
-    The altered rows have one character more in their count; ``verified`` tells which rows pass.
+    ``received`` names the columns with what the copy holds, where they are others.
     """
-    docs = read(spark, root, "documents")
-    columns = ["doc_id", "source", "lang", "n_chars", "text"]
-    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
-    longer = [F.col(c).cast("long") + 1 if c == "n_chars" else F.col(c) for c in columns]
-    found = manifest.manifest(docs, columns, "doc_id", "lang",
-                              F.when(altered, manifest.digest_of(*longer)))
+    found = manifest.manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], "doc_id", "lang",
+                              received)
     return found.select("doc_id", "leaf", "subroot", "root",
                         F.sha2(F.array_join("siblings", "").cast("binary"), 256).alias("proof_sha256"),
                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Training triples: every fiftieth vector, its five nearest of the same label, three hard negatives each."""
+    return negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)

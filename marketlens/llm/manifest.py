@@ -9,7 +9,9 @@ reduction, joins the proofs and folds claimed leaves up to the root in one go.
 
 from __future__ import annotations
 
+from functools import reduce
 from hashlib import sha256
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -73,15 +75,15 @@ def numbered(nodes: DataFrame, tree: str, *order: str) -> DataFrame:
 
 def _tops(nodes: DataFrame, bits: int) -> DataFrame:
     """The top node of each superblock, as nodes of a smaller tree."""
-    def reduce(key: tuple[str, int], block: pd.DataFrame) -> pd.DataFrame:
+    def top(key: tuple[str, int], block: pd.DataFrame) -> pd.DataFrame:
         total = int(block["total"].iloc[0])
-        top = _levels(block.sort_values("place")["digest"].tolist(), total, bits)[-1][0]
+        digest = _levels(block.sort_values("place")["digest"].tolist(), total, bits)[-1][0]
         return pd.DataFrame({"tree": [key[0]], "place": [key[1]], "total": [((total - 1) >> bits) + 1],
-                             "digest": [top]})
+                             "digest": [digest]})
 
     return nodes.select("tree", "place", "total", "digest").groupBy(
         "tree", F.shiftright("place", bits).alias("block")).applyInPandas(
-        reduce, f"{NODES}, digest string")
+        top, f"{NODES}, digest string")
 
 
 def _outer(nodes: DataFrame, bits: int) -> DataFrame:
@@ -129,22 +131,26 @@ def _proven(nodes: DataFrame, outer: DataFrame, bits: int) -> DataFrame:
 
 
 def manifest(rows: DataFrame, columns: list[str], key: str, group: str,
-             claimed: Column | None = None, bits: int = BITS) -> DataFrame:
+             received: dict[str, str] | None = None, bits: int = BITS) -> DataFrame:
     """One root over all ``rows``, and per row its proof.
 
     The digests of ``columns`` are the leaves. Within a ``group`` they are ordered by the integer
     ``key``, equal keys by digest, nulls first; groups are ordered by their bytes, null first.
     Returns ``key``, ``leaf``, ``subroot`` (of the group), ``root``, the proof as ``siblings`` and
-    ``sides`` (see :func:`fold`), and ``folded_root``: where the digest ``claimed`` for the row,
-    or else its own, leads with that proof. It equals ``root`` if the claim is true. Repeated rows
-    are leaves of their own; an empty table gives an empty manifest.
+    ``sides`` (see :func:`fold`), and ``folded_root``: where the row leads with that proof. If
+    ``received`` names, for some of ``columns``, other ones with what a copy of the table holds, the
+    copy is folded; where it differs from the row, it does not lead to ``root``. Repeated rows are
+    leaves of their own; an empty table gives an empty manifest.
     """
+    held = {c: F.col(f"`{(received or {}).get(c, c)}`") for c in columns}
+    differs = reduce(or_, (~F.col(f"`{c}`").eqNullSafe(v) for c, v in held.items() if c in (received or {})),
+                     F.lit(False))
     # Without nulls, so that the key can tell groups apart in joins; "-" comes before "=".
     tree = F.coalesce(F.concat(F.lit("="), F.col(f"`{group}`").cast("string")), F.lit("-"))
     leaves = settled(rows.select(
         tree.alias("tree"), F.col(f"`{key}`").alias("key"),
         digest_of(*(F.col(f"`{c}`") for c in columns)).alias("digest"),
-        (F.lit(None) if claimed is None else claimed).cast("string").alias("claimed")))
+        F.when(differs, digest_of(*held.values())).alias("claimed")))
     leaves = settled(numbered(leaves, "tree", "key", "digest"))
     above = settled(_outer(leaves, bits))
     groups = numbered(above.where("block = 0").select(

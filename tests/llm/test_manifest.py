@@ -60,7 +60,11 @@ def seventh(row):
 
 def test_corpus_equals_plain_tree(spark, sf0001):
     rows = [r.asDict() for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()]
-    found = sorted(tuple(r) for r in jobs.document_manifest(spark, sf0001).collect())
+    # Made up: a copy in which the count of a seventh of the rows was altered.
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumn(
+        "held", F.when(altered, F.col("n_chars") + 1).otherwise(F.col("n_chars")))
+    found = sorted(tuple(r) for r in jobs.document_manifest(docs, {"n_chars": "held"}).collect())
     assert found == plain(rows, seventh)
     assert {r[6] for r in found} == {True, False}
 
