@@ -52,3 +52,9 @@ def ts_lit(value) -> Column:
 def years_before(as_of, years: int) -> Column:
     """The date ``years`` calendar years before ``as_of``."""
     return F.add_months(F.lit(as_date(as_of)), -12 * years)
+
+
+def years_before_day(as_of, years: int) -> _dt.date:
+    """The same as a value: 29 February goes to the 28th."""
+    day = as_date(as_of)
+    return day.replace(year=day.year - years, day=28 if (day.month, day.day) == (2, 29) else day.day)

@@ -20,6 +20,7 @@ from ..sources import bars as src
 from ..sources import profiles as prof
 from ..sources import sinks
 from ..sources import ticks as tick_src
+from ..sources.daily import DailyTable
 from ..sources.statements import unpivot_statements
 from ..tables import SCHEMAS, Tables
 from . import feeds, forecast, quotes
@@ -36,31 +37,16 @@ def _run_id(*parts) -> str:
 
 def ingest_daily_bars_job(spark: SparkSession, root: str, table: str | None = None,
                           quarantine: str | None = None) -> DataFrame:
-    """Merge landed daily bars into the clean bar table; set null or NaN closes aside."""
+    """Merge landed daily bars into the clean bar table; set null or NaN closes aside.
+
+    Only the dates that ``root`` has bars of are written. Reports over a folder that holds the
+    table as ``clean_bars`` read it instead of cleaning the landed bars again.
+    """
     table, quarantine = _places(spark, table, quarantine)
     raw = Tables(spark, root).bars
     sinks.append_quarantine(src.unusable_close(raw), quarantine, _run_id("bars", root))
-    existing = sinks.read_if_exists(spark, table, _clean_schema(spark, raw))
-    if existing is not None:
-        # Existing clean rows compete with the new fetches under the same rule.
-        as_raw = existing.select("symbol", F.lit(None).cast("timestamp").alias("ts"), "tz",
-                                 "open", "high", "low", "close", "volume", "fetched_at", "date")
-        fresh = src.usable_close(raw).select(
-            src.normalize_symbol().alias("symbol"), "ts", "tz", "open", "high", "low", "close",
-            "volume", "fetched_at", src.local_date("ts", "tz").alias("date"))
-        candidates = as_raw.unionByName(fresh)
-        order = F.struct("fetched_at", "close", "volume", "open", "high", "low", "tz")
-        winner = F.max_by(F.struct("tz", "open", "high", "low", "close", "volume", "fetched_at"),
-                          order)
-        merged = (candidates.groupBy("symbol", "date").agg(winner.alias("w"))
-                  .select("symbol", "date", "w.*"))
-    else:
-        merged = src.clean_daily_bars(raw)
-    return sinks.replace_table(merged.select(*src.DAILY_COLUMNS), table)
-
-
-def _clean_schema(spark, raw):
-    return src.clean_daily_bars(raw).select(*src.DAILY_COLUMNS).schema
+    return DailyTable(spark, table, src.DAILY_SCHEMA).merge(
+        src.clean_daily_bars(raw), src.latest_fetches)
 
 
 def ingest_intraday_bars_job(spark: SparkSession, root: str, table: str | None = None,

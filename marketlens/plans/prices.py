@@ -2,29 +2,44 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timefn import as_date
+from ..functions.timefn import as_date, years_before_day
 from ..operators import boards, indicators as ind
 from ..operators.gaps import bar_gaps
 from ..operators.snapshots import latest_two_bars as _ltb
 from ..operators.snapshots import price_change as _price_change
+from ..session import prepare
 from ..sources import bars as src
+from ..sources.daily import DailyTable
 from ..tables import Tables
 
 AS_OF = "2027-01-08"
 
 
 def clean_bars(spark: SparkSession, root: str, as_of=None, years: int | None = None,
-               members: DataFrame | None = None) -> DataFrame:
-    """Clean daily bars; with ``as_of`` (and ``years``) the raw scan is bounded first.
+               members: DataFrame | None = None, symbols: list[str] | None = None) -> DataFrame:
+    """Clean daily bars of a folder, from its maintained table ``clean_bars`` if it has one.
 
-    The bounds only drop raw rows that cannot fall in the window, so the clean
-    bars inside it are exactly those of the whole table. ``members`` keeps only the
-    symbols that it lists.
+    With ``as_of`` (and ``years``) the scan is bounded first. On the maintained table, the bounds
+    skip whole months, and ``symbols`` (upper-case) skip row groups. Otherwise the landed bars are
+    cleaned: the bounds only drop raw rows that cannot fall in the window, so the clean bars inside
+    it are exactly those of the whole table. ``members`` keeps only the symbols that it lists.
     """
+    table = DailyTable(spark, os.path.join(root, "clean_bars"), src.DAILY_SCHEMA)
+    if table.exists():
+        prepare(spark)
+        since = None if as_of is None or years is None else years_before_day(as_of, years)
+        rows = table.read(since, as_of)
+        if members is not None:
+            rows = rows.join(members.select("symbol").distinct(), "symbol", "left_semi")
+        return rows if symbols is None else rows.where(F.col("symbol").isin(symbols))
     raw = src.raw_window(Tables(spark, root).bars, as_of, years)
+    if symbols is not None:
+        raw = raw.where(src.normalize_symbol().isin(symbols))
     return src.clean_daily_bars(raw if members is None else src.of_symbols(raw, members))
 
 
@@ -40,7 +55,8 @@ def exchange_dates(spark: SparkSession, root: str) -> DataFrame:
 def scan_bars(spark: SparkSession, root: str, symbols=None, period: str = "1y",
               as_of=AS_OF) -> DataFrame:
     years = int(period[:-1]) if period.endswith("y") else None
-    return src.scan_bars(clean_bars(spark, root, as_of, years), symbols, period, as_of)
+    wanted = sorted({s.strip().upper() for s in symbols}) if symbols else None
+    return src.scan_bars(clean_bars(spark, root, as_of, years, symbols=wanted), None, period, as_of)
 
 
 def latest_two_bars(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:

@@ -13,10 +13,16 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..functions.timefn import as_date, local_date, years_before
+from ..functions.timefn import as_date, local_date, years_before, years_before_day
 
 DAILY_COLUMNS = ["symbol", "date", "tz", "open", "high", "low", "close", "volume", "fetched_at"]
+DAILY_SCHEMA = T.StructType(
+    [T.StructField("symbol", T.StringType()), T.StructField("date", T.DateType()),
+     T.StructField("tz", T.StringType())]
+    + [T.StructField(c, T.DoubleType()) for c in ("open", "high", "low", "close")]
+    + [T.StructField("volume", T.LongType()), T.StructField("fetched_at", T.TimestampType())])
 INTRADAY_COLUMNS = ["symbol", "freq", "ts", "local_date", "tz", "open", "high", "low",
                     "close", "volume"]
 
@@ -67,23 +73,25 @@ def raw_window(raw: DataFrame, as_of=None, years: int | None = None) -> DataFram
     upper = F.lit(str(day + _dt.timedelta(days=ZONE_MARGIN_DAYS))).cast("timestamp")
     df = raw.where(F.col("ts") < upper)
     if years is not None:
-        start = day.replace(year=day.year - years) if not (day.month == 2 and day.day == 29) \
-            else day.replace(year=day.year - years, day=28)
+        start = years_before_day(day, years)
         lower = F.lit(str(start - _dt.timedelta(days=ZONE_MARGIN_DAYS))).cast("timestamp")
         df = df.where(F.col("ts") >= lower)
     return df
 
 
-def clean_daily_bars(raw: DataFrame) -> DataFrame:
-    """One clean bar per (symbol, exchange-local date).
+def daily_rows(raw: DataFrame) -> DataFrame:
+    """Raw bars with a usable close, under their normalised symbol and exchange-local date."""
+    return usable_close(raw).select(
+        normalize_symbol().alias("symbol"), local_date("ts", "tz").alias("date"),
+        "tz", "open", "high", "low", "close", "volume", "fetched_at")
+
+
+def latest_fetches(rows: DataFrame) -> DataFrame:
+    """One row per (symbol, date).
 
     The winner has the greatest fetched_at, then close, then volume; the
     remaining fields only break exact ties so the choice is deterministic.
-    Rows with a null or NaN close are removed before the choice.
     """
-    rows = usable_close(raw).select(
-        normalize_symbol().alias("symbol"), local_date("ts", "tz").alias("date"),
-        "tz", "open", "high", "low", "close", "volume", "fetched_at")
     order = F.struct("fetched_at", "close", "volume", "open", "high", "low", "tz")
     winner = F.max_by(F.struct("tz", "open", "high", "low", "close", "volume", "fetched_at"),
                       order)
@@ -91,6 +99,11 @@ def clean_daily_bars(raw: DataFrame) -> DataFrame:
             .select("symbol", "date", "w.*"))
 
 
+def clean_daily_bars(raw: DataFrame) -> DataFrame:
+    """One clean bar per (symbol, exchange-local date); rows with a null or NaN close are left out."""
+    return latest_fetches(daily_rows(raw))
+
+
 def scan_bars(clean: DataFrame, symbols=None, period: str = "1y",
               as_of="2027-01-08") -> DataFrame:
     """Clean bars of chosen symbols over a trailing period ending at ``as_of``.
