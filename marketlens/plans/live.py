@@ -64,25 +64,17 @@ def stream_minute_bars_5m(spark: SparkSession, root: str, max_delay_s: float = 6
 
 
 def stream_price_board(spark: SparkSession, root: str, max_delay_s: float = 600) -> DataFrame:
-    """Index and commodity-FX boards rebuilt from the minute-bar stream after each batch."""
+    """Index and commodity-FX boards kept by the trade stream, from closes held per symbol."""
     prepare(spark)
     t = Tables(spark, root)
     fast = prof.wide_bags(t.profiles).select(
         "symbol", prof.first_num(["previousClose", "previous_close"], "fast").alias("fprev"))
-    board_dir = run_path(spark, "price_board")
-    base = run_path(spark, "minute_bars")
+    base = run_path(spark, "price_board")
     out = os.path.join(base, "out")
-
-    def rebuild(session, batch_id):
-        bars = live_ticks.read_minute_bars(session, out)
-        live_boards.rebuild_price_board(session, bars, fast, t.universes, board_dir, batch_id)
-
-    qs = live_ticks.start_minute_bars(live_ticks.read_tick_stream(spark, root), out,
-                                      os.path.join(base, "checkpoint"), max_delay_s,
-                                      on_batch=rebuild)
-    for q in qs:
-        q.awaitTermination()
-    return live_boards.read_price_board(spark, board_dir)
+    live_boards.start_price_board(
+        live_ticks.read_tick_stream(spark, root), fast, t.universes, out,
+        os.path.join(base, "checkpoint"), max_delay_s).awaitTermination()
+    return live_boards.read_price_board(spark, out)
 
 
 def stream_top_news(spark: SparkSession, root: str) -> DataFrame:

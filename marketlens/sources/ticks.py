@@ -36,3 +36,8 @@ def clean_ticks(raw: DataFrame) -> DataFrame:
     order = F.struct("recv_ts", "price", "size", "ts", "symbol")
     winner = F.min_by(F.struct("symbol", "ts", "price", "size", "recv_ts"), order)
     return rows.groupBy("seq").agg(winner.alias("w")).select("seq", "w.*")
+
+
+def delay_seconds() -> Column:
+    """How long after the trade its print arrived."""
+    return (F.unix_micros("recv_ts") - F.unix_micros("ts")) / F.lit(1e6)

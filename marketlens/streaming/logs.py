@@ -75,10 +75,21 @@ def published_batch(spark: SparkSession, table: str):
     return None if row is None else row["b"]
 
 
+def before(spark: SparkSession, table: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """What the batch before this one published; empty for the first.
+
+    A stream numbers its batches without gaps and ends each before the next, so this reads one
+    folder however many batches there were.
+    """
+    path = _batch_dir(os.path.join(table, "content"), batch_id - 1)
+    if batch_id == 0 or not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_published(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """The content published by the latest batch (empty before the first one)."""
     b = published_batch(spark, table)
-    content = _read(spark, os.path.join(table, "content"), schema)
     if b is None:
-        return content.where(F.lit(False)).drop("batch")
-    return content.where(F.col("batch") == F.lit(b)).drop("batch")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(_batch_dir(os.path.join(table, "content"), b))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.intraday import FREQS, ohlcv_aggs
-from ..sources.ticks import TICK_COLUMNS, clean_ticks, invalid_ticks, valid_ticks
+from ..sources.ticks import TICK_COLUMNS, clean_ticks, delay_seconds, invalid_ticks, valid_ticks
 from ..tables import SCHEMAS
 from . import logs
 
@@ -40,10 +40,6 @@ def read_tick_stream(spark: SparkSession, folder: str, name: str = "ticks",
     return logs.landed(spark, folder, name, SCHEMAS["ticks"], max_files)
 
 
-def delay_seconds() -> F.Column:
-    return (F.unix_micros("recv_ts") - F.unix_micros("ts")) / F.lit(1e6)
-
-
 def start_tick_ingest(stream: DataFrame, out: str, checkpoint: str, available_now=True):
     """Start the ingest stream: valid rows to ``out/clean``, bad ones to ``out/quarantine``."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -72,17 +68,14 @@ def minute_bar_stream(stream: DataFrame, max_delay_s: float, freq: str = "1m") -
 
 
 def start_minute_bars(stream: DataFrame, out: str, checkpoint: str, max_delay_s: float = 600,
-                      available_now: bool = True, on_batch=None, freq: str = "1m"):
+                      available_now: bool = True, freq: str = "1m"):
     """Start the bar stream and the late-trade stream over the same source.
 
     Bars of length ``freq`` are upserted to ``out/bars``; trades later than ``max_delay_s`` go to
-    ``out/late``. ``on_batch(spark, batch_id)`` runs after each bar batch is
-    written, for tables rebuilt from the bars.
+    ``out/late``.
     """
     def write_bars(batch: DataFrame, batch_id: int) -> None:
         logs.upsert(batch, os.path.join(out, "bars"), batch_id)
-        if on_batch is not None:
-            on_batch(batch.sparkSession, batch_id)
 
     def write_late(batch: DataFrame, batch_id: int) -> None:
         logs.append_batch(batch, os.path.join(out, "late"), batch_id)

@@ -1,11 +1,16 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from marketlens.operators import intraday
+from marketlens.operators.headlines import scored_feed
 from marketlens.sources import ticks as tick_src
+from marketlens.streaming import boards as live_boards
+from marketlens.streaming import logs
+from marketlens.streaming import news as live_news
 from marketlens.streaming import ticks as live_ticks
-from marketlens.tables import read_table
+from marketlens.tables import SCHEMAS, read_table
 
 
 def _split_ticks(spark, sf_dir, dest, parts=3):
@@ -109,3 +114,42 @@ def test_price_board_stream_equals_batch_board(spark, sf001):
 
     assert rows(got) == rows(want)
     assert {r["board"] for r in got.collect()} == {"indices", "commodities_fx"}
+
+
+def _board_rows(df):
+    return sorted((r["board"], r["symbol"], r["price"], r["change"], r["change_pct"],
+                   tuple(r["sparkline"] or ()), r["status"], r["error"]) for r in df.collect())
+
+
+def test_price_board_keeps_its_state_across_restarts(spark, sf0001, tmp_dir):
+    raw = read_table(spark, sf0001, "ticks")
+    # Made up: a hundredth of the trades arrives first, so that earlier minutes are revised.
+    parts = [raw.where("seq % 100 = 7"), raw.where("seq % 100 < 7"), raw.where("seq % 100 >= 5")]
+    fast = spark.createDataFrame([], "symbol string, fprev double")
+    universes = read_table(spark, sf0001, "universes")
+    out, landing = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "in")
+    for number, part in enumerate(parts):  # one stream after the other, from one checkpoint
+        part.coalesce(1).write.parquet(f"{landing}/ticks.parquet{number}")
+        live_boards.start_price_board(live_ticks.read_tick_stream(spark, landing), fast, universes, out,
+                                      os.path.join(tmp_dir, "state")).awaitTermination()
+    want = live_boards.price_board(_batch_bars(spark, sf0001, 600), fast, universes)
+    got = live_boards.read_price_board(spark, out)
+    assert _board_rows(got) == _board_rows(want)
+    assert any(r["sparkline"] for r in got.collect())
+    lines = spark.read.parquet(f"{out}/lines/content/batch={2:012d}")
+    assert lines.count() == lines.select("symbol").distinct().count() <= universes.count()
+
+
+def test_top_news_keeps_one_reply_per_provider(spark, sf0001, tmp_dir):
+    replies = read_table(spark, sf0001, "news_payloads")
+    lexicon, out = read_table(spark, sf0001, "lexicon"), os.path.join(tmp_dir, "out")
+    for number in range(3):
+        part = replies.where(F.pmod(F.xxhash64("fetched_at"), F.lit(3)) == number)
+        part.coalesce(1).write.parquet(f"{tmp_dir}/in/news_payloads.parquet{number}")
+        stream = logs.landed(spark, f"{tmp_dir}/in", "news_payloads", SCHEMAS["news_payloads"])
+        live_news.start_top_news(stream, lexicon, out, os.path.join(tmp_dir, "state")).awaitTermination()
+    newest = replies.where("query = 'SPY'").agg(F.max("fetched_at")).first()[0] + dt.timedelta(microseconds=1)
+    want = scored_feed(replies.where("query = 'SPY'"), lexicon, newest).drop("query")
+    assert sorted(map(str, live_news.read_top_news(spark, out).collect())) == sorted(
+        map(str, want.select(*live_news.TOP_NEWS_SCHEMA.names).collect()))
+    assert spark.read.parquet(f"{out}/replies/content/batch={2:012d}").count() <= 3
