@@ -34,8 +34,9 @@ MODEL_FIELDS = [
     ("train_metric", T.DoubleType()), ("n_folds", T.IntegerType()), ("accuracy", T.DoubleType()),
     ("base", T.DoubleType()), ("learning_rate", T.DoubleType()), ("nodes_per_tree", T.IntegerType()),
     ("node_feature", T.ArrayType(T.IntegerType())), ("node_threshold", T.ArrayType(T.DoubleType())),
-    ("node_value", T.ArrayType(T.DoubleType())),
+    ("node_value", T.ArrayType(T.DoubleType())), ("error", T.StringType()),
 ]
+FAILED = "failed"  # kind of the row that stands for a group whose models could not be fitted
 MODEL_SCHEMA = T.StructType([T.StructField(n, t) for n, t in MODEL_FIELDS])
 STORE_SCHEMA = T.StructType(
     [T.StructField(n, t) for n, t in MODEL_FIELDS[:3]]
@@ -84,7 +85,7 @@ def _row(key, kind, n, feats, model, **extra):
             "nodes_per_tree": int(model["nodes"]),
             "node_feature": model["feature"].astype(np.int32).tolist(),
             "node_threshold": model["threshold"].astype(np.float64).tolist(),
-            "node_value": model["value"].astype(np.float64).tolist(), **extra}
+            "node_value": model["value"].astype(np.float64).tolist(), "error": None, **extra}
 
 
 def training_kernel(features, parts=("return", "direction", "accuracy"), final=None, fold=None,
@@ -120,15 +121,26 @@ def training_kernel(features, parts=("return", "direction", "accuracy"), final=N
             rows.append({"symbol": key[0], "horizon": key[1], "kind": "accuracy", "n_rows": n,
                          "n_trees": 0, "features": list(features), "n_folds": n_folds,
                          "accuracy": acc, "nodes_per_tree": 0, "node_feature": [],
-                         "node_threshold": [], "node_value": []})
+                         "node_threshold": [], "node_value": [], "error": None})
         return pd.DataFrame(rows, columns=names)
 
-    return kernel
+    def guarded(key, pdf):
+        try:
+            return kernel(key, pdf)
+        except Exception as e:  # one symbol's failure must not end the training of the others
+            row = dict.fromkeys(names) | {"symbol": key[0], "horizon": key[1], "kind": FAILED,
+                                          "n_rows": len(pdf), "error": f"{type(e).__name__}: {e}"}
+            return pd.DataFrame([row], columns=names)
+
+    return guarded
 
 
 def fit_models(training: DataFrame, features, parts=("return", "direction", "accuracy"),
                final=None, fold=None, embargo: int = 0) -> DataFrame:
-    """One model row per (symbol, horizon, kind) from the training rows."""
+    """One model row per (symbol, horizon, kind) from the training rows.
+
+    A (symbol, horizon) whose fit fails has one row of kind ``failed`` with its ``error`` instead.
+    """
     cols = ["symbol", "horizon", "row_index", *features, "target_return", "target_up"]
     kernel = training_kernel(list(features), parts, final, fold, embargo)
     spark = training.sparkSession

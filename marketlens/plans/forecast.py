@@ -15,8 +15,9 @@ from ..operators import forecast as fc
 from ..operators.indicators import complete_rows, is_complete
 from ..operators.indicators import indicator_table as _indicator_table
 from ..operators.windows import lead
-from ..session import exists, prepare, run_path, settled
+from ..session import prepare, run_path, settled
 from ..sources.bars import bars_window
+from ..sources.models import ModelStore
 from ..sources.sinks import write_documents
 from ..tables import Tables
 from .prices import AS_OF, clean_bars
@@ -153,7 +154,7 @@ def latest_features(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 def _fit(spark, root, as_of, parts):
     rows, feats = Inputs(spark, root, as_of).training()
-    return fc.fit_models(rows, feats, parts)
+    return fc.fit_models(rows, feats, parts).where(F.col("kind") != fc.FAILED)
 
 
 def fit_return_models(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -175,35 +176,27 @@ def walk_forward_accuracy(spark: SparkSession, root: str, as_of=AS_OF) -> DataFr
 
 # ------------------------------------------------------------ model table ----
 
-def read_store(spark: SparkSession, store: str) -> DataFrame | None:
-    """The model table, or None before the first models are stored."""
-    return spark.read.schema(fc.STORE_SCHEMA).parquet(store) if exists(spark, store) else None
-
-
 def train_models(spark: SparkSession, root: str, store: str, as_of=AS_OF, trained_at=None,
                  symbols: DataFrame | None = None) -> DataFrame:
-    """Fit and append versioned models for eligible symbols; returns the appended rows.
+    """Fit and append versioned models for eligible symbols; returns the run's rows.
 
     The fitted rows are materialised once by the append, then read back from
-    the table, so the fit is neither repeated nor kept in lineage.
+    the store, so the fit is neither repeated nor kept in lineage. A symbol whose
+    fit fails has a row of kind ``failed`` with its error; the others are not affected.
     """
     trained_at = as_timestamp(trained_at) if trained_at is not None else \
         _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     rows, feats = Inputs(spark, root, as_of).training(symbols)
-    models = fc.fit_models(rows, feats)
-    stamped = fc.next_versions(models, read_store(spark, store), trained_at)
-    stage = run_path(spark, "model_batches")
-    stamped.write.mode("overwrite").parquet(stage)
-    appended = spark.read.schema(fc.STORE_SCHEMA).parquet(stage)
-    appended.write.mode("append").parquet(store)
-    return spark.read.schema(fc.STORE_SCHEMA).parquet(stage)
+    models = ModelStore(spark, store)
+    return models.append(fc.next_versions(fc.fit_models(rows, feats), models.index(), trained_at))
 
 
 def train_forecast_models(spark: SparkSession, root: str, as_of=AS_OF, trained_at=None,
                           store: str | None = None) -> DataFrame:
     """The nightly training job: append models for every eligible symbol."""
     store = store or run_path(spark, "models")
-    return train_models(spark, root, store, as_of, trained_at).select(*MODEL_COLUMNS)
+    trained = train_models(spark, root, store, as_of, trained_at)
+    return trained.where(F.col("kind") != fc.FAILED).select(*MODEL_COLUMNS)
 
 
 def model_store_versions(spark: SparkSession, root: str, as_of=AS_OF,
@@ -212,14 +205,14 @@ def model_store_versions(spark: SparkSession, root: str, as_of=AS_OF,
     if store is None:
         store = run_path(spark, "models")
         train_models(spark, root, store, as_of)
-    return fc.newest_models(read_store(spark, store)).select(*MODEL_COLUMNS, "n_trees")
+    return ModelStore(spark, store).newest().select(*MODEL_COLUMNS, "n_trees")
 
 
 def stale_model_symbols(spark: SparkSession, root: str, as_of=AS_OF, store: str | None = None,
                         now=None) -> DataFrame:
     """Eligible symbols whose newest stored model is missing or at least 24 hours old."""
     now = now or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    existing = read_store(spark, store) if store else None
+    existing = ModelStore(spark, store).index() if store else None
     df = fc.stale_symbols(Inputs(spark, root, as_of).eligible(), existing, now)
     return df.where("stale")
 
@@ -230,8 +223,7 @@ def score_forecasts(spark: SparkSession, root: str, as_of=AS_OF, store: str | No
     if store is None:
         store = run_path(spark, "models")
         train_models(spark, root, store, as_of)
-    models = fc.newest_models(read_store(spark, store))
-    return fc.score(Inputs(spark, root, as_of).latest(), models)
+    return fc.score(Inputs(spark, root, as_of).latest(), ModelStore(spark, store).newest())
 
 
 def forecast_symbols(spark: SparkSession, root: str, as_of=AS_OF, store: str | None = None,
@@ -248,13 +240,16 @@ def forecast_symbols(spark: SparkSession, root: str, as_of=AS_OF, store: str | N
     universe = inp.clean.select("symbol").distinct()
     if symbols is not None:
         universe = universe.join(symbols.select("symbol"), "symbol", "left_semi")
-    stale = fc.stale_symbols(inp.eligible(), read_store(spark, store), now).where("stale")
+    models = ModelStore(spark, store)
+    stale = fc.stale_symbols(inp.eligible(), models.index(), now).where("stale")
     stale = stale.join(universe, "symbol", "left_semi").select("symbol")
+    failed = None
     if stale.limit(1).count() > 0:
-        train_models(spark, root, store, as_of, trained_at=now, symbols=stale)
-    stored = read_store(spark, store)
+        failed = train_models(spark, root, store, as_of, trained_at=now, symbols=stale).where(
+            F.col("kind") == fc.FAILED).select("symbol", "horizon", F.col("error").alias("_failed"))
+    stored = models.newest()
     latest = settled(inp.latest(universe))
-    scored = fc.score(latest, fc.newest_models(stored)) if stored is not None else None
+    scored = fc.score(latest, stored) if stored is not None else None
     grid = universe.select("symbol", F.explode(F.array(*[F.lit(h) for h in ft.HORIZONS]))
                            .alias("horizon"))
     eligible = inp.eligible().select("symbol", F.lit(True).alias("_eligible"))
@@ -266,10 +261,12 @@ def forecast_symbols(spark: SparkSession, root: str, as_of=AS_OF, store: str | N
         for c, tp in [("current_price", "double"), ("price", "double"), ("prob", "double"),
                       ("trend", "string"), ("accuracy", "double")]:
             df = df.withColumn(c, F.lit(None).cast(tp))
+    df = df.withColumn("_failed", F.lit(None).cast("string")) if failed is None else df.join(
+        failed, ["symbol", "horizon"], "left")
     error = (F.when(F.col("_eligible").isNull(), F.lit(NO_HISTORY))
              .when(F.col("_latest").isNull(), F.lit(NO_RECENT))
-             .when(F.col("price").isNull() & (F.col("horizon") == "1Y"), F.lit(NO_1Y))
-             .when(F.col("price").isNull(), F.lit(NO_HISTORY)))
+             .when(F.col("price").isNull(), F.coalesce(
+                 "_failed", F.when(F.col("horizon") == "1Y", F.lit(NO_1Y)).otherwise(F.lit(NO_HISTORY)))))
     df = df.withColumn("error", error)
     result = df.select("symbol", "horizon", *[
         F.when(F.col("error").isNull(), F.col(c)).alias(c)
@@ -314,37 +311,30 @@ def model_accuracy_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_models(spark: SparkSession, root: str, as_of=AS_OF, now="2027-01-09T00:00:00",
-                   log: str | None = None, store: str | None = None) -> DataFrame:
+                   store: str | None = None) -> DataFrame:
     """The scheduled refresh: reuse models trained within 24 hours, retrain the others.
 
-    New versions are appended to ``log``, which continues the landed ``model_runs``, and their
-    models to ``store``. A second run at the same time with the same log trains nothing.
+    New models and their versions are added to ``store`` in one step; its index continues the landed
+    log ``model_runs``. A second run at the same time with the same store trains nothing. Symbols
+    whose training fails keep their error in the store and are due again next time.
     """
-    log, store = log or run_path(spark, "model_log"), store or run_path(spark, "models")
-    now = as_timestamp(now)
+    models, now = ModelStore(spark, store or run_path(spark, "models")), as_timestamp(now)
     runs = Tables(spark, root).model_runs
-    if exists(spark, log):
-        runs = runs.unionByName(spark.read.schema(runs.schema).parquet(log))
-    reused = fc.reusable_runs(runs, now)
+    index = models.index()
+    if index is not None:
+        runs = runs.unionByName(index.where("kind = 'return'").select(
+            "symbol", "horizon", F.col("version").cast("bigint"), "trained_at", "accuracy"))
+    reused = settled(fc.reusable_runs(runs, now))
     inputs = Inputs(spark, root, as_of)
     due = inputs.eligible().select("symbol").join(reused, "symbol", "left_anti")
     rows, feats = inputs.training(due)
     logged = runs.select("symbol", "horizon", "version", F.explode(F.array(
         F.lit("return"), F.lit("direction"))).alias("kind"))
-    batch = run_path(spark, "model_batches")
-    fc.next_versions(fc.fit_models(rows, feats), logged, now).write.parquet(batch)
-    fitted = spark.read.schema(fc.STORE_SCHEMA).parquet(batch)
-    trained = fitted.where("kind = 'return'").select(
-        "symbol", "horizon", F.col("version").cast("bigint"), "trained_at", "accuracy")
-    # Written before the log grows, so that new versions do not count as reused ones.
-    result = run_path(spark, "model_refresh")
-    (reused.withColumn("action", F.lit("reused"))
-     .unionByName(trained.withColumn("action", F.lit("trained")))
-     .select("symbol", "horizon", "action", "version", "trained_at", "accuracy")
-     .write.parquet(result))
-    fitted.write.mode("append").parquet(store)
-    trained.write.mode("append").parquet(log)
-    return spark.read.parquet(result)
+    trained = models.append(fc.next_versions(fc.fit_models(rows, feats), logged, now)).where(
+        "kind = 'return'").select("symbol", "horizon", F.lit("trained").alias("action"),
+                                  F.col("version").cast("bigint"), "trained_at", "accuracy")
+    return reused.select("symbol", "horizon", F.lit("reused").alias("action"), "version", "trained_at",
+                         "accuracy").unionByName(trained)
 
 
 BACKTEST_DATES = ("2025-12-31", "2026-03-31", "2026-06-30", "2026-09-30")
@@ -369,7 +359,7 @@ def forecast_backtest(spark: SparkSession, root: str, dates=BACKTEST_DATES) -> D
         known = latest.select("symbol", "price_date").join(outcomes, ["symbol", "price_date"])
         rows, feats = inputs.training(latest)
         models = fc.fit_models(rows.join(known, ["symbol", "horizon"], "left_semi"), feats,
-                               ("return", "direction"))
+                               ("return", "direction")).where(F.col("kind") != fc.FAILED)
         stored = models.withColumns({"version": F.lit(1), "trained_at": ts_lit(as_of)})
         part = fc.score(latest, stored, "price_date").join(
             outcomes, ["symbol", "horizon", "price_date"]).select(

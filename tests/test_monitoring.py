@@ -7,8 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.operators import forecast as fc
 from marketlens.plans import dashboard, forecast, live, quality
-from marketlens.sources import sinks
+from marketlens.sources import models, sinks
+from marketlens.sources.models import ModelStore
 from marketlens.tables import SCHEMAS
 
 
@@ -96,11 +98,50 @@ def test_five_minute_bars_add_up_minute_bars(spark, sf0001):
 def test_second_refresh_trains_nothing(spark, sf0001, tmp_dir):
     first, second = (
         {(r.symbol, r.horizon): r for r in forecast.refresh_models(
-            spark, sf0001, log=f"{tmp_dir}/log", store=f"{tmp_dir}/models").collect()}
+            spark, sf0001, store=f"{tmp_dir}/models").collect()}
         for _ in range(2))
     assert {r.action for r in first.values()} == {"reused", "trained"}
     assert {r.action for r in second.values()} == {"reused"}
     assert {k: r.version for k, r in first.items()} == {k: r.version for k, r in second.items()}
     trained = sum(r.action == "trained" for r in first.values())
-    assert spark.read.parquet(f"{tmp_dir}/log").count() == trained
-    assert spark.read.parquet(f"{tmp_dir}/models").count() == 2 * trained
+    assert ModelStore(spark, f"{tmp_dir}/models").index().count() == 2 * trained
+
+
+def _training(spark, symbols):
+    rows = [(s, "30D", i, float(i % 7), (i % 5) / 100, i % 2) for s in symbols for i in range(60)]
+    return spark.createDataFrame(rows, "symbol string, horizon string, row_index int, f double, "
+                                       "target_return double, target_up int")
+
+
+SMALL = {"n_trees": 5, "depth": 2, "learning_rate": 0.1, "subsample": 1.0, "seed": 1}
+
+
+def test_one_failing_symbol_does_not_stop_the_others(spark, tmp_dir):
+    # Made up: the middle symbol's feature is a text that is no number.
+    rows = _training(spark, "ABC").withColumn("f", F.when(F.col("symbol") == "B", "none").otherwise(
+        F.col("f").cast("string")))
+    store = ModelStore(spark, f"{tmp_dir}/models")
+    fitted = fc.fit_models(rows, ["f"], ("return", "direction"), final=SMALL)
+    stored = store.append(fc.next_versions(fitted, None, dt.datetime(2027, 1, 8)))
+    failed, = stored.where("kind = 'failed'").collect()
+    assert (failed.symbol, failed.n_rows) == ("B", 60)
+    assert "none" in failed.error
+    assert {(r.symbol, r.kind) for r in store.newest().collect()} == {
+        (s, kind) for s in "AC" for kind in ("return", "direction")}
+
+
+def test_newest_models_read_their_own_runs_only(spark, tmp_dir, monkeypatch):
+    store = ModelStore(spark, f"{tmp_dir}/models")
+    for day, symbols in ((7, "AB"), (8, "A"), (9, "A")):
+        fitted = fc.fit_models(_training(spark, symbols), ["f"], ("return", "direction"), final=SMALL)
+        if day == 9:  # stopped after the models, before the index
+            monkeypatch.setattr(models, "INDEX", None)
+            with pytest.raises(AttributeError):
+                store.append(fitted.withColumns({"version": F.lit(3), "trained_at": F.current_timestamp()})
+                             .select(*fc.STORE_SCHEMA.names))
+            monkeypatch.undo()
+        else:
+            store.append(fc.next_versions(fitted, store.index(), dt.datetime(2027, 1, day)))
+    found = {(r.symbol, r.kind): (r.version, r.trained_at.day, r.n_trees) for r in store.newest().collect()}
+    assert found == {("A", "return"): (2, 8, 5), ("A", "direction"): (2, 8, 5),
+                     ("B", "return"): (1, 7, 5), ("B", "direction"): (1, 7, 5)}
