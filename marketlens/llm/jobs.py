@@ -39,7 +39,7 @@ def word_tokenizer() -> str:
 
 def packed(docs: DataFrame) -> DataFrame:
     """Documents packed into training sequences: the token ids of each piece and where it goes."""
-    return packing.pack(packing.tokenize(docs, word_tokenizer(), WINDOW), WINDOW)
+    return packing.pack_documents(docs, word_tokenizer(), WINDOW)
 
 
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Packing tokenized documents into fixed windows with little padding.
 
-Best-fit decreasing over the whole corpus: the longest pieces go first, each into the open
-window with the least room that still holds it. Pieces of one length are interchangeable, so
-the packing is worked out on counts per length (at most one row for each length up to the
-window) and then carried out on the rows with joins. The work of the plan depends on the
-window size alone, never on the number of documents.
+Best-fit decreasing: the longest pieces go first, each into the open window with the least room
+that still holds it. Every task packs the pieces that it has just made, and stores them once with
+their windows. Only the few windows that stay badly filled are taken apart and packed again, those
+of many tasks together. Pieces of one length are interchangeable, so the plan is worked out on
+counts per length, whole ranges at a time.
 """
 
 from __future__ import annotations
@@ -15,78 +15,31 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
-from tokenizers import Tokenizer
+from pyspark.sql.types import StructType
 
-from marketlens.llm.common import settled, slices, without
+from marketlens.llm.bytepairs import TextEncoder
+from marketlens.llm.common import settled, slices, with_columns, without
 
-CACHED_WORDS = 400_000  # words whose ids a worker remembers; it starts anew beyond that
-SLICE_CHARS = 1 << 20  # characters of a long text that are tokenized at once
-ROWS_PER_RANKING = 100_000  # pieces that one task numbers together
+HELD_BYTES = 48 << 20  # pieces that a task packs together
+WELL_FILLED = 0.99  # share of a window from which on it is left as it is
+TASKS_TOGETHER = 32  # whose badly filled windows are packed again by one task
 
 
-class WordIds:
-    """Token ids of texts, encoding each distinct space-separated word once.
+class Tokenizer:
+    """Cuts texts into pieces of token ids: full windows and one remainder."""
 
-    Holds for tokenizers that drop white space and never join text across it.
-    """
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-
-    def learn(self, new: list[str]) -> None:
-        """Encode words in lines of many words; offsets tell which word an id belongs to."""
-        for first in range(0, len(new), 256):
-            group = new[first:first + 256]
-            encoded = self.tokenizer.encode(" ".join(group), add_special_tokens=False)
-            starts = np.cumsum([0] + [len(word) + 1 for word in group])
-            begins = np.array([begin for begin, _ in encoded.offsets], dtype=np.int64)
-            ids = np.array(encoded.ids, dtype="<u4")
-            cuts = np.searchsorted(begins, starts)
-            for i, word in enumerate(group):
-                self.known[word] = ids[cuts[i]:cuts[i + 1]].tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit numbers."""
-        out, start = [], 0
-        while start < len(text):
-            end = start + SLICE_CHARS
-            if end < len(text):
-                end = text.find(" ", end)
-                end = len(text) if end < 0 else end
-            found = text[start:end].replace("\n", " ").split(" ")
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            new = [word for word in set(found) if word not in self.known]
-            if new:
-                self.learn(new)
-            out.append(b"".join(map(self.known.__getitem__, found)))
-            start = end
-        return b"".join(out)
-
-
-def tokenize(docs: DataFrame, tokenizer_file: str, window: int = 4096, end_id: int = 2,
-             key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Token ids of every document, cut into full windows and one remainder.
-
-    Returns one row per piece: the key, ``start`` (ids of the document before the piece),
-    ``length``, ``doc_tokens`` (with the end id that closes each document) and ``ids``
-    (little-endian unsigned 32-bit numbers). A null or empty text gives the end id alone;
-    repeated rows give repeated pieces; other columns are left out.
-    """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    close = np.array([end_id], dtype="<u4").tobytes()
+    def __init__(self, definition, window: int, end_id: int, key: str):
+        self.definition, self.window, self.key = definition, window, key
+        self.close = np.array([end_id], dtype="<u4").tobytes()
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordIds(definition.value)
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, window = TextEncoder(self.definition.value), self.window
         for batch in slices(batches, "text"):
             rows, starts, lengths, totals, ids = [], [], [], [], []
-            for row, value in enumerate(batch.column("text").to_pylist()):
-                whole = encoder.encode(value or "") + close
+            for row, found in enumerate(encoder.encode(batch.column("text").to_pylist())):
+                whole = found + self.close
                 total = len(whole) // 4
                 for start in range(0, total, window):
                     piece = whole[4 * start:4 * (start + window)]
@@ -99,11 +52,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, window: int = 4096, end_id: i
                 [batch.column("key").take(pa.array(rows, pa.int32())), pa.array(starts, pa.int64()),
                  pa.array(lengths, pa.int64()), pa.array(totals, pa.int64()),
                  pa.array(ids, pa.binary())],
-                names=[key, "start", "length", "doc_tokens", "ids"])
-
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(docs[key].alias("key"), docs[text].alias("text")).mapInArrow(
-        cut, f"`{key}` {kind}, start long, length long, doc_tokens long, ids binary")
+                names=[self.key, "start", "length", "doc_tokens", "ids"])
 
 
 class Segment(NamedTuple):
@@ -193,38 +142,102 @@ def best_fit(counts: dict[int, int], window: int) -> list[Segment]:
     return plan
 
 
+def placed(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The window of each piece, numbered from 0, and its offset there."""
+    order = np.argsort(lengths, kind="stable")
+    kinds, firsts, counts = np.unique(lengths[order], return_index=True, return_counts=True)
+    begins = dict(zip(kinds.tolist(), firsts.tolist(), strict=True))
+    windows, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
+    for part in best_fit(dict(zip(kinds.tolist(), counts.tolist(), strict=True)), window):
+        rows = order[begins[part.length] + part.first:begins[part.length] + part.last]
+        place, nth = np.divmod(np.arange(len(rows)), part.each)
+        windows[rows], offsets[rows] = part.window_id + place, part.offset + nth * part.length
+    return windows, offsets
+
+
+class Packer:
+    """Packs what one task has, a bounded amount at a time.
+
+    Adds ``_window`` (numbered within the task), ``offset`` and ``_loose``: whether the window is
+    badly filled.
+    """
+
+    def __init__(self, window: int):
+        self.window = window
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, first = [], 0, 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size >= HELD_BYTES:
+                first = yield from self._pack(held, first)
+                held, size = [], 0
+        yield from self._pack(held, first)
+
+    def _pack(self, held: list[pa.RecordBatch], first: int):
+        if not sum(batch.num_rows for batch in held):
+            return first
+        lengths = np.concatenate([batch.column("length").to_numpy() for batch in held])
+        windows, offsets = placed(lengths, self.window)
+        loose = np.bincount(windows, weights=lengths)[windows] < WELL_FILLED * self.window
+        start = 0
+        for batch in held:
+            part = slice(start, start + batch.num_rows)
+            yield with_columns(batch, _window=pa.array(first + windows[part]), offset=pa.array(offsets[part]),
+                               _loose=pa.array(loose[part]))
+            start = part.stop
+        return first + int(windows.max()) + 1
+
+
+def _finished(packed: DataFrame, window: int) -> DataFrame:
+    """Packs the loose windows of neighbouring tasks again and numbers all windows."""
+    packed = settled(packed.withColumn("_task", F.spark_partition_id().cast("long")))
+    kept = [c for c in packed.columns if c not in ("_window", "_loose", "_task", "offset")]
+    names = [*(f"`{c}`" for c in kept), "sequence_id", "offset"]
+
+    def again(key: tuple, table: pa.Table) -> pa.Table:
+        windows, offsets = placed(table.column("length").to_numpy(), window)
+        number = (1 << 62) + (key[0].as_py() << 32) + windows  # above all others
+        return table.select(kept).append_column("sequence_id", pa.array(number)).append_column(
+            "offset", pa.array(offsets))
+
+    tight = packed.where("not _loose").withColumn("sequence_id", F.shiftleft("_task", 32) + F.col("_window"))
+    tight = tight.select(*names)
+    loose = packed.where("_loose").groupBy(F.floor(F.col("_task") / TASKS_TOGETHER).alias("_group"))
+    return tight.unionByName(loose.applyInArrow(again, tight.schema))
+
+
+def _added(schema: StructType) -> StructType:
+    return StructType(list(schema.fields)).add("_window", "long").add("offset", "long").add("_loose", "boolean")
+
+
 def pack(pieces: DataFrame, window: int = 4096) -> DataFrame:
     """Give every piece its ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     ``pieces`` has a ``length`` from 1 to ``window`` per row; all its other columns are kept,
-    but for columns named like the two added ones, which are replaced. An empty table gives
-    an empty table. Equal lengths are numbered in salted groups of bounded size, so a length
-    that a third of all pieces share never meets in one task.
+    but for columns named like the two added ones, which are replaced. Sequence ids are unique, but
+    not consecutive. An empty table gives an empty table; repeated rows are pieces of their own.
     """
-    spark = pieces.sparkSession
-    pieces = settled(without(pieces, "sequence_id", "offset", "_group", "_rank", "_before")
-                     .withColumn("_row", F.monotonically_increasing_id()))
-    groups = pieces.count() // ROWS_PER_RANKING + 1
-    pieces = pieces.withColumn("_group", F.pmod(F.xxhash64("_row"), F.lit(groups)))
-    sizes = settled(pieces.groupBy("length", "_group").agg(F.count("*").alias("_size")))
-    before = sizes.withColumn("_before", F.sum("_size").over(
-        Window.partitionBy("length").orderBy("_group").rowsBetween(
-            Window.unboundedPreceding, -1))).na.fill(0, ["_before"]).drop("_size")
-    # At most one row for each length up to the window size.
-    counts = {r["length"]: r["n"]
-              for r in sizes.groupBy("length").agg(F.sum("_size").alias("n")).collect()}
-    plan = spark.createDataFrame(
-        best_fit(counts, window),
-        "length long, _first long, _last long, _each long, _window long, _offset long")
-    ranked = (pieces.withColumn("_rank", F.row_number().over(
-                  Window.partitionBy("length", "_group").orderBy("_row")) - 1)
-              .join(before, ["length", "_group"])
-              .withColumn("_rank", (F.col("_rank") + F.col("_before")).cast(LongType())))
-    within = F.col("_rank") - F.col("_first")
-    return (ranked.join(F.broadcast(plan), (ranked["length"] == plan["length"])
-                        & (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_last")))
-            .select(*(ranked[f"`{c}`"] for c in pieces.columns if c not in ("_row", "_group")),
-                    (F.col("_window") + F.floor(within / F.col("_each"))).cast(LongType())
-                    .alias("sequence_id"),
-                    (F.col("_offset") + within % F.col("_each") * ranked["length"])
-                    .alias("offset")))
+    pieces = without(pieces, "sequence_id", "offset", "_window", "_loose", "_task").withColumn(
+        "length", F.col("length").cast("long"))
+    return _finished(pieces.mapInArrow(Packer(window), _added(pieces.schema)), window)
+
+
+def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 4096, end_id: int = 2,
+                   key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Token ids of every document, cut into full windows and one remainder, and packed.
+
+    Returns one row per piece: the key, ``start`` (ids of the document before the piece),
+    ``length``, ``doc_tokens`` (with the end id that closes each document), ``ids``
+    (little-endian unsigned 32-bit numbers), ``sequence_id`` and ``offset`` as :func:`pack` gives
+    them. A null or empty text gives the end id alone; repeated rows give repeated pieces; other
+    columns are left out.
+    """
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+    cut, packer = Tokenizer(definition, window, end_id, key), Packer(window)
+    rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
+    pieces = StructType([docs.schema[key]]).add("start", "long").add("length", "long").add(
+        "doc_tokens", "long").add("ids", "binary")
+    return _finished(rows.mapInArrow(lambda batches: packer(cut(batches)), _added(pieces)), window)

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,7 +41,8 @@ ENDED_BY = {
 }
 _PARAGRAPH = ({"p"}, {"td", "th", "table", "button", "object"})
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)"""
-                  r"""((?:[^>"']|"[^"]*"|'[^']*')*+)>?""", re.DOTALL)
+                  # A quote opens a value only straight after "="; elsewhere it is a plain character.
+                  r"""((?:[^>=]|=[ \t\n\r\f]*+(?:"[^"]*"|'[^']*'|(?![ \t\n\r\f"'])|(?=["'])))*+)>?""", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDDEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.IGNORECASE)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -61,7 +64,7 @@ class Element:
     values: dict[str, str] = field(default_factory=dict)
     options: list[tuple[dict[str, str], str]] = field(default_factory=list)
     number: int = 0
-    rows: list[list[str]] | None = None
+    rows: list[list[str | None]] | None = None
     outer: Layout | None = None
 
 
@@ -117,15 +120,21 @@ def width(text: str) -> int:
         for c in text)
 
 
-def table_lines(rows: list[list[str]]) -> list[str]:
-    """Rows of cells as lines, every column as wide as its widest cell."""
-    cells = [[_SPACE.sub(" ", cell).strip() for cell in row] for row in rows]
-    widths = [0] * max(map(len, cells), default=0)
-    for row in cells:
-        for i, cell in enumerate(row[:-1]):
-            widths[i] = max(widths[i], width(cell))
-    return [" | ".join(cell + " " * (widths[i] - width(cell)) if i < len(row) - 1 else cell
-                       for i, cell in enumerate(row)).rstrip() for row in cells if any(row)]
+def table_lines(rows: list[list[str | None]]) -> list[str]:
+    """Rows of cells as lines, every column as wide as its widest cell.
+
+    None stands for a column that the cell before it covers too.
+    """
+    spans = [[(i, sum(1 for _ in takewhile(lambda c: c is None, row[i + 1:])), _SPACE.sub(" ", cell).strip())
+              for i, cell in enumerate(row) if cell is not None] for row in rows]
+    widths = [0] * max(map(len, rows), default=0)
+    for row in spans:
+        for i, more, cell in row[:-1]:
+            if not more:
+                widths[i] = max(widths[i], width(cell))
+    return [" | ".join([cell + " " * (sum(widths[i:i + more + 1]) + 3 * more - width(cell))
+                        for i, more, cell in row[:-1]] + [row[-1][2]]).rstrip()
+            for row in spans if any(cell for _, _, cell in row)]
 
 
 def shown_options(select: Element) -> list[str]:
@@ -141,6 +150,7 @@ class Page:
 
     def __init__(self) -> None:
         self.open: list[Element] = [Element("", True)]
+        self.count: Counter[str] = Counter()  # open elements by name
         self.out = Layout()
 
     def start(self, name: str, attributes: str) -> None:
@@ -149,7 +159,8 @@ class Page:
         values = attribute_values(attributes) if attributes else {}
         above = self.open[-1]
         seen = (above.seen and name not in UNSEEN and not (above.quiet and name in UNDRAWN)
-                and "hidden" not in values and not _HIDDEN.search(values.get("style", "")))
+                and "hidden" not in values and not (name == "dialog" and "open" not in values)
+                and not _HIDDEN.search(values.get("style", "")))
         if name in VOID:
             if seen and name == "br":
                 self.out.end(0, True)
@@ -161,13 +172,14 @@ class Page:
             return  # drawings and formulas have elements that end themselves
         element = Element(name, seen, name in QUIET or above.quiet and name not in SPOKEN, values)
         self.open.append(element)
+        self.count[name] += 1
         if not seen:
             return
         if name in BLOCKS:
             self.out.end(int(name in SPACED and not self._inside("li")))
         if name == "li":
             parent = next((e for e in reversed(self.open[:-1]) if e.name in ("ul", "ol")), None)
-            depth = sum(e.name in ("ul", "ol") for e in self.open)
+            depth = self.count["ul"] + self.count["ol"]
             if parent:
                 parent.number += 1
             self.out.mark = "  " * max(0, depth - 1) + (
@@ -190,6 +202,8 @@ class Page:
             self.start(name, "")
             if name == "br":
                 return
+        if not self._inside(name):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].name == name:
                 while len(self.open) > i:
@@ -209,12 +223,14 @@ class Page:
         return self.out.text()
 
     def _inside(self, name: str) -> bool:
-        return any(e.name == name for e in self.open)
+        return self.count[name] > 0
 
     def _table(self) -> Element | None:
         return next((e for e in reversed(self.open) if e.rows is not None), None)
 
     def _end_implied(self, ends, fence) -> None:
+        if not any(map(self._inside, ends)):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].name in ends:
                 while len(self.open) > i:
@@ -225,6 +241,7 @@ class Page:
 
     def _close(self) -> None:
         element = self.open.pop()
+        self.count[element.name] -= 1
         if not element.seen:
             return
         if element.outer is not None:
@@ -233,7 +250,9 @@ class Page:
                 select = next(e for e in reversed(self.open) if e.name == "select")
                 select.options.append((element.values, inner))
             else:
-                self._table().rows[-1].append(inner)
+                span = element.values.get("colspan", "").strip()
+                more = min(int(span), 1000) - 1 if span.isascii() and span.isdigit() else 0  # HTML's limit
+                self._table().rows[-1].extend([inner] + [None] * more)
         elif element.name == "select":
             self.out.write(" ".join(shown_options(element)))
         elif element.name == "text" and self.open[-1].quiet:

@@ -18,7 +18,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import settled, slices, words
@@ -233,6 +233,25 @@ def _similar(families: DataFrame, texts: DataFrame, docs: DataFrame, threshold:
     return _links(rows, threshold, size)
 
 
+def _classes(docs: DataFrame, kind: str, threshold: float, size: int) -> tuple[DataFrame, DataFrame]:
+    """Each document's ``set``, and the class of each set.
+
+    The first has ``key``, ``print`` (hash of the text) and ``set``; the second ``set``,
+    ``component``, the least ``key`` and ``print`` with that set, ``n`` documents and ``n_links``.
+    """
+    found = settled(_sketches(docs.where("key is not null"), kind, size))
+    texts = settled(found.groupBy("set").agg(
+        F.min(F.struct("key", "print")).alias("one"), F.count("*").alias("n"),
+        F.first("size").alias("size")).select("set", "one.*", "n", "size"))
+    sets = found.join(texts.select("set", "key", "print"), ["set", "key", "print"]).dropDuplicates(
+        ["set", "key", "print"])
+    links = settled(_similar(_families(sets, threshold), texts, docs, threshold, size))
+    degree = links.groupBy(F.col("a").alias("set")).agg(F.sum("n").alias("n_links"))
+    return found, (texts.join(components(links).withColumnRenamed("node", "set"), "set", "left")
+                   .withColumn("component", F.coalesce("component", "set"))
+                   .join(degree, "set", "left"))
+
+
 def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5,
                       key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: ``key``, ``class_id``, ``n_links`` and ``n_copies``.
@@ -245,18 +264,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5,
     """
     kind = docs.schema[key].dataType.simpleString()
     docs = docs.select(docs[key].alias("key"), docs[text].alias("text"))
-    found = settled(_sketches(docs.where("key is not null"), kind, size))
-    texts = settled(found.groupBy("set").agg(
-        F.min(F.struct("key", "print")).alias("one"), F.count("*").alias("n"),
-        F.first("size").alias("size")).select("set", "one.*", "n", "size"))
-    sets = found.join(texts.select("set", "key", "print"), ["set", "key", "print"]).dropDuplicates(
-        ["set", "key", "print"])
-    links = settled(_similar(_families(sets, threshold), texts, docs, threshold, size))
-    groups = components(links)
-    degree = links.groupBy(F.col("a").alias("set")).agg(F.sum("n").alias("n_links"))
-    grouped = (texts.join(groups.withColumnRenamed("node", "set"), "set", "left")
-               .withColumn("component", F.coalesce("component", "set"))
-               .join(degree, "set", "left"))
+    found, grouped = _classes(docs, kind, threshold, size)
     least = grouped.groupBy("component").agg(F.min("key").alias("class_id"))
     classes = grouped.join(least, "component").select(
         "set", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -271,7 +279,22 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5,
 
 def one_of_each(docs: DataFrame, threshold: float = 0.8, size: int = 5, key: str = "doc_id",
                 text: str = "text") -> DataFrame:
-    """``docs`` without those similar to a document with a smaller key in the same class."""
-    classes = similar_documents(docs, threshold, size, key, text)
-    extra = classes.where(F.col(key) > F.col("class_id")).select(key)
-    return docs.join(extra, key, "left_anti").select(*(f"`{c}`" for c in docs.columns))
+    """``docs`` with one document of each class of similar ones: the one with the least key.
+
+    Of different texts under one key, each counts on its own, so that no unique text is lost; of
+    rows with equal key and text, one stays. Null keys and texts without words have no class and stay.
+    """
+    kind = docs.schema[key].dataType.simpleString()
+    found, grouped = _classes(docs.select(docs[key].alias("key"), docs[text].alias("text")), kind,
+                              threshold, size)
+    first = Window.partitionBy("component").orderBy("key", "print")
+    kept = grouped.withColumn("kept", F.row_number().over(first) == 1).select(
+        "set", "kept", F.col("key").alias("first"), F.col("print").alias("first_print"))
+    counted = found.groupBy("set", "key", "print").agg(F.count("*").alias("times")).join(kept, "set").select(
+        F.col("key").alias("k"), F.col("print").alias("p"), "times", (
+            F.col("kept") & (F.col("key") == F.col("first")) & (F.col("print") == F.col("first_print"))).alias("stays"))
+    odd = settled(counted.where("not stays or times > 1"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
+                       docs[key].alias("k"), F.xxhash64(docs[text]).alias("p"))
+    repeated = rows.join(odd.where("stays"), ["k", "p"], "left_semi").dropDuplicates(["k", "p"])
+    return rows.join(odd, ["k", "p"], "left_anti").unionByName(repeated).select("doc.*")

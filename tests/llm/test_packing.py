@@ -40,7 +40,7 @@ def test_pieces_hold_the_tokens_of_whole_texts(spark):
     rows = [(1, None), (2, ""), (3, " \n\t "), (4, "ab<|endoftext|>cd Été, it's 12 x"),
             (5, "word " * 30_000 + "end"), (5, "repeated key"), (None, "no key")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    pieces = packing.pack(packing.tokenize(docs, jobs.word_tokenizer(), 512), 512).collect()
+    pieces = packing.pack_documents(docs, jobs.word_tokenizer(), 512).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     expected = sorted(tokenizer.encode(t or "", add_special_tokens=False).ids + [2]
                       for _, t in rows)
@@ -55,12 +55,33 @@ def test_pieces_hold_the_tokens_of_whole_texts(spark):
 
 def test_empty_table_and_clashing_columns(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
-    assert packing.pack(packing.tokenize(empty, jobs.word_tokenizer())).count() == 0
+    assert packing.pack_documents(empty, jobs.word_tokenizer()).count() == 0
     pieces = spark.createDataFrame([(3, "a", 9), (2, "b", 9)], "length long, offset string, x int")
     packed = packing.pack(pieces, 5)
     assert packed.columns == ["length", "x", "sequence_id", "offset"]
-    assert sorted((r.length, r.sequence_id, r.offset) for r in packed.collect()) == [
-        (2, 0, 3), (3, 0, 0)]
+    assert sorted((r.length, r.offset) for r in packed.collect()) == [(2, 3), (3, 0)]
+    assert packed.select("sequence_id").distinct().count() == 1
+
+
+def test_padding_equals_plain_best_fit_decreasing(spark):
+    rng = random.Random(8)
+    lengths = [rng.randint(1, 100) for _ in range(3000)]
+    rooms = []  # of the plain version: one list of all open windows
+    for length in sorted(lengths, reverse=True):
+        fit = min((room for room in rooms if room >= length), default=None)
+        if fit is None:
+            rooms.append(100 - length)
+        else:
+            rooms[rooms.index(fit)] -= length
+    pieces = spark.createDataFrame([(n, i) for i, n in enumerate(lengths)], "length long, x int")
+    for parts, more in ((1, 0), (8, len(rooms) // 50)):  # tasks pack their own pieces first
+        filled = Counter()
+        rows = packing.pack(pieces.repartition(parts), 100).collect()
+        assert sorted(r.x for r in rows) == list(range(3000))
+        for row in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+            assert row.offset == filled[row.sequence_id]
+            filled[row.sequence_id] += row.length
+        assert max(filled.values()) <= 100 and len(filled) <= len(rooms) + more
 
 
 def test_corpus_packs_with_under_one_percent_padding(spark, sf001):

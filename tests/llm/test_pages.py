@@ -1,6 +1,7 @@
 """Visible text of pages. All pages are made up."""
 
 import random
+import time
 
 import pytest
 
@@ -29,12 +30,24 @@ from marketlens.llm.pages import extract_text, page_text
     ("<textarea>\na <b>\n  c</textarea> d", "a <b>\n  c d"),
     ("in <select><option>a<option selected>b &amp; c<option>d</select> now", "in b & c now"),
     ("<select><option disabled>a</option><option>b</option></select>", "b"),
+    ("<a href=/o'reilly>Books</a> and more. The publisher's list <b>end</b> tail",
+     "Books and more. The publisher's list end tail"),
+    ("""<a title = "b>c" data-x=>k</a><i x='never closed>t</i> more""", "kt more"),
+    ("<dialog>no</dialog><dialog open>yes</dialog>", "yes"),
+    ("<table><tr><td colspan=2>both<td>c<tr><td>a<td>bb<td>c<tr><td>x<td colspan=2>last</table>",
+     "both   | c\na | bb | c\nx | last"),
     ("<select multiple><option>a</option><option>b</option></select>", "a b"),
 ])
 def test_layout(html, text):
     assert page_text(html) == text
 
 
+def test_many_open_elements_take_little_time():
+    start = time.process_time()
+    assert page_text("<b>" * 100_000 + "deep" + "</i>" * 100_000) == "deep"
+    assert time.process_time() - start < 10
+
+
 def test_broken_markup_never_fails():
     rng = random.Random(6)
     parts = ["<p>", "</p>", "<table>", "</table>", "<tr>", "<td>", "</td>", "<li>", "<ul>", "</ul>", "<",

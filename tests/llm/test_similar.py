@@ -74,3 +74,14 @@ def test_odd_rows(spark):
     kept = one_of_each(spark.createDataFrame(docs, SCHEMA)).collect()
     assert sorted(str(r.doc_id) for r in kept) == ["1", "2", "3", "4", "6", "None"]
     assert similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_one_id_with_two_texts_loses_neither(spark):
+    one, other = "a b c d e f g h i j", "k l m n o p q r s t"
+    rows = [(3, one, 1), (5, one, 2), (5, other, 3), (6, other, 4), (7, other + " u", 5), (7, None, 6), (8, "", 7),
+            (8, "", 8), (None, one, 9), (9, "v w x y z v", 10), (9, "v w x y z v", 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, p long")
+    kept = one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.p for r in kept.collect()) == [1, 3, 6, 7, 8, 9, 10]
+    assert one_of_each(docs.limit(0)).count() == 0
