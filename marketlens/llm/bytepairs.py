@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from marketlens.llm.common import slices, with_columns, without
 
-CACHED_BYTES = 128 << 20  # of words and their ids that a worker remembers; it starts anew beyond that
+CACHED_BYTES = 64 << 20  # of words and their ids that a worker remembers; it starts anew beyond that
 ENTRY_BYTES = 160  # what one remembered word takes besides its ids
 NO_PAIR = np.iinfo(np.int32).max
 SPAN = 1 << 20  # characters of a long text that are split into words at once

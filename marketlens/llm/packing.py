@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from marketlens.llm.bytepairs import TextEncoder
 from marketlens.llm.common import settled, slices, with_columns, without
 
-HELD_BYTES = 48 << 20  # pieces that a task packs together
+HELD_BYTES = 24 << 20  # pieces that a task packs together
 WELL_FILLED = 0.99  # share of a window from which on it is left as it is
 TASKS_TOGETHER = 32  # whose badly filled windows are packed again by one task
 
@@ -174,6 +174,8 @@ class Packer:
                 first = yield from self._pack(held, first)
                 held, size = [], 0
         yield from self._pack(held, first)
+        held.clear()
+        pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
     def _pack(self, held: list[pa.RecordBatch], first: int):
         if not sum(batch.num_rows for batch in held):
