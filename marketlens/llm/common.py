@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.session import checkpoint_root
 
@@ -35,6 +36,14 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def small_side(stored: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """A stored table of a few numbers a row, for a join: broadcast if its rows are counted as few.
+
+    The other side, with whole texts, then stays where it is. Larger tables are joined by shuffles.
+    """
+    return F.broadcast(stored) if stored.count() <= most_rows else stored
+
+
 def without(df: DataFrame, *names: str) -> DataFrame:
     """``df`` less the columns whose names (in any case) an operator is about to add."""
     taken = {name.lower() for name in names}

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import settled, slices, words
+from marketlens.llm.common import settled, slices, small_side, words
 from marketlens.llm.components import components
 
 TREES = 12
@@ -223,12 +223,12 @@ def _families(sets: DataFrame, threshold: float) -> DataFrame:
 def _similar(families: DataFrame, texts: DataFrame, docs: DataFrame, threshold: float,
              size: int) -> DataFrame:
     """Links of all pairs within ``families`` that reach ``threshold`` on all their shingles."""
-    members = families.withColumnsRenamed({"node": "set", "component": "bucket"}).join(
-        texts.select("set", "size", "key", "print"), "set")
+    members = settled(families.withColumnsRenamed({"node": "set", "component": "bucket"}).join(
+        texts.select("set", "size", "key", "print"), "set"))
     blocks = members.groupBy("bucket").agg(F.ceil(F.greatest(
         F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)).alias("blocks"))
     whole = docs.select("key", F.xxhash64("text").alias("print"), F.col("text").alias("value"))
-    rows = (members.join(whole, ["key", "print"]).dropDuplicates(["set"]).join(blocks, "bucket")
+    rows = (whole.join(small_side(members), ["key", "print"]).dropDuplicates(["set"]).join(blocks, "bucket")
             .withColumn("settled", F.lit(False)).withColumn("settled_blocks", F.lit(0).cast("long")))
     return _links(rows, threshold, size)
 
@@ -296,5 +296,5 @@ def one_of_each(docs: DataFrame, threshold: float = 0.8, size: int = 5, key: str
     odd = settled(counted.where("not stays or times > 1"))
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
                        docs[key].alias("k"), F.xxhash64(docs[text]).alias("p"))
-    repeated = rows.join(odd.where("stays"), ["k", "p"], "left_semi").dropDuplicates(["k", "p"])
-    return rows.join(odd, ["k", "p"], "left_anti").unionByName(repeated).select("doc.*")
+    repeated = rows.join(small_side(odd.where("stays")), ["k", "p"], "left_semi").dropDuplicates(["k", "p"])
+    return rows.join(small_side(odd), ["k", "p"], "left_anti").unionByName(repeated).select("doc.*")
