@@ -1,4 +1,4 @@
-"""Gradient-boosted regression trees in NumPy, for one group's rows at a time.
+"""Gradient-boosted regression trees in NumPy, for several small groups of rows at a time.
 
 Friedman's gradient boosting ("Greedy Function Approximation", 2001) with
 row subsampling ("Stochastic Gradient Boosting", 2002): squared loss for
@@ -6,7 +6,9 @@ returns, log loss with Newton leaf values for up/down labels. Trees are
 grown level by level to a fixed depth with splits chosen by Friedman's MSE
 improvement. Each feature is binned once per fit at midpoints between
 neighbouring distinct values, taken at 127 evenly spaced ranks of them, so a
-level's split search is one weighted histogram over its rows.
+level's split search is one weighted histogram over its rows. Models fitted
+together grow their trees side by side, each on its own rows: an array
+operation costs more to start than to run on one group's few hundred rows.
 
 A fitted model is stored as flat arrays: tree t's node i sits at
 t * nodes_per_tree + i; node 0 is the root, children of node i are
@@ -15,6 +17,8 @@ t * nodes_per_tree + i; node 0 is the root, children of node i are
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 
 
@@ -22,15 +26,6 @@ def _sigmoid(z):
     return 1.0 / (1.0 + np.exp(-z))
 
 
-class TreeArrays:
-    def __init__(self, n_trees: int, depth: int):
-        self.nodes = 2 ** (depth + 1) - 1
-        size = n_trees * self.nodes
-        self.feature = np.full(size, -1, dtype=np.int32)
-        self.threshold = np.zeros(size, dtype=np.float64)
-        self.value = np.zeros(size, dtype=np.float64)
-
-
 CUTS = 127
 
 
@@ -45,113 +40,221 @@ def _bin_edges(x: np.ndarray, cuts: int = CUTS) -> np.ndarray:
 class Binned:
     """Features mapped once to bin numbers; bin b holds values between edges b-1 and b."""
 
-    def __init__(self, X: np.ndarray):
+    def __init__(self, X):
+        X = np.asarray(X, dtype=np.float64)
         self.n, self.f = X.shape
         self.edges = [_bin_edges(X[:, j]) for j in range(self.f)]
-        self.width = max(1, max(len(e) for e in self.edges) + 1)
-        bins = np.empty(X.shape, dtype=np.int64)
+        self.width = max(len(e) for e in self.edges) + 1
+        self.bins = np.empty(X.shape, dtype=np.int64)
         for j in range(self.f):
-            bins[:, j] = np.searchsorted(self.edges[j], X[:, j], side="left")
-        self.bins = bins
-        self.flat = bins + np.arange(self.f, dtype=np.int64) * self.width
-        self.n_edges = np.array([len(e) for e in self.edges])
+            self.bins[:, j] = np.searchsorted(self.edges[j], X[:, j], side="left")
+
+
+@functools.lru_cache(maxsize=16)
+def _bags(n: int, size: int, n_trees: int, seed: int) -> np.ndarray:
+    """The rows that each tree is grown on, in order; the same for all groups of ``n`` rows."""
+    rng = np.random.RandomState(seed)
+    return np.sort([rng.choice(n, size, replace=False) for _ in range(n_trees)], axis=1)
+
+
+NODES_AT_ONCE = 4  # nodes whose gains are computed together, so that they stay in the cache
 
 
-def _fit_tree(data: Binned, r, hess, bag, depth, arrays, t, newton):
-    """Grow one tree on residuals ``r`` of the in-bag rows, one level at a time.
+class _Forest:
+    """Trees of several models, grown together one level at a time.
 
-    All nodes of a level share one histogram pass: bins are offset by node,
-    so a level costs one weighted bincount over its rows. Split gain is
-    Friedman's MSE improvement nL nR / n (meanL - meanR)^2. Returns every
-    row's leaf value.
+    Residuals are summed as whole numbers that also count the rows (``pack``). Such sums are exact
+    in any order, so of two sibling nodes only the smaller one is summed and the other is its
+    parent less that. Where their rounding leaves more than one best split, ``exact_splits``
+    decides on the residuals themselves.
     """
-    base = t * arrays.nodes
-    n, f, w = data.n, data.f, data.width
-    node = np.zeros(n, dtype=np.int64)        # node index within the current level
-    leaf = np.full(n, -1, dtype=np.int64)     # heap index of the row's leaf, once known
-    edge_ok = np.arange(w - 1)[None, :] < data.n_edges[:, None]
-    for level in range(depth):
-        k_nodes = 2 ** level
-        first = k_nodes - 1
-        open_rows = leaf < 0
-        rows = np.nonzero(bag & open_rows)[0]
-        if len(rows) == 0:
-            break
-        flat = (node[rows][:, None] * (f * w) + data.flat[rows]).ravel()
-        size = k_nodes * f * w
-        sums = np.bincount(flat, weights=np.repeat(r[rows], f), minlength=size).reshape(
-            k_nodes, f, w)
-        cnts = np.bincount(flat, minlength=size).reshape(k_nodes, f, w).astype(np.float64)
-        cs, cc = np.cumsum(sums, axis=2)[:, :, :-1], np.cumsum(cnts, axis=2)[:, :, :-1]
-        total = sums[:, 0, :].sum(axis=1)[:, None, None]
-        m = cnts[:, 0, :].sum(axis=1)[:, None, None]
+
+    def __init__(self, data: list[Binned], n_trees: int, depth: int):
+        self.data, self.depth, self.f = data, depth, data[0].f
+        self.width = max(d.width for d in data)
+        self.span = self.f * self.width
+        sizes = np.array([d.n for d in data])
+        self.n, self.most = int(sizes.sum()), int(sizes.max())
+        self.starts = np.cumsum(sizes) - sizes
+        self.model = np.repeat(np.arange(len(data)), sizes)
+        bins = np.concatenate([d.bins for d in data])
+        self.flat = bins + np.arange(self.f, dtype=np.int64) * self.width
+        self.bins = bins.astype(np.int16).ravel()
+        self.cells = np.arange(self.n, dtype=np.int64) * self.f
+        self.nodes = 2 ** (depth + 1) - 1
+        shape = (len(data), n_trees, self.nodes)
+        self.feature = np.full(shape, -1, dtype=np.int32)
+        self.threshold, self.value = np.zeros(shape), np.zeros(shape)
+        self.edges = np.full((len(data), self.f, self.width), np.nan)
+        for i, d in enumerate(data):
+            for j, e in enumerate(d.edges):
+                self.edges[i, j, :len(e)] = e
+        self.scratch = np.empty((3, NODES_AT_ONCE, self.span))
+        self.one = 2.0 ** (52 - self.most.bit_length())
+
+    def pack(self, r):
+        """Each residual as a whole number plus ``one``; no sum over a model's rows reaches 2**53."""
+        size = np.add.reduceat(np.abs(r), self.starts)
+        fits = (size > 1e-200) & (size < 1e200)
+        scale = np.where(fits, max(0.5 * self.one - self.most, 0.0) / np.where(fits, size, 1.0), 0.0)
+        return np.rint(np.where(fits[self.model], r, 0.0) * scale[self.model]) + self.one
+
+    def histogram(self, rows, group, groups: int, weights=None):
+        """Sums of ``weights`` (or counts) of ``rows`` per group, feature and bin."""
+        at = self.flat.take(rows, axis=0)
+        at += (group * self.span)[:, None]
+        if weights is not None:
+            weights = np.repeat(weights, self.f)
+        return np.bincount(at.ravel(), weights=weights, minlength=groups * self.span).reshape(
+            groups, self.f, self.width)
+
+    def likely_splits(self, sums):
+        """Best place per node from packed running sums, and the nodes where that is not certain."""
+        k, w, one = len(sums), self.width, self.one
+        sums = sums.reshape(k, self.span)
+        totals = sums[:, w - 1]
+        m = np.rint(totals / one)
+        unit = (one + (totals - m * one) / np.maximum(m, 1.0))[:, None]
+        doubt = self.most + 4.0        # the most by which rounding moves a sum
+        slack = 2 * doubt / np.sqrt(np.maximum(m - 1.0, 1.0))
+        m = m[:, None]
+        top, first, last = np.empty(k), np.empty(k, dtype=np.int64), np.empty(k, dtype=np.int64)
+        for start in range(0, k, NODES_AT_ONCE):
+            part = slice(start, start + NODES_AT_ONCE)
+            s = sums[part]
+            counts, gain, sides = self.scratch[:, :len(s)]
+            np.rint(np.multiply(s, 1.0 / one, out=counts), out=counts)
+            np.subtract(s, np.multiply(counts, unit[part], out=gain), out=gain)
+            gain *= gain
+            np.subtract(m[part], counts, out=sides)
+            sides *= counts
+            gain /= np.maximum(sides, 1.0, out=sides)
+            t = np.sqrt(gain[np.arange(len(s)), gain.argmax(axis=1)])
+            least = np.maximum(t - slack[part], 0.0) ** 2 * (1 - 1e-12)
+            near = np.flatnonzero(gain >= least[:, None])
+            ends = np.searchsorted(near, np.arange(len(s) + 1) * self.span)
+            top[part], first[part], last[part] = t, near[ends[:-1]], near[ends[1:] - 1]
+        first %= self.span
+        last %= self.span
+        node = np.arange(k)
+        # Empty bins after the best place give the same split; the first of them counts.
+        alike = (first // w == last // w) & (
+            np.rint(sums[node, first] / one) == np.rint(sums[node, last] / one))
+        return first, (m[:, 0] > 1) & ~(alike & (top > 4 * doubt)), m[:, 0] > 1
+
+    def exact_splits(self, r, rows, group, groups: int):
+        """Place of the greatest gain per group and whether it is one.
+
+        Gain is Friedman's MSE improvement nL nR / n (meanL - meanR)^2.
+        """
+        sums = self.histogram(rows, group, groups, r[rows])
+        counts = self.histogram(rows, group, groups).astype(np.float64)
+        cs, cc = np.cumsum(sums, axis=2), np.cumsum(counts, axis=2)
+        total = np.array([sums[i, 0, :self.data[m].width].sum() for i, m in enumerate(
+            self.model[rows[np.searchsorted(group, np.arange(groups))]])])[:, None, None]
+        m = counts[:, 0, :].sum(axis=1)[:, None, None]
         n_right = m - cc
         with np.errstate(divide="ignore", invalid="ignore"):
             diff = cs / cc - (total - cs) / n_right
             gain = cc * n_right / m * diff * diff
-        gain = np.where((cc > 0) & (n_right > 0) & edge_ok[None, :, :], gain, -np.inf)
-        flat_gain = gain.reshape(k_nodes, -1)
-        best = np.argmax(flat_gain, axis=1)
-        best_gain = flat_gain[np.arange(k_nodes), best]
-        split = np.isfinite(best_gain) & (best_gain > 0)
-        j_of, b_of = np.divmod(best, w - 1)
-        for k in np.nonzero(split)[0]:
-            arrays.feature[base + first + k] = j_of[k]
-            arrays.threshold[base + first + k] = data.edges[j_of[k]][b_of[k]]
-        open_idx = np.nonzero(open_rows)[0]
-        k_row = node[open_idx]
-        is_split = split[k_row]
-        done = open_idx[~is_split]
-        leaf[done] = first + node[done]
-        go = open_idx[is_split]
-        kg = node[go]
-        left = data.bins[go, j_of[kg]] <= b_of[kg]
-        node[go] = 2 * kg + np.where(left, 0, 1)
-    last = leaf < 0
-    leaf[last] = 2 ** depth - 1 + node[last]
-    in_bag = np.nonzero(bag)[0]
-    lb = leaf[in_bag]
-    num = np.bincount(lb, weights=r[in_bag], minlength=arrays.nodes)
-    den = (np.bincount(lb, weights=hess[in_bag], minlength=arrays.nodes) if newton
-           else np.bincount(lb, minlength=arrays.nodes).astype(np.float64))
-    with np.errstate(divide="ignore", invalid="ignore"):
-        values = np.where(den > 0, num / den, 0.0)
-    arrays.value[base:base + arrays.nodes] = values
-    return values[leaf]
-
-
-def fit(X, y, loss="squared", n_trees=200, depth=3, learning_rate=0.05, subsample=0.8,
-        seed=42):
-    """Fit a boosted model on rows X (n x f) and targets y; returns a model dict."""
-    X = np.asarray(X, dtype=np.float64)
-    y = np.asarray(y, dtype=np.float64)
-    n = X.shape[0]
-    data = Binned(X)
-    rng = np.random.RandomState(seed)
-    newton = loss == "log"
-    if newton:
-        p = float(np.clip(y.mean(), 1e-12, 1 - 1e-12))
-        init = float(np.log(p / (1 - p)))
-    else:
-        init = float(y.mean())
-    arrays = TreeArrays(n_trees, depth)
-    raw = np.full(n, init)
-    n_bag = max(1, int(round(subsample * n))) if subsample < 1 else n
+        gain = np.where((cc > 0) & (n_right > 0), gain, -np.inf).reshape(groups, -1)
+        best = np.argmax(gain, axis=1)
+        gain = gain[np.arange(groups), best]
+        return best, np.isfinite(gain) & (gain > 0)
+
+    def grow(self, t: int, r, hess, bag):
+        """Grow tree ``t`` of every model on the rows ``bag``; returns every row's leaf value."""
+        models, packed = len(self.data), self.pack(r)
+        node = self.model        # number of the row's node within the level, over all models
+        sums = np.cumsum(self.histogram(bag, node.take(bag), models, packed.take(bag)), axis=2)
+        for level in range(self.depth):
+            k = models * 2 ** level
+            place, unsure, split = self.likely_splits(sums)
+            of = node.take(bag)
+            if unsure.any():
+                asked = np.flatnonzero(unsure)
+                chosen = np.flatnonzero(unsure.take(of))
+                group = np.searchsorted(asked, of.take(chosen))
+                order = np.argsort(group, kind="stable")
+                place[asked], split[asked] = self.exact_splits(
+                    r, bag.take(chosen.take(order)), group.take(order), len(asked))
+            j, b = np.divmod(place, self.width)
+            at = np.flatnonzero(split)
+            model, heap = at >> level, (at & (2 ** level - 1)) + 2 ** level - 1
+            self.feature[model, t, heap] = j[at]
+            self.threshold[model, t, heap] = self.edges[model, j[at], b[at]]
+            # Rows of a node without a split all go left, so they stay together to the last level.
+            b = np.where(split, b, self.width)
+            node = 2 * node + (self.bins.take(self.cells + j.take(node)) > b.take(node))
+            if level + 1 < self.depth:
+                of = node.take(bag)
+                sizes = np.bincount(of, minlength=2 * k)
+                side = (sizes[1::2] < sizes[::2]).astype(np.int64)
+                chosen = np.flatnonzero((of & 1) == side.take(of >> 1))
+                rows = bag.take(chosen)
+                part = np.cumsum(self.histogram(rows, of.take(chosen) >> 1, k, packed.take(rows)),
+                                 axis=2)
+                parents, sums = sums, np.empty((2 * k, self.f, self.width))
+                for i, s in enumerate(side.tolist()):
+                    sums[2 * i + s] = part[i]
+                    np.subtract(parents[i], part[i], out=sums[2 * i + 1 - s])
+        leaf = self.leaves(t).take(node)
+        lb, size = leaf.take(bag), models * self.nodes
+        num = np.bincount(lb, weights=r.take(bag), minlength=size)
+        den = np.bincount(lb, weights=hess.take(bag), minlength=size)
+        values = np.divide(num, den, out=np.zeros(size), where=den > 0)
+        self.value[:, t] = values.reshape(models, self.nodes)
+        return values.take(leaf)
+
+    def leaves(self, t: int):
+        """The leaf above or at each place of the last level, numbered over all models."""
+        models, place = np.arange(len(self.data))[:, None], np.arange(2 ** self.depth)
+        at = np.zeros((len(self.data), 2 ** self.depth), dtype=np.int64)
+        for level in range(self.depth - 1, -1, -1):
+            inner = self.feature[models, t, at] >= 0
+            at = np.where(inner, 2 * at + 1 + (place >> level & 1), at)
+        return (at + models * self.nodes).ravel()
+
+
+def fit_many(problems, n_trees=200, depth=3, learning_rate=0.05, subsample=0.8, seed=42):
+    """Fit one model for each (``Binned`` rows, targets, loss); the models do not affect each other.
+
+    Returns model dicts in the same order. ``fitted`` is the model's raw score of its own rows.
+    """
+    forest = _Forest([data for data, _, _ in problems], n_trees, depth)
+    y = np.concatenate([np.asarray(target, dtype=np.float64) for _, target, _ in problems])
+    init = []
+    for _, target, loss in problems:
+        mean = float(np.mean(target, dtype=np.float64))
+        p = float(np.clip(mean, 1e-12, 1 - 1e-12))
+        init.append(float(np.log(p / (1 - p))) if loss == "log" else mean)
+    newton = np.flatnonzero(np.array([loss == "log" for _, _, loss in problems])[forest.model])
+    raw, hess = np.array(init)[forest.model], np.ones(forest.n)
+    bags, shift = None, None
+    if subsample < 1:
+        sizes = [max(1, int(round(subsample * data.n))) for data in forest.data]
+        bags = [_bags(data.n, size, n_trees, seed) for data, size in zip(forest.data, sizes)]
+        shift = np.repeat(forest.starts, sizes)
+    bag = np.arange(forest.n)
     for t in range(n_trees):
-        bag = np.ones(n, dtype=bool)
-        if n_bag < n:
-            bag[:] = False
-            bag[rng.choice(n, n_bag, replace=False)] = True
-        if newton:
-            prob = _sigmoid(raw)
-            r, hess = y - prob, prob * (1 - prob)
-        else:
-            r, hess = y - raw, None
-        step = _fit_tree(data, r, hess, bag, depth, arrays, t, newton)
-        raw += learning_rate * step
-    return {"base": init, "learning_rate": float(learning_rate), "nodes": arrays.nodes,
-            "n_trees": n_trees, "feature": arrays.feature, "threshold": arrays.threshold,
-            "value": arrays.value, "loss": loss}
+        if bags is not None:
+            bag = np.concatenate([b[t] for b in bags]) + shift
+        expected = raw
+        if len(newton):
+            prob = _sigmoid(raw[newton])
+            expected = raw.copy()
+            expected[newton], hess[newton] = prob, prob * (1 - prob)
+        raw += learning_rate * forest.grow(t, y - expected, hess, bag)
+    return [{"base": init[i], "learning_rate": float(learning_rate), "nodes": forest.nodes,
+             "n_trees": n_trees, "feature": forest.feature[i].ravel(),
+             "threshold": forest.threshold[i].ravel(), "value": forest.value[i].ravel(),
+             "loss": loss, "fitted": raw[start:start + data.n]}
+            for i, ((data, _, loss), start) in enumerate(zip(problems, forest.starts))]
+
+
+def fit(X, y, loss="squared", **params):
+    """Fit a boosted model on rows X (n x f) and targets y; returns a model dict."""
+    return fit_many([(Binned(X), y, loss)], **params)[0]
 
 
 def constant(value: float, loss: str = "log"):
@@ -167,26 +270,29 @@ def constant(value: float, loss: str = "log"):
             "threshold": empty_d, "value": empty_d, "loss": loss}
 
 
+ROWS_AT_ONCE = 256  # rows that go down all trees of a model together
+
+
 def raw_predict(model, X):
     """Sum of the base score and every tree's leaf value, per row of X."""
     X = np.asarray(X, dtype=np.float64)
     out = np.full(X.shape[0], model["base"], dtype=np.float64)
-    nodes = model["nodes"]
-    feature = np.asarray(model["feature"])
-    threshold = np.asarray(model["threshold"])
-    value = np.asarray(model["value"])
-    rows = np.arange(X.shape[0])
-    for t in range(model["n_trees"]):
-        base = t * nodes
-        node = np.zeros(X.shape[0], dtype=np.int64)
+    nodes, feature = model["nodes"], np.asarray(model["feature"])
+    threshold, value = np.asarray(model["threshold"]), np.asarray(model["value"])
+    roots = (np.arange(model["n_trees"]) * nodes)[:, None]
+    for start in range(0, len(X) if model["n_trees"] else 0, ROWS_AT_ONCE):
+        x = X[start:start + ROWS_AT_ONCE]
+        cells = np.arange(len(x)) * X.shape[1]
+        node = np.zeros((model["n_trees"], len(x)), dtype=np.int64)
         while True:
-            f = feature[base + node]
+            f = feature.take(roots + node)
             inner = f >= 0
             if not inner.any():
                 break
-            go_left = np.where(inner, X[rows, np.maximum(f, 0)] <= threshold[base + node], False)
-            node = np.where(inner, np.where(go_left, 2 * node + 1, 2 * node + 2), node)
-        out += model["learning_rate"] * value[base + node]
+            right = ~(x.ravel().take(cells + np.maximum(f, 0)) <= threshold.take(roots + node))
+            node = np.where(inner, 2 * node + 1 + right, node)
+        for leaf in model["learning_rate"] * value.take(roots + node):
+            out[start:start + ROWS_AT_ONCE] += leaf
     return out
 
 
@@ -196,6 +302,12 @@ def predict(model, X):
     return _sigmoid(raw) if model["loss"] == "log" else raw
 
 
+def fitted(model, n: int):
+    """What ``predict`` gives for the ``n`` rows that the model was fitted on."""
+    raw = model.get("fitted", np.full(n, model["base"]))
+    return _sigmoid(raw) if model["loss"] == "log" else raw
+
+
 def predict_each(X, base, rate, feature, threshold, value, nodes: int):
     """Sum of base score and leaf values of row i of ``X`` under model i, all models at once.
 

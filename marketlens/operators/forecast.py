@@ -1,9 +1,10 @@
 """Per-symbol forecast models: fitting, walk-forward accuracy, storage and scoring.
 
-Training runs as one grouped pandas pass per (symbol, horizon): a group is
-one symbol's labelled history for one horizon (bounded by the calendar), and
-its kernel fits the final return and direction models and the walk-forward
-fold models in one go, so no row is copied per fold through a shuffle.
+Training runs as one pandas pass over the rows sorted by (symbol, horizon): a
+group is one symbol's labelled history for one horizon (bounded by the
+calendar). The final return and direction models and the walk-forward fold
+models of the few groups of an Arrow batch are fitted side by side, so no row
+is copied per fold through a shuffle.
 Models come back as rows of flat node arrays and are appended to a model
 table; scoring joins each symbol's newest feature row to its newest models
 and evaluates the trees in a pandas pass over the joined rows.
@@ -57,25 +58,49 @@ def _folds(n: int, k: int, embargo: int = 0):
     return [(max(0, cut - embargo), cut, n)], False
 
 
-def _direction_model(X, y, params):
-    if np.all(y == y[0]):
-        return boosting.constant(float(y[0]), "log"), True
-    return boosting.fit(X, y, loss="log", **params), False
+ROWS_AT_ONCE = 12_000  # training rows of the models that are fitted side by side
 
 
-def walk_forward_accuracy_np(X, y, k: int, params=None, embargo: int = 0):
-    """Mean out-of-sample direction accuracy over scored folds (0.5 when none)."""
-    folds, multi = _folds(len(y), k, embargo)
-    scores = []
-    for train_end, test_start, test_end in folds:
-        if multi and (train_end < MIN_FOLD_TRAIN or test_end - test_start < MIN_FOLD_TEST):
-            continue
-        if train_end < 1 or test_end <= test_start:
-            continue
-        model, _ = _direction_model(X[:train_end], y[:train_end], params or FOLD)
-        pred = boosting.predict(model, X[test_start:test_end]) > 0.5
-        scores.append(float(np.mean(pred == (y[test_start:test_end] > 0.5))))
-    return (float(np.mean(scores)) if scores else 0.5), len(scores)
+def _fit_all(problems, params):
+    """Models of (binned rows, targets, loss), in order; a single class gives a constant."""
+    models: list = [None] * len(problems)
+    waiting, rows = [], 0
+    for i, (data, y, loss) in enumerate(problems):
+        if loss == "log" and np.all(y == y[0]):
+            models[i] = boosting.constant(float(y[0]), "log")
+        else:
+            waiting.append(i)
+            rows += data.n
+        if waiting and (rows >= ROWS_AT_ONCE or i + 1 == len(problems)):
+            for at, model in zip(waiting, boosting.fit_many([problems[w] for w in waiting], **params)):
+                models[at] = model
+            waiting, rows = [], 0
+    return models
+
+
+def _direction_model(X, y, params):
+    """The up or down model of one group, and whether it is a constant."""
+    model, = _fit_all([(boosting.Binned(X), y, "log")], params)
+    return model, model["n_trees"] == 0
+
+
+def walk_forward_accuracies(groups, params=None, embargo: int = 0):
+    """(mean out-of-sample direction accuracy, scored folds) of each (X, y, folds); 0.5 when none."""
+    owners, tests, problems = [], [], []
+    for i, (X, y, k) in enumerate(groups):
+        folds, multi = _folds(len(y), k, embargo)
+        for train_end, test_start, test_end in folds:
+            if multi and (train_end < MIN_FOLD_TRAIN or test_end - test_start < MIN_FOLD_TEST):
+                continue
+            if train_end < 1 or test_end <= test_start:
+                continue
+            owners.append(i)
+            tests.append((X[test_start:test_end], y[test_start:test_end]))
+            problems.append((boosting.Binned(X[:train_end]), y[:train_end], "log"))
+    scores: list[list[float]] = [[] for _ in groups]
+    for i, (X, y), model in zip(owners, tests, _fit_all(problems, params or FOLD)):
+        scores[i].append(float(np.mean((boosting.predict(model, X) > 0.5) == (y > 0.5))))
+    return [(float(np.mean(s)) if s else 0.5, len(s)) for s in scores]
 
 
 def _row(key, kind, n, feats, model, **extra):
@@ -88,51 +113,84 @@ def _row(key, kind, n, feats, model, **extra):
             "node_value": model["value"].astype(np.float64).tolist(), "error": None, **extra}
 
 
+def _whole_groups(frames):
+    """The (symbol, horizon) groups of sorted rows, as lists of those complete after each frame."""
+    pending = []
+    for pdf in frames:
+        if pdf.empty:
+            continue
+        key = pdf[["symbol", "horizon"]].to_numpy()
+        cuts = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1), len(pdf)]
+        done = []
+        for start, end in zip(cuts, cuts[1:]):
+            if pending and pending[0][0] != tuple(key[start]):
+                done.append((pending[0][0], pd.concat([part for _, part in pending])))
+                pending = []
+            pending.append((tuple(key[start]), pdf.iloc[start:end]))
+        if done:
+            yield done
+    if pending:
+        yield [(pending[0][0], pd.concat([part for _, part in pending]))]
+
+
 def training_kernel(features, parts=("return", "direction", "accuracy"), final=None, fold=None,
                     embargo: int = 0):
-    """Grouped pandas kernel over one (symbol, horizon)'s training rows."""
+    """Pandas kernel over training rows sorted by symbol, horizon and row_index."""
     final = dict(FINAL if final is None else final)
     fold_params = dict(FOLD if fold is None else fold)
     names = [f.name for f in MODEL_SCHEMA.fields]
 
-    def kernel(key, pdf):
-        pdf = pdf.sort_values("row_index", kind="mergesort")
-        X = pdf[list(features)].to_numpy(dtype=np.float64)
-        y_ret = pdf["target_return"].to_numpy(dtype=np.float64)
-        y_up = pdf["target_up"].to_numpy(dtype=np.float64)
-        n = len(pdf)
-        rows = []
-        acc, n_folds = (None, None)
+    def fitted(groups):
+        """Model rows of several groups."""
+        sets = [(key, pdf[list(features)].to_numpy(dtype=np.float64),
+                 pdf["target_return"].to_numpy(dtype=np.float64),
+                 pdf["target_up"].to_numpy(dtype=np.float64)) for key, pdf in groups]
+        scores = [(None, None)] * len(sets)
         if "accuracy" in parts:
-            acc, n_folds = walk_forward_accuracy_np(X, y_up, HORIZONS[key[1]]["folds"],
-                                                    fold_params, embargo)
-        if "return" in parts:
-            model = boosting.fit(X, y_ret, loss="squared", **final)
-            mse = float(np.mean((boosting.predict(model, X) - y_ret) ** 2))
-            rows.append(_row(key, "return", n, features, model, single_class=None,
-                             up_share=None, train_metric=mse, n_folds=n_folds, accuracy=acc))
-        if "direction" in parts:
-            model, single = _direction_model(X, y_up, final)
-            hit = float(np.mean((boosting.predict(model, X) > 0.5) == (y_up > 0.5)))
-            rows.append(_row(key, "direction", n, features, model, single_class=single,
-                             up_share=float(np.mean(y_up)), train_metric=hit,
-                             n_folds=n_folds, accuracy=acc))
-        if not rows:
-            rows.append({"symbol": key[0], "horizon": key[1], "kind": "accuracy", "n_rows": n,
-                         "n_trees": 0, "features": list(features), "n_folds": n_folds,
-                         "accuracy": acc, "nodes_per_tree": 0, "node_feature": [],
-                         "node_threshold": [], "node_value": [], "error": None})
-        return pd.DataFrame(rows, columns=names)
-
-    def guarded(key, pdf):
+            scores = walk_forward_accuracies(
+                [(X, y_up, HORIZONS[key[1]]["folds"]) for key, X, _, y_up in sets], fold_params, embargo)
+        kinds = [kind for kind in ("return", "direction") if kind in parts]
+        problems = []
+        for _, X, y_ret, y_up in sets if kinds else []:
+            data = boosting.Binned(X)
+            problems += [(data, y_ret, "squared") if kind == "return" else (data, y_up, "log")
+                         for kind in kinds]
+        models = iter(_fit_all(problems, final))
+        rows = []
+        for (key, X, y_ret, y_up), (acc, n_folds) in zip(sets, scores):
+            n = len(X)
+            for kind in kinds:
+                model = next(models)
+                own = boosting.fitted(model, n)
+                if kind == "return":
+                    extra = {"single_class": None, "up_share": None,
+                             "train_metric": float(np.mean((own - y_ret) ** 2))}
+                else:
+                    extra = {"single_class": model["n_trees"] == 0, "up_share": float(np.mean(y_up)),
+                             "train_metric": float(np.mean((own > 0.5) == (y_up > 0.5)))}
+                rows.append(_row(key, kind, n, features, model, n_folds=n_folds, accuracy=acc, **extra))
+            if not kinds:
+                rows.append({"symbol": key[0], "horizon": key[1], "kind": "accuracy", "n_rows": n,
+                             "n_trees": 0, "features": list(features), "n_folds": n_folds,
+                             "accuracy": acc, "nodes_per_tree": 0, "node_feature": [],
+                             "node_threshold": [], "node_value": [], "error": None})
+        return rows
+
+    def guarded(groups):
         try:
-            return kernel(key, pdf)
+            return fitted(groups)
         except Exception as e:  # one symbol's failure must not end the training of the others
-            row = dict.fromkeys(names) | {"symbol": key[0], "horizon": key[1], "kind": FAILED,
-                                          "n_rows": len(pdf), "error": f"{type(e).__name__}: {e}"}
-            return pd.DataFrame([row], columns=names)
+            if len(groups) > 1:
+                return [row for group in groups for row in guarded([group])]
+            (key, pdf), = groups
+            return [dict.fromkeys(names) | {"symbol": key[0], "horizon": key[1], "kind": FAILED,
+                                            "n_rows": len(pdf), "error": f"{type(e).__name__}: {e}"}]
+
+    def kernel(frames):
+        for groups in _whole_groups(frames):
+            yield pd.DataFrame(guarded(groups), columns=names)
 
-    return guarded
+    return kernel
 
 
 def fit_models(training: DataFrame, features, parts=("return", "direction", "accuracy"),
@@ -150,7 +208,8 @@ def fit_models(training: DataFrame, features, parts=("return", "direction", "acc
     n = max(4 * spark.sparkContext.defaultParallelism,
             int(spark.conf.get("spark.sql.shuffle.partitions")))
     spread = training.select(*cols).repartition(n, "symbol", "horizon")
-    return spread.groupBy("symbol", "horizon").applyInPandas(kernel, MODEL_SCHEMA)
+    return spread.sortWithinPartitions("symbol", "horizon", "row_index").mapInPandas(
+        kernel, MODEL_SCHEMA)
 
 
 # ----------------------------------------------------------- model table ----

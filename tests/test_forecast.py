@@ -32,6 +32,43 @@ def test_boosting_is_repeatable_and_loss_falls():
     assert np.mean((boosting.predict(a, X) - y) ** 2) < np.mean((boosting.predict(short, X) - y) ** 2)
 
 
+def test_models_fitted_together_equal_those_fitted_alone():
+    rng = np.random.RandomState(2)
+    problems = []
+    for n, loss in ((300, "squared"), (40, "log"), (3, "squared"), (170, "log")):
+        X = np.round(rng.randn(n, 4), 1)
+        X[:, 3] = X[:, 0]  # equal features: each split has a rival with the same gain
+        y = X[:, 0] + rng.randn(n)
+        problems.append((X, (y > 0).astype(float) if loss == "log" else y, loss))
+    together = boosting.fit_many([(boosting.Binned(X), y, loss) for X, y, loss in problems], n_trees=30)
+    for (X, y, loss), model in zip(problems, together):
+        alone = boosting.fit(X, y, loss=loss, n_trees=30)
+        for part in ("feature", "threshold", "value"):
+            assert np.array_equal(model[part], alone[part])
+        assert 3 not in model["feature"]
+        assert np.array_equal(boosting.fitted(model, len(X)), boosting.predict(model, X))
+
+
+def test_groups_cut_by_batches_are_fitted_whole(spark):
+    rows = [(s, h, i, float(i * 7 % 11), (i % 5) / 100, i % 2)
+            for s in "ABC" for h in ("30D", "1Y") for i in range(60)]
+    train = spark.createDataFrame(rows, "symbol string, horizon string, row_index int, f double, "
+                                        "target_return double, target_up int").repartition(3)
+    small = {"n_trees": 5, "depth": 2, "learning_rate": 0.1, "subsample": 1.0, "seed": 1}
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+    def fitted():
+        return sorted(map(tuple, fc.fit_models(train, ["f"], final=small, fold=small).collect()))
+
+    whole = fitted()
+    try:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "25")
+        assert fitted() == whole
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert len(whole) == 12 and {r[3] for r in whole} == {60}
+
+
 def test_constant_model_for_single_class():
     model, single = fc._direction_model(np.zeros((5, 2)), np.ones(5), fc.FINAL)
     assert single and np.all(boosting.predict(model, np.zeros((3, 2))) == 1.0)
