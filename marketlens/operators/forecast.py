@@ -3,8 +3,8 @@
 Training runs as one pandas pass over the rows sorted by (symbol, horizon): a
 group is one symbol's labelled history for one horizon (bounded by the
 calendar). The final return and direction models and the walk-forward fold
-models of the few groups of an Arrow batch are fitted side by side, so no row
-is copied per fold through a shuffle.
+models of some dozen groups are fitted side by side, so no row is copied per
+fold through a shuffle.
 Models come back as rows of flat node arrays and are appended to a model
 table; scoring joins each symbol's newest feature row to its newest models
 and evaluates the trees in a pandas pass over the joined rows.
@@ -58,23 +58,23 @@ def _folds(n: int, k: int, embargo: int = 0):
     return [(max(0, cut - embargo), cut, n)], False
 
 
-ROWS_AT_ONCE = 12_000  # training rows of the models that are fitted side by side
+ROWS_AT_ONCE = 40_000  # training rows, about, of the models that are fitted side by side
+LEAST_ROWS = 400       # what a smaller model counts as: its sums take as much memory as another's
 
 
 def _fit_all(problems, params):
     """Models of (binned rows, targets, loss), in order; a single class gives a constant."""
-    models: list = [None] * len(problems)
-    waiting, rows = [], 0
-    for i, (data, y, loss) in enumerate(problems):
-        if loss == "log" and np.all(y == y[0]):
-            models[i] = boosting.constant(float(y[0]), "log")
-        else:
-            waiting.append(i)
-            rows += data.n
-        if waiting and (rows >= ROWS_AT_ONCE or i + 1 == len(problems)):
-            for at, model in zip(waiting, boosting.fit_many([problems[w] for w in waiting], **params)):
+    single = [loss == "log" and bool(np.all(y == y[0])) for _, y, loss in problems]
+    models = [boosting.constant(float(y[0]), "log") if one else None
+              for one, (_, y, _) in zip(single, problems)]
+    waiting = np.flatnonzero(~np.array(single, dtype=bool))
+    ends = np.cumsum([max(problems[i][0].n, LEAST_ROWS) for i in waiting])
+    parts = max(1, round(ends[-1] / ROWS_AT_ONCE)) if len(waiting) else 0
+    cuts = np.searchsorted(ends, np.arange(1, parts) * (ends[-1] / parts)) if parts else []
+    for part in np.split(waiting, cuts):      # of about equal size: few models together take longer each
+        if len(part):
+            for at, model in zip(part, boosting.fit_many([problems[i] for i in part], **params)):
                 models[at] = model
-            waiting, rows = [], 0
     return models
 
 
@@ -114,23 +114,24 @@ def _row(key, kind, n, feats, model, **extra):
 
 
 def _whole_groups(frames):
-    """The (symbol, horizon) groups of sorted rows, as lists of those complete after each frame."""
-    pending = []
+    """The (symbol, horizon) groups of sorted rows, as lists with enough rows to be fitted together."""
+    pending, done, rows = [], [], 0
     for pdf in frames:
         if pdf.empty:
             continue
         key = pdf[["symbol", "horizon"]].to_numpy()
         cuts = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1), len(pdf)]
-        done = []
         for start, end in zip(cuts, cuts[1:]):
             if pending and pending[0][0] != tuple(key[start]):
                 done.append((pending[0][0], pd.concat([part for _, part in pending])))
+                rows += len(done[-1][1])
                 pending = []
+                if rows >= ROWS_AT_ONCE // 2:
+                    yield done
+                    done, rows = [], 0
             pending.append((tuple(key[start]), pdf.iloc[start:end]))
-        if done:
-            yield done
     if pending:
-        yield [(pending[0][0], pd.concat([part for _, part in pending]))]
+        yield [*done, (pending[0][0], pd.concat([part for _, part in pending]))]
 
 
 def training_kernel(features, parts=("return", "direction", "accuracy"), final=None, fold=None,
@@ -181,7 +182,8 @@ def training_kernel(features, parts=("return", "direction", "accuracy"), final=N
             return fitted(groups)
         except Exception as e:  # one symbol's failure must not end the training of the others
             if len(groups) > 1:
-                return [row for group in groups for row in guarded([group])]
+                half = len(groups) // 2
+                return guarded(groups[:half]) + guarded(groups[half:])
             (key, pdf), = groups
             return [dict.fromkeys(names) | {"symbol": key[0], "horizon": key[1], "kind": FAILED,
                                             "n_rows": len(pdf), "error": f"{type(e).__name__}: {e}"}]

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 
 from marketlens.operators import boosting
 from marketlens.operators import features as ft
@@ -69,6 +70,20 @@ def test_groups_cut_by_batches_are_fitted_whole(spark):
     assert len(whole) == 12 and {r[3] for r in whole} == {60}
 
 
+def test_groups_of_several_batches_are_fitted_side_by_side(monkeypatch):
+    frames = [pd.DataFrame({"symbol": s, "horizon": "30D", "f": np.arange(60.0) % 7,
+                            "target_return": np.arange(60) % 5 / 100, "target_up": np.arange(60) % 2})
+              for s in "ABCDEF"]
+    together, fit_many = [], boosting.fit_many
+    monkeypatch.setattr(boosting, "fit_many", lambda problems, **params: together.append(
+        len(problems)) or fit_many(problems, **params))
+    small = {"n_trees": 5, "depth": 2, "learning_rate": 0.1, "subsample": 1.0, "seed": 1}
+    kernel = fc.training_kernel(["f"], ("return", "direction"), final=small)
+    fitted = pd.concat(kernel(iter(frames)))
+    assert together == [12]
+    assert list(fitted["symbol"]) == list("AABBCCDDEEFF") and fitted["error"].isna().all()
+
+
 def test_constant_model_for_single_class():
     model, single = fc._direction_model(np.zeros((5, 2)), np.ones(5), fc.FINAL)
     assert single and np.all(boosting.predict(model, np.zeros((3, 2))) == 1.0)
