@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.numeric import safe_div
-from .windows import by_symbol, full, lag, row_index, with_mean
+from .windows import by_symbol, full, lag, row_index, with_mean, with_means
 
 EPS = 1e-9
 
@@ -33,8 +33,7 @@ def add_rsi(df: DataFrame, n: int = 14, out: str = "rsi") -> DataFrame:
     move = F.coalesce(F.col("close") - lag("close"), F.lit(0.0))
     df = (df.withColumn("_gain", F.greatest(move, F.lit(0.0)))
             .withColumn("_loss", F.greatest(-move, F.lit(0.0))))
-    df = with_mean(df, "_gain", n, "_avg_gain")
-    df = with_mean(df, "_loss", n, "_avg_loss")
+    df = with_means(df, {"_avg_gain": ("_gain", n), "_avg_loss": ("_loss", n)})
     rsi = F.lit(100.0) - F.lit(100.0) / (
         F.lit(1.0) + F.col("_avg_gain") / (F.col("_avg_loss") + F.lit(EPS)))
     return df.withColumn(out, rsi).drop("_gain", "_loss", "_avg_gain", "_avg_loss")
@@ -43,17 +42,13 @@ def add_rsi(df: DataFrame, n: int = 14, out: str = "rsi") -> DataFrame:
 def add_stoch_rsi(df: DataFrame, n: int = 14, rsi: str = "rsi",
                   out: str = "stoch_rsi") -> DataFrame:
     """Where RSI sits between its n-row low and high (0 to 1)."""
-    lo = full(F.min, rsi, n)
-    hi = full(F.max, rsi, n)
-    df = df.withColumn("_lo", lo).withColumn("_hi", hi)
+    df = df.withColumns({"_lo": full(F.min, rsi, n), "_hi": full(F.max, rsi, n)})
     value = (F.col(rsi) - F.col("_lo")) / (F.col("_hi") - F.col("_lo") + F.lit(EPS))
     return df.withColumn(out, F.when(F.col("_lo").isNotNull(), value)).drop("_lo", "_hi")
 
 
 def add_sma(df: DataFrame, ns=(20, 50, 200), col: str = "close") -> DataFrame:
-    for n in ns:
-        df = with_mean(df, col, n, f"sma{n}")
-    return df
+    return with_means(df, {f"sma{n}": (col, n) for n in ns})
 
 
 def add_trend_ratios(df: DataFrame) -> DataFrame:
@@ -66,8 +61,7 @@ def add_trend_ratios(df: DataFrame) -> DataFrame:
 
 def add_bollinger(df: DataFrame, n: int = 20, k: float = 2.0) -> DataFrame:
     """Bands at the n-row mean plus and minus k sample deviations, and the position."""
-    df = df.withColumn("_m", full(F.avg, "close", n)).withColumn(
-        "_s", full(F.stddev_samp, "close", n))
+    df = df.withColumns({"_m": full(F.avg, "close", n), "_s": full(F.stddev_samp, "close", n)})
     df = (df.withColumn("bb_upper", F.col("_m") + F.lit(k) * F.col("_s"))
             .withColumn("bb_lower", F.col("_m") - F.lit(k) * F.col("_s")))
     pos = (F.col("close") - F.col("bb_lower")) / (
@@ -93,9 +87,8 @@ def add_volume_ratio(df: DataFrame, n: int = 20, out: str = "vol_ratio") -> Data
 
 
 def add_momentum(df: DataFrame, ns=(5, 20), prefix: str = "momentum_") -> DataFrame:
-    for n in ns:
-        df = df.withColumn(f"{prefix}{n}d", safe_div("close", lag("close", n)) - F.lit(1.0))
-    return df
+    return df.withColumns({f"{prefix}{n}d": safe_div("close", lag("close", n)) - F.lit(1.0)
+                           for n in ns})
 
 
 def add_calendar(df: DataFrame) -> DataFrame:

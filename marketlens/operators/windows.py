@@ -42,18 +42,29 @@ def with_mean(df: DataFrame, x: str | Column, n: int, out: str, key: str = "symb
 
     Null until n rows exist or when any of the n values is null or NaN.
     """
-    x = F.col(x) if isinstance(x, str) else x
-    x = F.when(~F.isnan(x), x)  # NaN would stay in every later running sum
-    run = running(key, order)
-    plain = by_symbol(key, order)
-    s, c = f"_sum_{out}", f"_cnt_{out}"
-    df = (df.withColumn(s, F.sum(F.coalesce(x.cast(SUM_TYPE), F.lit(0).cast(SUM_TYPE))).over(run))
-            .withColumn(c, F.count(x).over(run)))
-    win_total = F.col(s) - F.lag(s, n, 0).over(plain)
-    win_count = F.col(c) - F.lag(c, n, 0).over(plain)
-    return (df.withColumn(out, F.when(win_count == F.lit(n),
-                                      (win_total / F.lit(n)).cast("double")))
-              .drop(s, c))
+    return with_means(df, {out: (x, n)}, key, order)
+
+
+def with_means(df: DataFrame, means: dict[str, tuple[str | Column, int]], key: str = "symbol",
+               order: str = "date") -> DataFrame:
+    """Add several means as ``with_mean`` does, each given as ``out: (x, n)``.
+
+    All running sums are taken in one pass over the rows and all differences in a second one.
+    Means of one column share its sums.
+    """
+    run, plain = running(key, order), by_symbol(key, order)
+    sums, names = {}, {}
+    for out, (x, _) in means.items():
+        names[out] = s, c = [f"_{what}_{x if isinstance(x, str) else out}" for what in ("sum", "cnt")]
+        x = F.col(x) if isinstance(x, str) else x
+        x = F.when(~F.isnan(x), x)  # NaN would stay in every later running sum
+        sums[s] = F.sum(F.coalesce(x.cast(SUM_TYPE), F.lit(0).cast(SUM_TYPE))).over(run)
+        sums[c] = F.count(x).over(run)
+    added = {}
+    for out, (_, n) in means.items():
+        total, count = (F.col(c) - F.lag(c, n, 0).over(plain) for c in names[out])
+        added[out] = F.when(count == F.lit(n), (total / F.lit(n)).cast("double"))
+    return df.withColumns(sums).withColumns(added).drop(*sums)
 
 
 def lag(x: str | Column, n: int = 1, key: str = "symbol", order: str = "date") -> Column:

@@ -48,6 +48,14 @@ def test_stoch_rsi_starts_at_row_27(spark):
     assert all(0 <= v <= 1 for v in vals[26:])
 
 
+def test_means_share_their_passes_over_the_rows(spark, capsys):
+    df = daily_bars(spark, [float(i) for i in range(1, 61)])
+    ind.add_sma(df, ns=(5, 20, 50)).explain()
+    assert capsys.readouterr().out.count("Window [") == 2
+    last = max(ind.add_sma(df, ns=(5, 20, 50)).collect(), key=lambda r: r["date"])
+    assert (last["sma5"], last["sma20"], last["sma50"]) == (58.0, 50.5, 35.5)
+
+
 def _pandas_reference(closes, volumes):
     """Indicator formulas written out directly in pandas."""
     s = pd.Series(closes)
