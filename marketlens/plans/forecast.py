@@ -45,13 +45,16 @@ class Inputs:
         self.clean = clean_bars(spark, root)
         self.history = bars_window(clean_bars(spark, root, as_of, HISTORY_YEARS), as_of,
                                    HISTORY_YEARS)
+        # Named before cleaning, so that the dates of other symbols' bars are not worked out for it.
+        self.market = bars_window(clean_bars(spark, root, as_of, HISTORY_YEARS,
+                                             symbols=[benchmark, volatility]), as_of, HISTORY_YEARS)
         self._features = None
 
     def bench_feats(self):
-        return ft.benchmark_features(self.history.where(F.col("symbol") == self.benchmark))
+        return ft.benchmark_features(self.market.where(F.col("symbol") == self.benchmark))
 
     def vol_feats(self):
-        return ft.volatility_zscore(self.history.where(F.col("symbol") == self.volatility))
+        return ft.volatility_zscore(self.market.where(F.col("symbol") == self.volatility))
 
     def context(self):
         return ft.market_context(self.bench_feats(), self.vol_feats())
@@ -62,9 +65,7 @@ class Inputs:
         Decided once per run from at most two rows (the instruments present).
         """
         if self._features is None:
-            syms = [r["symbol"] for r in self.history.where(
-                F.col("symbol").isin(self.benchmark, self.volatility)).select("symbol")
-                .distinct().collect()]
+            syms = [r["symbol"] for r in self.market.select("symbol").distinct().collect()]
             self._features = ft.feature_list(self.benchmark in syms, self.volatility in syms)
         return self._features
 

@@ -155,3 +155,17 @@ def test_pooled_mllib_option(spark, sf0001):
     reg, clf, metrics = plans.fit_pooled_models(spark, sf0001, max_iter=3)
     row = metrics.collect()[0]
     assert row["n_rows"] > 0 and 0 <= row["train_accuracy"] <= 1
+
+
+def test_dates_are_worked_out_for_the_benchmark_only(spark, tmp_path, capsys):
+    from marketlens.plans import forecast as plans
+    spark.sql("""select symbol, timestamp'2026-12-01 14:30:00' + make_interval(0, 0, 0, i) ts,
+        'America/New_York' tz, 1d open, 1d high, 1d low, 1d + i close, 1L volume,
+        timestamp'2027-01-01 00:00:00' fetched_at from values (' spy'), ('AAA') s(symbol), range(6) r(i)
+        """).write.parquet(str(tmp_path / "bars.parquet"))
+    found = plans.benchmark_features(spark, str(tmp_path))
+    assert max(found.collect(), key=lambda r: r["date"])["spy_return_5d"] == 5.0
+    found.explain()
+    conditions = next(line for line in capsys.readouterr().out.splitlines()
+                      if "Filter" in line and "from_utc_timestamp" in line)
+    assert conditions.index("SPY") < conditions.index("from_utc_timestamp")
