@@ -50,6 +50,15 @@ class Inputs:
                                              symbols=[benchmark, volatility]), as_of, HISTORY_YEARS)
         self._features = None
 
+    def stored(self):
+        """These inputs with the history cleaned once and stored, for jobs that read it several times."""
+        path = run_path(self.spark, "history")
+        bars = self.history.select("symbol", "date", "open", "high", "low", "close", "volume")
+        bars.write.parquet(path)
+        self.history = self.spark.read.schema(bars.schema).parquet(path)
+        self.market = self.history.where(F.col("symbol").isin(self.benchmark, self.volatility))
+        return self
+
     def bench_feats(self):
         return ft.benchmark_features(self.market.where(F.col("symbol") == self.benchmark))
 
@@ -177,8 +186,8 @@ def walk_forward_accuracy(spark: SparkSession, root: str, as_of=AS_OF) -> DataFr
 
 # ------------------------------------------------------------ model table ----
 
-def train_models(spark: SparkSession, root: str, store: str, as_of=AS_OF, trained_at=None,
-                 symbols: DataFrame | None = None) -> DataFrame:
+def train_models(inputs: Inputs, store: str, trained_at=None, symbols: DataFrame | None = None
+                 ) -> DataFrame:
     """Fit and append versioned models for eligible symbols; returns the run's rows.
 
     The fitted rows are materialised once by the append, then read back from
@@ -187,8 +196,8 @@ def train_models(spark: SparkSession, root: str, store: str, as_of=AS_OF, traine
     """
     trained_at = as_timestamp(trained_at) if trained_at is not None else \
         _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    rows, feats = Inputs(spark, root, as_of).training(symbols)
-    models = ModelStore(spark, store)
+    rows, feats = inputs.training(symbols)
+    models = ModelStore(inputs.spark, store)
     return models.append(fc.next_versions(fc.fit_models(rows, feats), models.index(), trained_at))
 
 
@@ -196,7 +205,7 @@ def train_forecast_models(spark: SparkSession, root: str, as_of=AS_OF, trained_a
                           store: str | None = None) -> DataFrame:
     """The nightly training job: append models for every eligible symbol."""
     store = store or run_path(spark, "models")
-    trained = train_models(spark, root, store, as_of, trained_at)
+    trained = train_models(Inputs(spark, root, as_of).stored(), store, trained_at)
     return trained.where(F.col("kind") != fc.FAILED).select(*MODEL_COLUMNS)
 
 
@@ -205,7 +214,7 @@ def model_store_versions(spark: SparkSession, root: str, as_of=AS_OF,
     """Newest stored version per (symbol, horizon, kind); trains into a fresh table if none."""
     if store is None:
         store = run_path(spark, "models")
-        train_models(spark, root, store, as_of)
+        train_models(Inputs(spark, root, as_of).stored(), store)
     return ModelStore(spark, store).newest().select(*MODEL_COLUMNS, "n_trees")
 
 
@@ -221,10 +230,11 @@ def stale_model_symbols(spark: SparkSession, root: str, as_of=AS_OF, store: str
 def score_forecasts(spark: SparkSession, root: str, as_of=AS_OF, store: str | None = None
                     ) -> DataFrame:
     """Score each symbol's newest feature row with its newest stored models."""
+    inputs = Inputs(spark, root, as_of)
     if store is None:
         store = run_path(spark, "models")
-        train_models(spark, root, store, as_of)
-    return fc.score(Inputs(spark, root, as_of).latest(), ModelStore(spark, store).newest())
+        train_models(inputs.stored(), store)
+    return fc.score(inputs.latest(), ModelStore(spark, store).newest())
 
 
 def forecast_symbols(spark: SparkSession, root: str, as_of=AS_OF, store: str | None = None,
@@ -237,16 +247,17 @@ def forecast_symbols(spark: SparkSession, root: str, as_of=AS_OF, store: str | N
     """
     store = store or run_path(spark, "models")
     now = now or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    inp = Inputs(spark, root, as_of)
+    inp = Inputs(spark, root, as_of).stored()
     universe = inp.clean.select("symbol").distinct()
     if symbols is not None:
         universe = universe.join(symbols.select("symbol"), "symbol", "left_semi")
+    universe = settled(universe)
     models = ModelStore(spark, store)
     stale = fc.stale_symbols(inp.eligible(), models.index(), now).where("stale")
     stale = stale.join(universe, "symbol", "left_semi").select("symbol")
     failed = None
     if stale.limit(1).count() > 0:
-        failed = train_models(spark, root, store, as_of, trained_at=now, symbols=stale).where(
+        failed = train_models(inp, store, trained_at=now, symbols=stale).where(
             F.col("kind") == fc.FAILED).select("symbol", "horizon", F.col("error").alias("_failed"))
     stored = models.newest()
     latest = settled(inp.latest(universe))

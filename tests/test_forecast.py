@@ -169,3 +169,12 @@ def test_dates_are_worked_out_for_the_benchmark_only(spark, tmp_path, capsys):
     conditions = next(line for line in capsys.readouterr().out.splitlines()
                       if "Filter" in line and "from_utc_timestamp" in line)
     assert conditions.index("SPY") < conditions.index("from_utc_timestamp")
+
+
+def test_jobs_with_several_steps_clean_the_landed_bars_once(spark, sf0001):
+    from marketlens.plans import forecast as plans
+    landed, stored = plans.Inputs(spark, sf0001), plans.Inputs(spark, sf0001).stored()
+    for step in (lambda i: i.training()[0], lambda i: i.latest().drop("feature_values"), lambda i: i.eligible()):
+        assert any("bars.parquet" in f for f in step(landed).inputFiles())
+        assert not any("bars.parquet" in f for f in step(stored).inputFiles())
+        assert sorted(map(str, step(stored).collect())) == sorted(map(str, step(landed).collect()))
