@@ -337,7 +337,7 @@ def refresh_models(spark: SparkSession, root: str, as_of=AS_OF, now="2027-01-09T
         runs = runs.unionByName(index.where("kind = 'return'").select(
             "symbol", "horizon", F.col("version").cast("bigint"), "trained_at", "accuracy"))
     reused = settled(fc.reusable_runs(runs, now))
-    inputs = Inputs(spark, root, as_of)
+    inputs = Inputs(spark, root, as_of).stored()
     due = inputs.eligible().select("symbol").join(reused, "symbol", "left_anti")
     rows, feats = inputs.training(due)
     logged = runs.select("symbol", "horizon", "version", F.explode(F.array(
